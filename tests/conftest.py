@@ -18,11 +18,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="rxloom-tests-")
-    session = build_session("local[4]", "rxloom-tests", 8, {
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-    })
+    session = build_session("local[4]", "rxloom-tests", 8, {"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
