@@ -132,3 +132,40 @@ def latest_stock_position(lines: DataFrame) -> DataFrame:
     return per_day.groupBy(F.col("pharmacy").alias("ship_from_id"), "ndc").agg(
         last["inv_date"].alias("latest_date"), last["on_hand"].alias("on_hand"),
         F.count(F.lit(1)).alias("weeks_reported"))
+
+
+def monthly_sold(lines: DataFrame) -> DataFrame:
+    """Bottles sold per (pharmacy, month), NULL-quantity lines ignored."""
+    return (lines.filter(F.col("inv_date").isNotNull())
+            .groupBy("pharmacy", F.trunc("inv_date", "month").alias("month_start"))
+            .agg(F.sum("sold").alias("sold")))
+
+
+def sold_forecast(lines: DataFrame, window_months: int = 12) -> DataFrame:
+    """Next-month bottles sold per pharmacy from a least-squares trend over its last months.
+
+    For each pharmacy the months within ``window_months`` of its latest month
+    are fitted with sold = a + b * t (t in months); the forecast is the trend at
+    the month after the latest, floored at zero.  With one month of history the
+    forecast is that month's value.  Everything is grouped aggregation: sums of
+    t, y, t*y and t*t per pharmacy.
+    """
+    m = monthly_sold(lines).filter(F.col("sold").isNotNull())
+    last = m.groupBy(F.col("pharmacy").alias("_p")).agg(F.max("month_start").alias("last_month"))
+    m = m.join(last, m["pharmacy"].eqNullSafe(last["_p"])).drop("_p")
+    m = m.withColumn("t", F.months_between("month_start", "last_month").cast("double")).filter(
+        F.col("t") > -window_months)
+    y = F.col("sold").cast("double")
+    agg = m.groupBy("pharmacy", "last_month").agg(
+        F.count(F.lit(1)).alias("months_used"), F.sum("t").alias("st"), F.sum(y).alias("sy"),
+        F.sum(F.col("t") * y).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"),
+        F.max(F.when(F.col("t") == 0, y)).alias("last_month_sold"))
+    n = F.col("months_used").cast("double")
+    denom = n * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when(denom != 0, (n * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    intercept = (F.col("sy") - slope * F.col("st")) / n
+    return agg.select(
+        "pharmacy", F.add_months("last_month", 1).alias("forecast_month"), "months_used",
+        F.col("last_month_sold").cast("bigint").alias("last_month_sold"),
+        F.round(F.col("sy") / n, 4).alias("mean_sold"), F.round(slope, 4).alias("trend_per_month"),
+        F.round(F.greatest(intercept + slope, F.lit(0.0)), 2).alias("forecast_sold"))

@@ -100,3 +100,51 @@ def stint_table(status: DataFrame, as_of: dt.date) -> DataFrame:
 def therapy_stints(status: DataFrame, as_of: dt.date) -> DataFrame:
     """The published stint table: :func:`stint_table` without the open flag."""
     return stint_table(status, as_of).drop("is_open")
+
+
+# Tenure buckets, in days, of the discontinuation life table, and its horizon.
+RISK_BUCKET_DAYS = 30
+RISK_HORIZON_DAYS = 90
+
+
+def discontinuation_life_table(stints: DataFrame, bucket: int = RISK_BUCKET_DAYS,
+                               horizon: int = RISK_HORIZON_DAYS) -> DataFrame:
+    """Per (pharmacy, tenure bucket): stints observed ``horizon`` days past the bucket start,
+    and how many of them ended (discontinued) within that horizon.
+
+    A stint counts at tenure b when it lasted beyond b days and was either closed
+    or followed for b + horizon days, so unfinished follow-up never counts as
+    survival.  Each stint contributes one row per bucket it reached (length /
+    bucket rows), which are then aggregated.
+    """
+    closed = F.col("is_open") == 0
+    per = stints.select("pharmacy", "therapy_days", "is_open", F.explode(
+        F.sequence(F.lit(0), F.greatest(F.col("therapy_days") - 1, F.lit(0)), F.lit(bucket))).alias("tenure"))
+    observed = (F.col("therapy_days") > F.col("tenure")) & (closed | (F.col("therapy_days") > F.col("tenure") + horizon))
+    ended = closed & (F.col("therapy_days") <= F.col("tenure") + horizon)
+    return (per.filter(observed).groupBy("pharmacy", "tenure")
+            .agg(F.count(F.lit(1)).alias("at_risk"), F.sum(F.when(ended, 1).otherwise(0)).alias("ended")))
+
+
+def discontinuation_risk(stints: DataFrame, as_of, bucket: int = RISK_BUCKET_DAYS,
+                         horizon: int = RISK_HORIZON_DAYS, min_support: int = 20) -> DataFrame:
+    """Chance that each open stint is discontinued within ``horizon`` days.
+
+    The estimate is the life-table rate at the stint's current tenure bucket at
+    its pharmacy, falling back to all pharmacies pooled when the pharmacy has
+    fewer than ``min_support`` observed stints in that bucket.
+    """
+    table = discontinuation_life_table(stints, bucket, horizon)
+    pooled = table.groupBy("tenure").agg(F.sum("at_risk").alias("p_at_risk"), F.sum("ended").alias("p_ended"))
+    open_ = stints.filter(F.col("is_open") == 1).withColumn(
+        "tenure_days", F.datediff(F.lit(as_of), F.col("start_date")) + 1).withColumn(
+        "tenure", (F.floor((F.col("tenure_days") - 1) / bucket) * bucket).cast("int"))
+    scored = (open_.join(table, ["pharmacy", "tenure"], "left").join(F.broadcast(pooled), "tenure", "left"))
+    own = F.col("at_risk") >= min_support
+    rate = F.when(own, F.col("ended") / F.col("at_risk")).when(
+        F.col("p_at_risk") > 0, F.col("p_ended") / F.col("p_at_risk"))
+    return scored.select(
+        "patient_id", "pharmacy", "stint", "start_date", F.col("tenure_days").cast("int"),
+        F.round(rate, 6).alias("risk_90d"),
+        F.when(own, F.col("at_risk")).otherwise(F.col("p_at_risk")).cast("bigint").alias("support"),
+        F.when(own, "pharmacy").when(F.col("p_at_risk") > 0, "pooled").alias("estimate_level"))

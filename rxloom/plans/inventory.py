@@ -212,3 +212,8 @@ FROM (SELECT pharmacy AS ship_from_id, ndc, max(inv_date) AS latest_date,
              count(DISTINCT inv_date) AS weeks_reported
       FROM ln WHERE pharmacy IS NOT NULL AND inv_date IS NOT NULL GROUP BY 1, 2) k
 """
+
+
+def bottles_sold_forecast(spark: SparkSession, base_dir: str, window_months: int = 12) -> DataFrame:
+    """Next-month bottles sold per pharmacy from a linear trend over its last months."""
+    return I.sold_forecast(_lines(spark, base_dir), window_months)

@@ -629,3 +629,8 @@ SELECT f.referral_key, f.pharmacy, f.referral_date, f.first_ship_date,
          AS business_days
 FROM facts f WHERE f.referral_key IS NOT NULL AND f.first_ship_date IS NOT NULL
 """
+
+
+def discontinuation_risk_model(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per open stint, the life-table chance of discontinuation within 90 days."""
+    return ST.discontinuation_risk(ST.stint_table(_status(spark, base_dir), as_of), as_of)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from rxloom.functions.codes import SPLIT_CONFIDENCE_RULES, classify_by_pattern
 from rxloom.functions.keys import ndc11, pad_key, pad_width
 from rxloom.functions.numbers import decimal_text
+from rxloom.operators import hierarchy as H
 from rxloom.operators import sales as S
 from rxloom.sources.tables import Tables
 
@@ -311,3 +312,23 @@ SELECT tps_datafeed_id, data_provider_unique_identifier, count(DISTINCT tps_enti
        min(tps_entity_id) AS min_entity_id, max(tps_entity_id) AS max_entity_id
 FROM outlet_ids GROUP BY 1, 2 HAVING count(DISTINCT tps_entity_id) > 1
 """
+
+
+def ultimate_parent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top organisation of each organisation, with walk depth and a cycle flag."""
+    return H.ultimate_parent(_t(spark, base_dir).hco_master)
+
+
+ULTIMATE_PARENT_SQL = """
+WITH RECURSIVE m AS (SELECT tps_entity_id AS id, parent_org_id AS p FROM hco_master),
+walk(id, cur, depth, path) AS (
+  SELECT id, id, 0, [id] FROM m
+  UNION ALL
+  SELECT w.id, n.id, w.depth + 1, list_append(w.path, n.id)
+  FROM walk w JOIN m c ON c.id = w.cur JOIN m n ON n.id = c.p
+  WHERE NOT list_contains(w.path, n.id)),
+fin AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY id ORDER BY depth DESC) = 1)
+SELECT f.id AS tps_entity_id, f.cur AS ultimate_parent_id, CAST(f.depth AS INTEGER) AS depth,
+       CAST(CASE WHEN n.id IS NOT NULL AND list_contains(f.path, n.id) THEN 1 ELSE 0 END AS INTEGER) AS cycle
+FROM fin f JOIN m c ON c.id = f.cur LEFT JOIN m n ON n.id = c.p
+"""
