@@ -52,33 +52,34 @@ def content_origin(versions: DataFrame) -> DataFrame:
         F.min_by(KEY, "first_id").alias("origin_src_id"))
 
 
-def first_arrival_of_latest(fp: DataFrame) -> DataFrame:
+def first_arrival_of_latest(fp: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Per key: its latest content's earliest arrival across all keys; ``kept`` when that
-    arrival belongs to the key itself."""
-    versions = content_versions(fp)
+    arrival belongs to the key itself.  ``versions`` may pass in a precomputed
+    :func:`content_versions` so the fingerprints are aggregated once."""
+    versions = content_versions(fp) if versions is None else versions
     prof = key_profile(versions)
     origin = content_origin(versions).withColumnRenamed("fingerprint", "latest_fingerprint")
     return (prof.join(origin, "latest_fingerprint")
             .withColumn("kept", (F.col("origin_src_id") == F.col(KEY)).cast("int")))
 
 
-def restatement_flags(fp: DataFrame, scope: str = "global") -> DataFrame:
+def restatement_flags(fp: DataFrame, scope: str = "global", versions: DataFrame | None = None) -> DataFrame:
     """Chosen current arrival and Y/N restatement flag per key.
 
     ``scope='global'`` looks for the first arrival of the latest content under
     any key, and a key whose content first came under another key yields no
-    row; ``scope='key'`` looks within the key only, so every key yields a row.
+    row; ``scope='key'`` looks within the key only, so every key yields a row
+    and one aggregation over the key's contents suffices.
     """
     flag = F.when(F.col("contents_per_key") > 1, "Y").otherwise("N").alias("is_restatement")
+    versions = content_versions(fp) if versions is None else versions
     if scope == "global":
-        fa = first_arrival_of_latest(fp).filter(F.col("kept") == 1)
+        fa = first_arrival_of_latest(fp, versions).filter(F.col("kept") == 1)
         return fa.select(KEY, F.col("origin_history_id").alias(VERSION), flag)
     if scope == "key":
-        versions = content_versions(fp)
-        prof = key_profile(versions)
-        latest = versions.select(KEY, F.col("fingerprint").alias("latest_fingerprint"),
-                                 F.col("first_id").alias(VERSION))
-        return prof.join(latest, [KEY, "latest_fingerprint"]).select(KEY, VERSION, flag)
+        per_key = versions.groupBy(KEY).agg(
+            F.max_by("first_id", "last_id").alias(VERSION), F.count(F.lit(1)).alias("contents_per_key"))
+        return per_key.select(KEY, VERSION, flag)
     raise ValueError(f"unknown scope {scope!r}")
 
 
@@ -90,21 +91,22 @@ def override_keys(history: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def current_keys(history: DataFrame, overrides: DataFrame, scope: str = "global",
-                 payload: Sequence[str] = SALES_PAYLOAD_COLUMNS) -> DataFrame:
+                 payload: Sequence[str] = SALES_PAYLOAD_COLUMNS, versions: DataFrame | None = None) -> DataFrame:
     """Distinct (history_id, src_id, is_restatement) of the restatement view."""
-    flags = restatement_flags(fingerprint(history, payload), scope).select(VERSION, KEY, "is_restatement")
+    flags = restatement_flags(fingerprint(history, payload), scope, versions).select(
+        VERSION, KEY, "is_restatement")
     kept = override_keys(history, overrides).select(VERSION, KEY, F.lit("N").alias("is_restatement"))
     return flags.unionByName(kept).distinct()
 
 
 def restatement_view(history: DataFrame, overrides: DataFrame, scope: str = "global",
-                     payload: Sequence[str] = SALES_PAYLOAD_COLUMNS) -> DataFrame:
+                     payload: Sequence[str] = SALES_PAYLOAD_COLUMNS, versions: DataFrame | None = None) -> DataFrame:
     """Current version of every key flagged Y if ever restated, plus override rows flagged N.
 
     The distinct union is taken on (history_id, flag) before the wide row is
     joined back, so the payload is never part of a dedupe shuffle.
     """
-    keys = current_keys(history, overrides, scope, payload).drop(KEY)
+    keys = current_keys(history, overrides, scope, payload, versions).drop(KEY)
     return history.join(keys, VERSION).select(*history.columns, "is_restatement")
 
 

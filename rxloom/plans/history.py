@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +57,21 @@ def restatement_view_key_scope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def restatement_view(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Full refresh of the restatement view table, also published as view ``restatement_view``."""
-    return run_refresh(
-        spark, "restatement_view",
-        lambda: H.restatement_view(_history(spark, base_dir), _overrides(spark, base_dir)),
-        table_dir, view="restatement_view")
+    """Full refresh of the restatement view table, also published as view ``restatement_view``.
+
+    The (key, content) aggregate feeds both the per-key profile and the
+    per-content origin; it is persisted for the duration of the refresh so the
+    wide payload is read and fingerprinted once.
+    """
+    history = _history(spark, base_dir)
+    versions = H.content_versions(H.fingerprint(history)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return run_refresh(
+            spark, "restatement_view",
+            lambda: H.restatement_view(history, _overrides(spark, base_dir), versions=versions),
+            table_dir, view="restatement_view")
+    finally:
+        versions.unpersist()
 
 
 def restatement_activity_by_day(spark: SparkSession, base_dir: str) -> DataFrame:

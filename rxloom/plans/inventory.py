@@ -73,15 +73,14 @@ def inventory_report(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
     months = _months(lines, as_of)
     long = I.report_long(lines, months)
     root = tables_root(spark)
-    run_id = uuid.uuid4().hex
-    record_run(spark, root, "inventory_report", run_id, "started")
+    run_id, started = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
         refresh_table(I.report_crosstab(long, months).coalesce(1),
                       table_dir or f"{root}/inventory_report", run_id)
     except Exception as exc:
-        record_run(spark, root, "inventory_report", run_id, "failed", repr(exc)[-4000:])
+        record_run(spark, root, "inventory_report", run_id, "failed", started, repr(exc)[-4000:])
         raise
-    record_run(spark, root, "inventory_report", run_id, "succeeded")
+    record_run(spark, root, "inventory_report", run_id, "succeeded", started)
     return long
 
 

@@ -21,24 +21,27 @@ from rxloom.session import shared_dir
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("job", T.StringType()), T.StructField("run_id", T.StringType()),
-    T.StructField("event", T.StringType()), T.StructField("at", T.TimestampType()),
-    T.StructField("detail", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()), T.StructField("detail", T.StringType()),
 ])
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()), T.StructField("committed_at", T.TimestampType()),
-    T.StructField("rows", T.LongType()),
 ])
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def tables_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/rxloom/tables"
 
 
-def record_run(spark: SparkSession, root: str, job: str, run_id: str, event: str,
-               detail: str | None = None) -> None:
-    """Append one event (started, succeeded, failed) to the run log under ``root``."""
-    row = [(job, run_id, event, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), detail)]
+def record_run(spark: SparkSession, root: str, job: str, run_id: str, status: str,
+               started_at: dt.datetime, detail: str | None = None) -> None:
+    """Append one run (succeeded or failed, with start and end times) to the run log under ``root``."""
+    row = [(job, run_id, status, started_at, _now(), detail)]
     spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/_run_log")
 
@@ -49,8 +52,7 @@ def refresh_table(df: DataFrame, table_dir: str, version: str | None = None) ->
     version = version or uuid.uuid4().hex
     path = f"{table_dir}/v_{version}"
     df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    commit = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows)]
+    commit = [(version, _now())]
     spark.createDataFrame(commit, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{table_dir}/_versions")
     return path
@@ -67,7 +69,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_refresh(spark: SparkSession, job: str, build: Callable[[], DataFrame],
                 table_dir: str | None = None, view: str | None = None) -> DataFrame:
-    """Run a full-refresh job: log the start, build and write the table, log the outcome.
+    """Run a full-refresh job: build and write the table, then log the run and its outcome.
 
     Errors are recorded with their trace in the run log and re-raised.  The
     committed table is returned and, when ``view`` is given, published as a
@@ -75,14 +77,13 @@ def run_refresh(spark: SparkSession, job: str, build: Callable[[], DataFrame],
     """
     root = tables_root(spark)
     table_dir = table_dir or f"{root}/{job}"
-    run_id = uuid.uuid4().hex
-    record_run(spark, root, job, run_id, "started")
+    run_id, started = uuid.uuid4().hex, _now()
     try:
         path = refresh_table(build(), table_dir, run_id)
     except Exception:
-        record_run(spark, root, job, run_id, "failed", traceback.format_exc()[-4000:])
+        record_run(spark, root, job, run_id, "failed", started, traceback.format_exc()[-4000:])
         raise
-    record_run(spark, root, job, run_id, "succeeded")
+    record_run(spark, root, job, run_id, "succeeded", started)
     out = spark.read.parquet(path)
     if view:
         out.createOrReplaceTempView(view)
