@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxloom.functions.codes import SPLIT_CONFIDENCE_RULES, classify_by_pattern, norm_code
 from rxloom.functions.keys import ndc11, outlet_crosswalk_key, pad_key, pad_width
 from rxloom.functions.numbers import decimal_text
+from rxloom.operators.numbering import global_row_number
 
 QTY = T.DecimalType(38, 8)
 FACTOR = T.DecimalType(12, 4)
@@ -43,6 +44,13 @@ ACCOUNT_INCLUSION = {"Academic Center": "Y", "Clinic": "Y", "Group Practice": "Y
 # Brands of the market basket whose products feed the market product list.
 MARKET_BRANDS = ["Tenavio", "Velantra", "Brivanta"]
 
+# Channel of all DDD-sourced fact rows, and the measure they report.
+DDD_CHANNEL = 3
+DDD_MEASURE = 1
+
+# Market codes competitor DDD units count under (a NULL market counts as MM).
+COMPETITOR_MARKET = "MM"
+
 # Feeds whose source transaction ids are hidden in the published fact.
 MASKED_FEEDS = [3003]
 
@@ -114,15 +122,22 @@ def resolve_legacy_outlets(legacy: DataFrame, outlet_ids: DataFrame,
         "import_row_id", "crosswalk_key", "entity_id")
 
 
-def parent_rollup(outlet_ids: DataFrame, hierarchy: DataFrame, master: DataFrame) -> DataFrame:
+def parent_rollup(outlet_ids: DataFrame, hierarchy: DataFrame, master: DataFrame,
+                  one_parent: bool = False) -> DataFrame:
     """Each outlet rolled one level up to its parent when the parent is a known organisation.
 
     One row per (outlet, parent) edge, or one row with a NULL parent; an outlet
-    with two parents has two rows.
+    with two parents has two rows.  ``one_parent=True`` keeps one edge per
+    outlet instead: the highest override flag, then the lowest parent id.
     """
     outlets = outlet_ids.select(F.col("tps_entity_id").alias("outlet_entity_id")).distinct()
     edges = (hierarchy.filter(norm_code("child_org_type") == "OUTLET")
-             .select(F.col("child_hco_id").alias("outlet_entity_id"), "parent_hco_id").distinct())
+             .select(F.col("child_hco_id").alias("outlet_entity_id"), "parent_hco_id",
+                     F.coalesce("override_flag", F.lit(0)).alias("_flag")))
+    if one_parent:
+        best = Window.partitionBy("outlet_entity_id").orderBy(F.col("_flag").desc(), "parent_hco_id")
+        edges = edges.withColumn("_rn", F.row_number().over(best)).filter(F.col("_rn") == 1)
+    edges = edges.select("outlet_entity_id", "parent_hco_id").distinct()
     orgs = master.select(F.col("tps_entity_id").alias("parent_hco_id"), "org_type_desc",
                          F.lit(1).alias("_known"))
     rolled = outlets.join(edges, "outlet_entity_id", "left").join(orgs, "parent_hco_id", "left")
@@ -226,13 +241,14 @@ def indication_feed(ddd_ind: DataFrame, products: DataFrame, outlet_ids: DataFra
     keys = ["product_id", "product_key", F.col("_ndc11").alias("ndc"),
             month_end(F.col("month_id")).alias("transaction_date"),
             F.col("rollup_entity_id").alias("entity_id"), "outlet_entity_id", "mkt_cd", "org_type_desc",
-            F.col("indication").alias("ddd_indication"), F.col("subcat").alias("outlet_subcat_code"),
+            F.col("indication").alias("ddd_indication"), "indication_perc",
+            F.col("subcat").alias("outlet_subcat_code"),
             "split_methodology",
             classify_by_pattern("split_methodology", SPLIT_CONFIDENCE_RULES).alias("confidence_level"),
             "ddd_factor", "patient_equivalence_factor"]
     return rows.groupBy(*keys).agg(
         F.sum(units * factor).cast(QTY).alias("qty"),
-        F.sum(units * factor * equiv).cast(FACTOR).alias("dose_units"))
+        F.sum(units * factor * equiv).cast(FACTOR).alias("dose_units")).drop("indication_perc")
 
 
 # ---------------------------------------------------------------- conform and enrich
@@ -251,23 +267,99 @@ def conform(df: DataFrame, constants: Mapping[str, object] | None = None) -> Dat
     return df.select(*cols)
 
 
+DDD_CONSTANTS = {"source_transaction_id": "-1", "measure_id": DDD_MEASURE, "is_new_patient": 0,
+                 "is_new_fill": 0, "entity_type_id": 2, "channel_id": DDD_CHANNEL}
+
+
 def conform_feeds(staged: DataFrame, indication: DataFrame, legacy: DataFrame,
+                  competitor: DataFrame | None = None,
                   indication_feed_id: int = INDICATION_CROSSWALK_FEED,
                   legacy_feed_id: int = LEGACY_FEED) -> DataFrame:
-    """Staged sales plus the indication and legacy DDD branches on the 26-column schema."""
+    """Staged sales plus the DDD branches on the 26-column schema.
+
+    DDD rows are organisation-level (entity type 2) on the DDD channel.  The
+    legacy branch is numbered by transaction date and carries its exclusion
+    score; indication (and competitor) rows are always excluded from brand totals.
+    """
+    legacy_rows = global_row_number(legacy, ["transaction_date"], ["import_row_id", "entity_id", "product_id"])
     parts = [
         conform(tag_market(staged)),
-        conform(indication, {"datafeed_id": indication_feed_id, "is_excluded": 1,
-                             "is_new_patient": 0, "is_new_fill": 0}),
-        conform(legacy.withColumn("row_id", F.col("import_row_id")),
-                {"datafeed_id": legacy_feed_id, "is_new_patient": 0, "is_new_fill": 0}),
+        conform(indication, {**DDD_CONSTANTS, "datafeed_id": indication_feed_id, "is_excluded": 1}),
+        conform(legacy_rows.drop("ddd_factor"), {**DDD_CONSTANTS, "datafeed_id": legacy_feed_id}),
     ]
+    if competitor is not None:
+        parts.append(conform(competitor))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+# ---------------------------------------------------------------- competitor DDD feed
+
+def competitor_extract(competitor: DataFrame, outlet_details: DataFrame, subcat_groups: DataFrame) -> DataFrame:
+    """Competitor outlet lines with their outlet details and subcategory group; blank periods dropped.
+
+    ``competitor``: account_id, subcategory, period (MMddyyyy text), ndc,
+    pack_units.  ``outlet_details``: outlet_number plus detail columns.
+    ``subcat_groups``: subcat_code plus group columns.  Both joins are inner.
+    """
+    dated = competitor.filter(F.coalesce(F.trim("period"), F.lit("")) != "")
+    return (dated.join(outlet_details, dated["account_id"] == outlet_details["outlet_number"])
+            .join(subcat_groups, F.col("subcategory") == subcat_groups["subcat_code"]))
+
+
+def factored_feed(extract: DataFrame, market: DataFrame, products: DataFrame, outlet_ids: DataFrame,
+                  hierarchy: DataFrame, master: DataFrame, crosswalk_feed: int, feed_id: int) -> DataFrame:
+    """Competitor lines as fact rows: pack units x DDD factor summed over ten keys.
+
+    Drug codes map to products through 11-digit codes; the product must be in
+    ``market`` (padded key, MM or NULL market).  Outlets resolve through the
+    crosswalk feed and roll up to a known parent.  The period becomes the
+    transaction date (NULL when it is not a valid MMddyyyy date); rows are
+    numbered by period and always excluded from brand totals.
+    """
+    w = pad_width(products, "product_key")
+    ref = F.broadcast(products.select(ndc11("ndc").alias("_ndc11"), pad_key("product_key", w).alias("padded_key"),
+                                      "patient_equivalence_factor").distinct())
+    mkt = F.broadcast(market.filter(F.coalesce("mkt_cd", F.lit(COMPETITOR_MARKET)) == COMPETITOR_MARKET))
+    rows = (extract.withColumn("_ndc11", ndc11("ndc")).join(ref, "_ndc11").join(mkt, "padded_key")
+            .join(crosswalk(outlet_ids, crosswalk_feed), F.col("account_id") == F.col("crosswalk_key")))
+    rollup = parent_rollup(outlet_ids, hierarchy, master)
+    rows = rows.join(rollup, F.col("entity_id") == rollup["outlet_entity_id"])
+    factor = F.coalesce(F.col("ddd_factor"), F.lit(1).cast(FACTOR))
+    keys = ["product_id", "period", F.col("ddd_factor").alias("_factor"),
+            F.col("rollup_entity_id").alias("entity_id"), F.col("padded_key").alias("product_key"),
+            F.col("_ndc11").alias("ndc"), "patient_equivalence_factor",
+            F.col("subcategory").alias("outlet_subcat_code"), "mkt_cd", "org_type_desc"]
+    agg = rows.groupBy(*keys).agg(F.sum(decimal_text("pack_units", 24, 6) * factor).cast(QTY).alias("qty"))
+    agg = agg.withColumn("transaction_date", F.try_to_date(F.col("period"), "MMddyyyy")).withColumn(
+        "ddd_factor", F.coalesce(F.col("_factor"), F.lit(1).cast(FACTOR))).drop("_factor")
+    numbered = global_row_number(agg, ["period"], ["product_id", "entity_id", "ndc", "outlet_subcat_code",
+                                                   "product_key", "org_type_desc", "mkt_cd"])
+    return conform(numbered, {**DDD_CONSTANTS, "datafeed_id": feed_id, "is_excluded": 1})
+
+
+# ---------------------------------------------------------------- feed registry
+
+def resolve_feeds(registry: DataFrame, wanted: Mapping[str, str], by_last_part: bool = False,
+                  id_col: str = "feed_id", name_col: str = "table_name") -> DataFrame:
+    """(alias, feed_id) for each wanted table name found in a feed registry.
+
+    Names match in full, or with ``by_last_part`` on the last dotted part with
+    square brackets removed ('db.dbo.[tblX]' matches 'tblX').  Matching is
+    case-insensitive; a name registered under several feeds gives several rows.
+    """
+    spark = registry.sparkSession
+    names = spark.createDataFrame(list(wanted.items()), "alias string, wanted string")
+    reg_name = F.col(name_col)
+    if by_last_part:
+        reg_name = F.regexp_replace(F.substring_index(reg_name, ".", -1), r"[\[\]]", "")
+    reg = registry.select(F.upper(F.trim(reg_name)).alias("_name"), F.col(id_col).alias("feed_id"))
+    return (F.broadcast(names).join(reg, F.upper(F.trim(F.col("wanted"))) == F.col("_name"))
+            .select("alias", "feed_id"))
+
+
 def enrich(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join the product dimension: name and brand per product, attributes per (product, market).
 

@@ -271,3 +271,41 @@ def test_approximations_within_bounds(spark, sf001):
         for qq, got in ((0.5, q[ph].p50_days), (0.9, q[ph].p90_days)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - math.ceil(qq * n)) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_global_row_number_is_total_order(spark):
+    from rxloom.operators.numbering import global_row_number
+    rng = random.Random(11)
+    rows = [(rng.choice([None, "a", "b", "c"]), rng.randrange(0, 50), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v int, i int")
+    got = {r.i: r.row_id for r in global_row_number(df, ["k"], ["v", "i"]).collect()}
+    expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1], r[2]))
+    assert [got[r[2]] for r in expected] == list(range(1, 501))
+
+
+def test_resolve_feeds_by_full_and_last_name(spark):
+    from rxloom.operators.sales import resolve_feeds
+    # made-up registry rows for the test
+    reg = spark.createDataFrame([(43, "dbo.tblCompetitorDDD"), (44, "db.dbo.[tblIndication]"),
+                                 (45, "dbo.tblOther"), (46, "other.TBLINDICATION")],
+                                "feed_id int, table_name string")
+    full = sorted(tuple(r) for r in resolve_feeds(reg, {"comp": "dbo.tblCompetitorDDD"}).collect())
+    last = sorted(tuple(r) for r in resolve_feeds(reg, {"ind": "tblIndication", "none": "x"},
+                                                  by_last_part=True).collect())
+    assert full == [("comp", 43)] and last == [("ind", 44), ("ind", 46)]
+
+
+def test_parent_rollup_one_parent(spark):
+    from rxloom.operators.sales import parent_rollup
+    outlets = spark.createDataFrame([(1, "a", 5011, 100, None), (2, "b", 5011, 200, None), (3, "c", 5011, 300, None)],
+                                    SCHEMAS["outlet_ids"])
+    hier = spark.createDataFrame([(1, 10, "p", 100, "c", "Outlet", 0, None), (2, 11, "p", 100, "c", "Outlet", 1, None),
+                                  (3, 10, "p", 100, "c", "outlet", 0, None), (4, 12, "p", 200, "c", "Outlet", None, None)],
+                                 SCHEMAS["hco_hierarchy"])
+    master = spark.createDataFrame([(10, "x", "IDN", 2, None, None, "NY"), (11, "y", "Clinic", 2, None, None, "NY")],
+                                   SCHEMAS["hco_master"])
+    both = sorted((r.outlet_entity_id, r.parent_hco_id or 0, r.rollup_entity_id)
+                  for r in parent_rollup(outlets, hier, master).collect())
+    assert both == [(100, 10, 10), (100, 11, 11), (200, 12, 200), (300, 0, 300)]
+    one = sorted((r.outlet_entity_id, r.parent_hco_id or 0) for r in parent_rollup(outlets, hier, master, True).collect())
+    assert one == [(100, 11), (200, 12), (300, 0)]
