@@ -45,17 +45,16 @@ def load_files(spark: SparkSession, files: Sequence[str], table: str, table_dir:
     source file.  Files in the load log are skipped.  Returns the table.
     """
     done = _loaded_files(spark, table_dir)
-    todo = [f for f in files if f not in done]
+    todo = [f for f in dict.fromkeys(files) if f not in done]
     data_dir = f"{table_dir}/data"
     if todo:
         load_id = uuid.uuid4().hex
-        order = F.create_map(*[x for i, f in enumerate(todo) for x in (F.lit(f), F.lit(i))])
-        rows = (spark.read.schema(SCHEMAS[table]).parquet(*todo)
-                .withColumn("_file", F.input_file_name()))
-        rows = rows.withColumn("_file_no", F.coalesce(
-            F.element_at(order, F.col("_file")),
-            F.element_at(order, F.regexp_replace(F.col("_file"), "^file:", "")))).withColumn(
-            "_reason", reason)
+        parts = [spark.read.schema(SCHEMAS[table]).parquet(f)
+                 .withColumn("_file", F.lit(f)).withColumn("_file_no", F.lit(i)) for i, f in enumerate(todo)]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        rows = rows.withColumn("_reason", reason)
         rows = rows.persist()
         (rows.filter(F.col("_reason").isNotNull())
          .select(*SCHEMAS[table].fieldNames(), F.col("_reason").alias("reason"),
