@@ -91,22 +91,28 @@ def override_keys(history: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def current_keys(history: DataFrame, overrides: DataFrame, scope: str = "global",
-                 payload: Sequence[str] = SALES_PAYLOAD_COLUMNS, versions: DataFrame | None = None) -> DataFrame:
-    """Distinct (history_id, src_id, is_restatement) of the restatement view."""
-    flags = restatement_flags(fingerprint(history, payload), scope, versions).select(
+                 payload: Sequence[str] = SALES_PAYLOAD_COLUMNS, versions: DataFrame | None = None,
+                 separator: str = "") -> DataFrame:
+    """Distinct (history_id, src_id, is_restatement) of the restatement view.
+
+    ``separator`` joins payload columns in the content string; the default ''
+    lets shifted boundaries ('ab','c' / 'a','bc') compare equal.
+    """
+    flags = restatement_flags(fingerprint(history, payload, separator), scope, versions).select(
         VERSION, KEY, "is_restatement")
     kept = override_keys(history, overrides).select(VERSION, KEY, F.lit("N").alias("is_restatement"))
     return flags.unionByName(kept).distinct()
 
 
 def restatement_view(history: DataFrame, overrides: DataFrame, scope: str = "global",
-                     payload: Sequence[str] = SALES_PAYLOAD_COLUMNS, versions: DataFrame | None = None) -> DataFrame:
+                     payload: Sequence[str] = SALES_PAYLOAD_COLUMNS, versions: DataFrame | None = None,
+                     separator: str = "") -> DataFrame:
     """Current version of every key flagged Y if ever restated, plus override rows flagged N.
 
     The distinct union is taken on (history_id, flag) before the wide row is
     joined back, so the payload is never part of a dedupe shuffle.
     """
-    keys = current_keys(history, overrides, scope, payload, versions).drop(KEY)
+    keys = current_keys(history, overrides, scope, payload, versions, separator).drop(KEY)
     return history.join(keys, VERSION).select(*history.columns, "is_restatement")
 
 

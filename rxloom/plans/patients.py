@@ -244,21 +244,34 @@ def status_date_holidays(spark: SparkSession, base_dir: str) -> DataFrame:
                     holiday_name("status_date").alias("holiday_name"), "records")
 
 
+def business_day_numbers(dates: DataFrame, date_col: str = "date_value") -> DataFrame:
+    """(date_value, bd_index): business days from the start of the calendar up to each date.
+
+    The index is the date's business-day number within its month plus the
+    business days of all earlier months: a window per month over days and a
+    running sum over the small one-row-per-month table, never a window over
+    all days at once.
+    """
+    d = dates.select(F.col(date_col).alias("date_value")).withColumn(
+        "_m", F.trunc("date_value", "month")).withColumn("_bd", business_day_flag("date_value"))
+    in_month = Window.partitionBy("_m").orderBy("date_value").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_bdm", F.sum("_bd").over(in_month))
+    months = d.groupBy("_m").agg(F.sum("_bd").alias("_n"))
+    earlier = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("_m", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return d.join(F.broadcast(months), "_m").select("date_value", (F.col("_before") + F.col("_bdm")).alias("bd_index"))
+
+
 def referral_to_ship_business_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar and business days from referral to first shipment per shipped referral.
 
-    Business days come from a running business-day index over the date
-    dimension, a fixed-size table that is broadcast; each referral then needs
-    two equi-join lookups instead of a range join.
+    Business days are the difference of a running business-day index looked up
+    for both dates, two equi-joins against the date dimension (a fixed-size
+    table, broadcast) instead of a range join per referral.
     """
     facts = J.referral_facts(J.referral_events(_status(spark, base_dir)))
     ref = facts.filter(F.col("referral_key").isNotNull() & F.col("first_shipped").isNotNull())
-    dates = read_table(spark, base_dir, "date_dim").select("date_value")
-    index = F.broadcast(dates.select(
-        "date_value",
-        F.sum(business_day_flag("date_value")).over(
-            Window.orderBy("date_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ).alias("bd_index")))
+    index = F.broadcast(business_day_numbers(read_table(spark, base_dir, "date_dim")))
     r_idx = index.select(F.col("date_value").alias("referral_date"), F.col("bd_index").alias("_r"))
     s_idx = index.select(F.col("date_value").alias("first_shipped"), F.col("bd_index").alias("_s"))
     out = ref.join(r_idx, "referral_date", "left").join(s_idx, "first_shipped", "left")

@@ -28,3 +28,21 @@ def test_status_scan_is_pruned(spark, tiny):
 
 def test_history_flags_read_no_load_times(spark, tiny):
     assert "loaded_at" not in _plan(history.restatement_flags(spark, tiny))
+
+
+@pytest.mark.parametrize("job", [patients.therapy_stints, history.restatement_flags, inventory.inventory_month_cells,
+                                 sales.legacy_feed, patients.time_to_first_ship_curve],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, odd, job):
+    def rows():
+        return sorted((tuple(r) for r in job(spark, odd).collect()),
+                      key=lambda r: tuple((x is None, str(x)) for x in r))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
