@@ -81,17 +81,33 @@ def tag_market(staged: DataFrame, feeds: Mapping[str, int] = MARKET_FEEDS) -> Da
 
 
 def mask_and_relabel(df: DataFrame, masked_feeds: Iterable[int] = MASKED_FEEDS,
-                     feed_labels: Mapping[int, str] | None = None) -> DataFrame:
-    """Hide source ids of protected feeds; feed_label is the chosen name, else the feed id."""
+                     feed_labels: Mapping[int, str] | None = None, feed_names: DataFrame | None = None,
+                     mask_pattern: str | None = None) -> DataFrame:
+    """Hide source ids of protected feeds; feed_label is the chosen name, else the feed id.
+
+    A feed is protected when its id is in ``masked_feeds`` or, given a
+    ``feed_names`` table (datafeed_id, feed_name) and a SQL wildcard
+    ``mask_pattern``, when its name matches the pattern (case-insensitive).
+    Without a chosen label, a named feed shows its name.  The name table has
+    one row per feed, a fixed-size lookup that is broadcast.
+    """
     labels = feed_labels or {}
+    out = df
     label = F.col("datafeed_id").cast("string")
+    masked = F.col("datafeed_id").isin(list(masked_feeds))
+    if feed_names is not None:
+        names = F.broadcast(feed_names.select(F.col("datafeed_id").alias("_fid"), F.col("feed_name").alias("_fname")))
+        out = out.join(names, out["datafeed_id"] == names["_fid"], "left")
+        label = F.coalesce(F.col("_fname"), label)
+        if mask_pattern:
+            masked = masked | F.coalesce(F.col("_fname").ilike(mask_pattern), F.lit(False))
     if labels:
         m = F.create_map(*[x for k, v in labels.items() for x in (F.lit(int(k)), F.lit(v))])
         label = F.coalesce(F.element_at(m, F.col("datafeed_id")), label)
-    return (df.withColumn("source_transaction_id",
-                          F.when(F.col("datafeed_id").isin(list(masked_feeds)), F.lit(None).cast("string"))
-                          .otherwise(F.col("source_transaction_id")))
-            .withColumn("feed_label", label))
+    out = (out.withColumn("source_transaction_id",
+                          F.when(masked, F.lit(None).cast("string")).otherwise(F.col("source_transaction_id")))
+           .withColumn("feed_label", label))
+    return out.drop("_fid", "_fname") if feed_names is not None else out
 
 
 # ---------------------------------------------------------------- products and keys

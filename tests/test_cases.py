@@ -309,3 +309,15 @@ def test_parent_rollup_one_parent(spark):
     assert both == [(100, 10, 10), (100, 11, 11), (200, 12, 200), (300, 0, 300)]
     one = sorted((r.outlet_entity_id, r.parent_hco_id or 0) for r in parent_rollup(outlets, hier, master, True).collect())
     assert one == [(100, 11), (200, 12), (300, 0)]
+
+
+def test_mask_by_feed_name_pattern(spark):
+    from rxloom.operators.sales import mask_and_relabel
+    fact = spark.createDataFrame([(1, "s1", 209), (2, "s2", 7), (3, "s3", 3003), (4, "s4", 8)],
+                                 "row_id long, source_transaction_id string, datafeed_id int")
+    # made-up feed names for the test
+    names = spark.createDataFrame([(7, "IMPORT_BIO_DISP_2024"), (8, "Claims")], "datafeed_id int, feed_name string")
+    out = mask_and_relabel(fact, [3003], {209: "Import SP2 Dispense File"}, names, "%BIO_DISP_%")
+    got = sorted((r.row_id, r.source_transaction_id, r.feed_label) for r in out.collect())
+    assert got == [(1, "s1", "Import SP2 Dispense File"), (2, None, "IMPORT_BIO_DISP_2024"), (3, None, "3003"),
+                   (4, "s4", "Claims")]
