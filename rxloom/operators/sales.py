@@ -251,9 +251,12 @@ def indication_feed(ddd_ind: DataFrame, products: DataFrame, outlet_ids: DataFra
     rollup = parent_rollup(outlet_ids, hierarchy, master)
     rows = (rows.join(outlets, "outlet_id")
             .join(rollup, F.col("entity_id") == rollup["outlet_entity_id"]))
-    units = decimal_text("ddd_p_units", 18, 4) * decimal_text("indication_perc", 12, 4)
+    # exact decimal products: units x share has 8 decimals, x factor 12, x equivalence 16
+    units = (decimal_text("ddd_p_units", 18, 4) * decimal_text("indication_perc", 12, 4)).cast(T.DecimalType(24, 8))
     factor = F.coalesce(F.col("ddd_factor"), F.lit(1).cast(FACTOR))
     equiv = F.coalesce(F.col("patient_equivalence_factor"), F.lit(1).cast(FACTOR))
+    factored = units * factor
+    dosed = factored.cast(T.DecimalType(25, 12)) * equiv
     keys = ["product_id", "product_key", F.col("_ndc11").alias("ndc"),
             month_end(F.col("month_id")).alias("transaction_date"),
             F.col("rollup_entity_id").alias("entity_id"), "outlet_entity_id", "mkt_cd", "org_type_desc",
@@ -263,8 +266,8 @@ def indication_feed(ddd_ind: DataFrame, products: DataFrame, outlet_ids: DataFra
             classify_by_pattern("split_methodology", SPLIT_CONFIDENCE_RULES).alias("confidence_level"),
             "ddd_factor", "patient_equivalence_factor"]
     return rows.groupBy(*keys).agg(
-        F.sum(units * factor).cast(QTY).alias("qty"),
-        F.sum(units * factor * equiv).cast(FACTOR).alias("dose_units")).drop("indication_perc")
+        F.sum(factored).cast(QTY).alias("qty"),
+        F.sum(dosed).cast(FACTOR).alias("dose_units")).drop("indication_perc")
 
 
 # ---------------------------------------------------------------- conform and enrich

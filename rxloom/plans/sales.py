@@ -109,7 +109,7 @@ def organization_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def indication_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly DDD indication units resolved to EC products and parents, as fact rows."""
-    return S.conform(_indication(_t(spark, base_dir)), {"datafeed_id": S.INDICATION_CROSSWALK_FEED,
+    return S.conform(_indication(_t(spark, base_dir)), {**S.DDD_CONSTANTS, "datafeed_id": S.INDICATION_CROSSWALK_FEED,
                                                         "is_excluded": 1})
 
 
@@ -332,3 +332,42 @@ SELECT f.id AS tps_entity_id, f.cur AS ultimate_parent_id, CAST(f.depth AS INTEG
        CAST(CASE WHEN n.id IS NOT NULL AND list_contains(f.path, n.id) THEN 1 ELSE 0 END AS INTEGER) AS cycle
 FROM fin f JOIN m c ON c.id = f.cur LEFT JOIN m n ON n.id = c.p
 """
+
+INDICATION_FEED_SQL = "WITH" + ROLLUP_CTE + """,
+prods AS (
+  SELECT right('0000000000' || replace(ndc, '-', ''), 11) AS n11, product_id, product_key, mkt_cd, ddd_factor,
+         patient_equivalence_factor
+  FROM products WHERE mkt_cd = 'EC' AND upper(trim(inclusion_ind)) = 'Y'),
+xw AS (SELECT DISTINCT data_provider_unique_identifier AS k, tps_entity_id AS entity_id
+       FROM outlet_ids WHERE tps_datafeed_id = 5013),
+r AS (
+  SELECT p.product_id, p.product_key, p.n11 AS ndc,
+         last_day(strptime(a.month_id || '01', '%Y%m%d'))::DATE AS transaction_date,
+         ro.rollup_entity_id AS entity_id, ro.outlet_entity_id, p.mkt_cd, ro.org_type_desc,
+         a.indication AS ddd_indication, a.indication_perc, a.subcat AS outlet_subcat_code, a.split_methodology,
+         CASE WHEN a.split_methodology ILIKE '%RX%MATCH%OUTLET%' OR a.split_methodology ILIKE '%MATCH%ORG%' THEN 'High'
+              WHEN a.split_methodology ILIKE '%RX%MATCH%AFF%HCP%'
+                OR a.split_methodology ILIKE '%RX%MATCH%AFF%PARENT%' THEN 'Medium'
+              WHEN a.split_methodology ILIKE '%GEOGRAPHIC%' THEN 'Low' END AS confidence_level,
+         p.ddd_factor, p.patient_equivalence_factor,
+         CAST(CAST(trim(a.ddd_p_units) AS DECIMAL(18, 4)) * CAST(trim(a.indication_perc) AS DECIMAL(12, 4))
+              AS DECIMAL(24, 8)) * coalesce(p.ddd_factor, CAST(1 AS DECIMAL(12, 4))) AS q
+  FROM ddd_indication_sales a
+  JOIN prods p ON p.n11 = right('0000000000' || replace(a.ndc, '-', ''), 11)
+  JOIN xw ON xw.k = a.outlet_id
+  JOIN roll ro ON ro.outlet_entity_id = xw.entity_id),
+g AS (
+  SELECT product_id, product_key, ndc, transaction_date, entity_id, outlet_entity_id, mkt_cd, org_type_desc,
+         ddd_indication, indication_perc, outlet_subcat_code, split_methodology, confidence_level, ddd_factor,
+         patient_equivalence_factor,
+         CAST(sum(q) AS DECIMAL(38, 8)) AS qty,
+         CAST(sum(CAST(q AS DECIMAL(25, 12)) * coalesce(patient_equivalence_factor, CAST(1 AS DECIMAL(12, 4))))
+              AS DECIMAL(12, 4)) AS dose_units
+  FROM r GROUP BY ALL)
+SELECT CAST(NULL AS BIGINT) AS row_id, '-1' AS source_transaction_id, 5013 AS datafeed_id, product_id,
+       1 AS measure_id, transaction_date, qty, 0 AS is_new_patient, 0 AS is_new_fill, entity_id,
+       2 AS entity_type_id, CAST(NULL AS BIGINT) AS payer_id, CAST(NULL AS INTEGER) AS program_id,
+       1 AS is_excluded, ddd_indication, 3 AS channel_id, product_key, ndc, ddd_factor, patient_equivalence_factor,
+       dose_units, confidence_level, split_methodology, mkt_cd, org_type_desc, outlet_subcat_code
+FROM g
+"""

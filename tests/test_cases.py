@@ -321,3 +321,21 @@ def test_mask_by_feed_name_pattern(spark):
     got = sorted((r.row_id, r.source_transaction_id, r.feed_label) for r in out.collect())
     assert got == [(1, "s1", "Import SP2 Dispense File"), (2, None, "IMPORT_BIO_DISP_2024"), (3, None, "3003"),
                    (4, "s4", "Claims")]
+
+
+def test_sales_dimension_joins_do_not_fan_out(spark, odd):
+    from rxloom.operators import sales as S
+    from rxloom.sources.tables import Tables
+    t = Tables(spark, odd)
+    staged = S.conform(S.tag_market(t.staged_transactions))
+    assert S.enrich(staged, t.products).count() == staged.count()
+    legacy = S.legacy_feed(t.ddd_outlet_sales, t.products, t.outlet_ids, t.hco_hierarchy, t.hco_master)
+    assert S.exclusion_score(legacy).count() == legacy.count()
+    fact = S.conform_feeds(t.staged_transactions,
+                           S.indication_feed(t.ddd_indication_sales, t.products, t.outlet_ids, t.hco_hierarchy,
+                                             t.hco_master), S.exclusion_score(legacy))
+    orgs = S.resolve_organization(fact, t.hco_hierarchy, t.hco_master)
+    aff = S.primary_affiliations(t.hco_hierarchy).groupBy("prescriber_id").count()
+    extra = (fact.filter(F.col("entity_type_id") == 1).join(aff, fact["entity_id"] == aff["prescriber_id"])
+             .agg(F.sum(F.col("count") - 1)).first()[0] or 0)
+    assert orgs.count() == fact.count() + extra
