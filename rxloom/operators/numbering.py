@@ -9,23 +9,29 @@ from pyspark.sql import functions as F
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], tiebreak: Sequence[str],
-                      name: str = "row_id") -> DataFrame:
+                      name: str = "row_id", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in (order, tiebreak) order.
 
-    Two levels: rows are numbered within each value of ``order`` (a window
-    partitioned by it), and each value's offset is the count of rows with a
-    smaller value, taken from a one-row-per-value count table whose running sum
-    is small (one row per distinct order value) and broadcast back.  A plain
+    Rows are range-partitioned on the full sort key (Spark samples the key, so
+    one hot ``order`` value is split across partitions by ``tiebreak``) and
+    sorted within partitions.  A row's number is its position in its partition
+    plus the row count of all earlier partitions; those counts form a table of
+    one row per partition, the only input of the running sum.  A plain
     ``row_number()`` over the whole table would sort it in one task.
-    ``tiebreak`` should make the order total so numbers are reproducible.
+    ``tiebreak`` should end in a unique column so the numbers are reproducible.
     """
-    counts = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(*order, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*order).orderBy(*[F.col(c).asc_nulls_first() for c in tiebreak])
-    numbered = df.withColumn("_within", F.row_number().over(within))
-    joined = numbered.join(offsets.withColumnsRenamed({c: f"_o_{c}" for c in order}),
-                           [numbered[c].eqNullSafe(F.col(f"_o_{c}")) for c in order], "left")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_within")).cast("long")).drop(
-        "_within", "_offset", *[f"_o_{c}" for c in order])
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in [*order, *tiebreak]]
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    # monotonically_increasing_id puts the partition index in the upper 31 bits
+    ranged = ranged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_pid").alias("_opid"),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), ranged["_pid"] == offsets["_opid"])
+            .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
+            .drop("_pid", "_pos", "_opid", "_offset"))

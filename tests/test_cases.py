@@ -276,11 +276,13 @@ def test_approximations_within_bounds(spark, sf001):
 def test_global_row_number_is_total_order(spark):
     from rxloom.operators.numbering import global_row_number
     rng = random.Random(11)
-    rows = [(rng.choice([None, "a", "b", "c"]), rng.randrange(0, 50), i) for i in range(500)]
-    df = spark.createDataFrame(rows, "k string, v int, i int")
-    got = {r.i: r.row_id for r in global_row_number(df, ["k"], ["v", "i"]).collect()}
-    expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1], r[2]))
-    assert [got[r[2]] for r in expected] == list(range(1, 501))
+    uniform = [(rng.choice([None, "a", "b", "c"]), rng.randrange(0, 50), i) for i in range(500)]
+    hot = [("a" if rng.random() < 0.9 else "b", rng.randrange(0, 50), i) for i in range(800)]
+    for rows in (uniform, hot):
+        df = spark.createDataFrame(rows, "k string, v int, i int")
+        got = {r.i: r.row_id for r in global_row_number(df, ["k"], ["v", "i"], partitions=7).collect()}
+        expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1], r[2]))
+        assert [got[r[2]] for r in expected] == list(range(1, len(rows) + 1))
 
 
 def test_resolve_feeds_by_full_and_last_name(spark):
