@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxloom.functions.fingerprint import row_fingerprint
+from rxloom.operators.numbering import global_row_number
 from rxloom.sources.tables import SALES_PAYLOAD_COLUMNS
 
 KEY, VERSION = "src_id", "history_id"
@@ -118,12 +119,20 @@ def restatement_view(history: DataFrame, overrides: DataFrame, scope: str = "glo
 
 def version_profile(fp: DataFrame) -> DataFrame:
     """Per arrival: recency rank among same-content arrivals of its key, and the key's
-    number of distinct contents.  Keys have few arrivals, so the window is small."""
-    w = Window.partitionBy(KEY, "fingerprint").orderBy(F.col(VERSION).desc())
+    number of distinct contents.
+
+    Ranks come from one global numbering in (key, content, newest first) order:
+    an arrival's rank is its number minus the first number of its group, plus
+    one.  The group starts are a grouped minimum, so no window ever holds a
+    whole (key, content) group, however many copies it has.
+    """
+    numbered = global_row_number(fp.withColumn("_newest_first", -F.col(VERSION)), [KEY, "fingerprint"],
+                                 ["_newest_first"], name="_n")
+    starts = numbered.groupBy(KEY, "fingerprint").agg(F.min("_n").alias("_start"))
     per_key = fp.groupBy(KEY).agg(F.countDistinct("fingerprint").alias("contents_per_key"))
-    return (fp.withColumn("content_rank", F.row_number().over(w).cast("int"))
-            .join(per_key, KEY)
-            .select(VERSION, KEY, "content_rank", "contents_per_key"))
+    return (numbered.join(starts, [KEY, "fingerprint"]).join(per_key, KEY)
+            .select(VERSION, KEY, (F.col("_n") - F.col("_start") + 1).cast("int").alias("content_rank"),
+                    "contents_per_key"))
 
 
 def latest_arrival_per_key(fp: DataFrame) -> DataFrame:
@@ -137,9 +146,20 @@ def latest_arrival_per_key(fp: DataFrame) -> DataFrame:
 
 
 def arrival_kinds(history: DataFrame, payload: Sequence[str] = SALES_PAYLOAD_COLUMNS) -> DataFrame:
-    """Each arrival classified against the key's previous arrival: new, resend or restated."""
+    """Each arrival classified against the key's previous arrival: new, resend or restated.
+
+    Arrivals are numbered globally in (key, arrival id) order; the previous
+    arrival of a key is the row numbered one less when it has the same key.
+    That is an equi-join on unique numbers, so a key with very many arrivals
+    is never processed in one task.
+    """
     fp = history.select(VERSION, KEY, "loaded_at", row_fingerprint(payload).alias("fingerprint"))
-    prev = F.lag("fingerprint").over(Window.partitionBy(KEY).orderBy(VERSION))
-    return fp.withColumn("_prev", prev).withColumn(
-        "kind", F.when(F.col("_prev").isNull(), "new")
-        .when(F.col("_prev") == F.col("fingerprint"), "resend").otherwise("restated")).drop("_prev")
+    numbered = global_row_number(fp, [KEY], [VERSION], name="_n")
+    prev = numbered.select((F.col("_n") + 1).alias("_n"), F.col(KEY).alias("_prev_key"),
+                           F.col("fingerprint").alias("_prev"))
+    joined = numbered.join(prev, "_n", "left")
+    same_key = F.col("_prev_key") == F.col(KEY)
+    return joined.withColumn(
+        "kind", F.when(~F.coalesce(same_key, F.lit(False)), "new")
+        .when(F.col("_prev") == F.col("fingerprint"), "resend").otherwise("restated")).drop(
+        "_n", "_prev_key", "_prev")

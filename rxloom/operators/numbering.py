@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxloom.session import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: Sequence[str], tiebreak: Sequence[str],
                       name: str = "row_id", partitions: int | None = None) -> DataFrame:
@@ -18,16 +20,21 @@ def global_row_number(df: DataFrame, order: Sequence[str], tiebreak: Sequence[st
     plus the row count of all earlier partitions; those counts form a table of
     one row per partition, the only input of the running sum.  A plain
     ``row_number()`` over the whole table would sort it in one task.
-    ``tiebreak`` should end in a unique column so the numbers are reproducible.
+
+    The sorted rows with their partition and position are checkpointed to the
+    session's checkpoint folder, so every later use reads the same numbering
+    even when plans recompute or executors are lost.  ``tiebreak`` should end
+    in a unique column so the order is total.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in [*order, *tiebreak]]
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper 31 bits
-    ranged = ranged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ranged = ranged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)).checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(F.col("_pid").alias("_opid"),

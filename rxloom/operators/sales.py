@@ -355,7 +355,8 @@ def factored_feed(extract: DataFrame, market: DataFrame, products: DataFrame, ou
     agg = agg.withColumn("transaction_date", F.try_to_date(F.col("period"), "MMddyyyy")).withColumn(
         "ddd_factor", F.coalesce(F.col("_factor"), F.lit(1).cast(FACTOR))).drop("_factor")
     numbered = global_row_number(agg, ["period"], ["product_id", "entity_id", "ndc", "outlet_subcat_code",
-                                                   "product_key", "org_type_desc", "mkt_cd"])
+                                                   "product_key", "org_type_desc", "mkt_cd",
+                                                   "patient_equivalence_factor", "ddd_factor"])
     return conform(numbered, {**DDD_CONSTANTS, "datafeed_id": feed_id, "is_excluded": 1})
 
 

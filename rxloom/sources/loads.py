@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,10 +60,10 @@ def load_files(spark: SparkSession, files: Sequence[str], table: str, table_dir:
          .select(*SCHEMAS[table].fieldNames(), F.col("_reason").alias("reason"),
                  F.col("_file").alias("source_path"), F.lit(load_id).alias("load_id"))
          .write.mode("append").parquet(f"{table_dir}/_quarantine"))
-        first = Window.partitionBy(key).orderBy("_file_no")
-        valid = (rows.filter(F.col("_reason").isNull())
-                 .withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
-                 .select(*SCHEMAS[table].fieldNames()))
+        cols = SCHEMAS[table].fieldNames()
+        # first delivery of each key wins; an aggregation, so copies combine map-side
+        valid = (rows.filter(F.col("_reason").isNull()).groupBy(key)
+                 .agg(F.min_by(F.struct(*cols), "_file_no").alias("_row")).select("_row.*"))
         try:
             existing = spark.read.schema(SCHEMAS[table]).parquet(data_dir).select(key)
             valid = valid.join(existing, key, "left_anti")
