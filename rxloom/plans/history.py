@@ -189,3 +189,48 @@ SELECT ship_to_poc_id, count(*) AS keys,
        sum(CASE WHEN contents_per_key > 1 THEN 1 ELSE 0 END) / count(*) AS restated_share
 FROM k GROUP BY ship_to_poc_id
 """
+
+
+def restatement_quantity_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much restatements moved reported units, by month of the current sale date.
+
+    Per key: units of its first and of its latest arrival (sum867_qty_sold_pu),
+    and whether the latest content differs from the first.  Per month of the
+    latest arrival's day_date: keys, changed keys, first and latest units of
+    the changed keys, and their net change.  One aggregation per key, then per
+    month.
+    """
+    h = _history(spark, base_dir)
+    units = F.trim(F.col("sum867_qty_sold_pu")).try_cast("decimal(38,6)")
+    per_key = h.select("src_id", "history_id", "day_date", units.alias("units"),
+                       F.sha2(F.upper(F.concat_ws("", *[F.col(c) for c in SALES_PAYLOAD_COLUMNS])), 256)
+                       .alias("fp")).groupBy("src_id").agg(
+        F.max_by(F.struct("day_date", "units", "fp"), "history_id").alias("last"),
+        F.min_by(F.struct("units", "fp"), "history_id").alias("first"))
+    changed = F.col("last.fp") != F.col("first.fp")
+    month = F.trunc(F.try_to_date(F.col("last.day_date"), "yyyy-MM-dd"), "month")
+    return (per_key.groupBy(month.alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("keys"), F.sum(changed.cast("int")).cast("bigint").alias("changed_keys"),
+                 F.sum(F.when(changed, F.col("first.units"))).alias("first_units"),
+                 F.sum(F.when(changed, F.col("last.units"))).alias("latest_units"))
+            .withColumn("net_change", F.col("latest_units") - F.col("first_units")))
+
+
+RESTATEMENT_QUANTITY_IMPACT_SQL = f"""
+WITH h AS (
+  SELECT src_id, history_id, day_date, TRY_CAST(trim(sum867_qty_sold_pu) AS DECIMAL(38, 6)) AS units,
+         {CONTENT_SQL} AS content
+  FROM sales_history),
+k AS (
+  SELECT src_id, arg_max_null(day_date, history_id) AS day_date, arg_max_null(units, history_id) AS last_units,
+         arg_max_null(content, history_id) AS last_content, arg_min_null(units, history_id) AS first_units,
+         arg_min_null(content, history_id) AS first_content
+  FROM h GROUP BY src_id)
+SELECT CAST(date_trunc('month', TRY_CAST(day_date AS DATE)) AS DATE) AS month_start, count(*) AS keys,
+       CAST(sum(CASE WHEN last_content <> first_content THEN 1 ELSE 0 END) AS BIGINT) AS changed_keys,
+       sum(CASE WHEN last_content <> first_content THEN first_units END) AS first_units,
+       sum(CASE WHEN last_content <> first_content THEN last_units END) AS latest_units,
+       sum(CASE WHEN last_content <> first_content THEN last_units END)
+         - sum(CASE WHEN last_content <> first_content THEN first_units END) AS net_change
+FROM k GROUP BY 1
+"""

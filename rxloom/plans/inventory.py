@@ -216,3 +216,31 @@ FROM (SELECT pharmacy AS ship_from_id, ndc, max(inv_date) AS latest_date,
 def bottles_sold_forecast(spark: SparkSession, base_dir: str, window_months: int = 12) -> DataFrame:
     """Next-month bottles sold per pharmacy from a linear trend over its last months."""
     return I.sold_forecast(_lines(spark, base_dir), window_months)
+
+
+def stale_inventory_sites(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
+                          max_age_days: int = 35) -> DataFrame:
+    """Pharmacy sites whose latest inventory report is older than ``max_age_days`` at ``as_of``.
+
+    A reporting-quality check: sites that stopped sending weekly files would
+    otherwise just drop out of the report's months.
+    """
+    lines = _lines(spark, base_dir).filter(F.col("pharmacy").isNotNull() & F.col("inv_date").isNotNull())
+    per_site = lines.groupBy(F.col("pharmacy").alias("ship_from_id")).agg(
+        F.max("inv_date").alias("last_report_date"), F.countDistinct("inv_date").alias("reports"),
+        F.countDistinct("ndc").alias("products"))
+    age = F.datediff(F.lit(as_of), F.col("last_report_date"))
+    return per_site.select("ship_from_id", "last_report_date", "reports", "products",
+                           age.cast("int").alias("days_since_report"),
+                           (age > max_age_days).cast("int").alias("is_stale"))
+
+
+STALE_INVENTORY_SITES_SQL = """
+SELECT ship_from_id, max(TRY_CAST(inv_from_date AS DATE)) AS last_report_date,
+       count(DISTINCT TRY_CAST(inv_from_date AS DATE)) AS reports, count(DISTINCT ndc) AS products,
+       CAST(DATE '2026-12-31' - max(TRY_CAST(inv_from_date AS DATE)) AS INTEGER) AS days_since_report,
+       CASE WHEN DATE '2026-12-31' - max(TRY_CAST(inv_from_date AS DATE)) > 35 THEN 1 ELSE 0 END AS is_stale
+FROM sp_inventory
+WHERE ship_from_id IS NOT NULL AND TRY_CAST(inv_from_date AS DATE) IS NOT NULL
+GROUP BY ship_from_id
+"""

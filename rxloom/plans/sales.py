@@ -254,16 +254,21 @@ leg AS (
 
 LEGACY_FEED_SQL = LEGACY_CTE + "SELECT * FROM leg"
 
-EXCLUSION_SCORES_SQL = LEGACY_CTE + """
-SELECT import_row_id, product_id, entity_id, mkt_cd, outlet_subcat_code, org_type_desc,
-       CAST((CASE WHEN product_id IS NULL OR product_id = 1840 THEN 1 ELSE 0 END)
-          + (CASE WHEN (outlet_subcat_code, mkt_cd) IN (('CLIN', 'OC'), ('HOSP', 'OC'), ('LTC', 'OC'),
-                                                        ('RETL', 'OC'), ('MAIL', 'OC'))
-                   AND coalesce(CASE org_type_desc WHEN 'Academic Center' THEN 'Y' WHEN 'Clinic' THEN 'Y'
-                                   WHEN 'Group Practice' THEN 'Y' WHEN 'Hospital' THEN 'Y' WHEN 'IDN' THEN 'Y'
-                                   WHEN 'Pharmacy' THEN 'N' END, 'Y') = 'Y'
-                  THEN 0 ELSE 1 END) AS INTEGER) AS is_excluded
-FROM leg
+SCORED_LEGACY_CTE = LEGACY_CTE + """,
+scored AS (
+  SELECT leg.*,
+         CAST((CASE WHEN product_id IS NULL OR product_id = 1840 THEN 1 ELSE 0 END)
+            + (CASE WHEN (outlet_subcat_code, mkt_cd) IN (('CLIN', 'OC'), ('HOSP', 'OC'), ('LTC', 'OC'),
+                                                          ('RETL', 'OC'), ('MAIL', 'OC'))
+                     AND coalesce(CASE org_type_desc WHEN 'Academic Center' THEN 'Y' WHEN 'Clinic' THEN 'Y'
+                                     WHEN 'Group Practice' THEN 'Y' WHEN 'Hospital' THEN 'Y' WHEN 'IDN' THEN 'Y'
+                                     WHEN 'Pharmacy' THEN 'N' END, 'Y') = 'Y'
+                    THEN 0 ELSE 1 END) AS INTEGER) AS is_excluded
+  FROM leg)
+"""
+
+EXCLUSION_SCORES_SQL = SCORED_LEGACY_CTE + """
+SELECT import_row_id, product_id, entity_id, mkt_cd, outlet_subcat_code, org_type_desc, is_excluded FROM scored
 """
 
 ORGANIZATION_RESOLUTION_SQL = """
@@ -371,3 +376,30 @@ SELECT CAST(NULL AS BIGINT) AS row_id, '-1' AS source_transaction_id, 5013 AS da
        dose_units, confidence_level, split_methodology, mkt_cd, org_type_desc, outlet_subcat_code
 FROM g
 """
+
+
+def parent_org_units_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legacy DDD units per parent organisation and month, all and included, with the
+    organisation's share of the month's included units."""
+    t = _t(spark, base_dir)
+    scored = S.exclusion_score(_legacy(t))
+    per = (scored.groupBy(F.trunc("transaction_date", "month").alias("month_start"), "entity_id", "org_type_desc")
+           .agg(F.sum("qty").alias("units"),
+                F.sum(F.when(F.col("is_excluded") == 0, F.col("qty"))).alias("included_units"),
+                F.count(F.lit(1)).alias("rows")))
+    month_total = F.sum("included_units").over(Window.partitionBy("month_start"))
+    return per.withColumn("included_share", F.when(month_total != 0, F.col("included_units").cast("double")
+                                                   / month_total.cast("double")))
+
+
+PARENT_ORG_UNITS_BY_MONTH_SQL = SCORED_LEGACY_CTE + """,
+per AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, entity_id, org_type_desc,
+         sum(qty) AS units, sum(CASE WHEN is_excluded = 0 THEN qty END) AS included_units, count(*) AS rows
+  FROM scored GROUP BY 1, 2, 3)
+SELECT month_start, entity_id, org_type_desc, units, included_units, rows,
+       CASE WHEN sum(included_units) OVER (PARTITION BY month_start) <> 0
+            THEN CAST(included_units AS DOUBLE) / CAST(sum(included_units) OVER (PARTITION BY month_start) AS DOUBLE)
+       END AS included_share
+FROM per
+"""
