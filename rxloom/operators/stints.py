@@ -17,20 +17,30 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxloom.operators.journeys import is_status, month, prepare_status, transferred_patients
+from rxloom.operators.journeys import is_status, month, prepare_status, qualified_transfer
 
 KEYS = ["patient_id", "pharmacy"]
 
 
-def therapy_events(status: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per (patient, pharmacy, date) with a shipment (up to ``as_of``) or a stop (any date)."""
+def status_days(status: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per (patient, pharmacy, date) with a shipment (up to ``as_of``), a stop (any
+    date) or a qualified transfer, carrying the day's flags and its shipment record count."""
     ev = prepare_status(status).filter(F.col("patient_id").isNotNull())
     ship = is_status("Shipped") & (F.col("status_date") <= F.lit(as_of))
     stop = is_status("Discontinued")
-    return (ev.filter(ship | stop)
+    moved = qualified_transfer()
+    return (ev.filter(ship | stop | moved)
             .groupBy(*KEYS, F.col("status_date").alias("event_date"))
             .agg(F.max(F.when(ship, 1).otherwise(0)).alias("is_shipment"),
-                 F.max(F.when(stop, 1).otherwise(0)).alias("is_stop")))
+                 F.max(F.when(stop, 1).otherwise(0)).alias("is_stop"),
+                 F.sum(F.when(ship, 1).otherwise(0)).alias("shipped_records"),
+                 F.max(F.when(moved, 1).otherwise(0)).alias("is_transfer")))
+
+
+def therapy_events(status: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per (patient, pharmacy, date) with a shipment (up to ``as_of``) or a stop (any date)."""
+    return (status_days(status, as_of).filter((F.col("is_shipment") == 1) | (F.col("is_stop") == 1))
+            .select(*KEYS, "event_date", "is_shipment", "is_stop"))
 
 
 def stint_boundaries(events: DataFrame, as_of: dt.date) -> DataFrame:
@@ -84,17 +94,45 @@ def shipment_stats(status: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def stint_table(status: DataFrame, as_of: dt.date) -> DataFrame:
-    """Stints with open and latest flags, length, start month, transfer flag and shipment counts."""
-    stints = flag_latest(stint_boundaries(therapy_events(status, as_of), as_of))
-    moved = transferred_patients(status).select("patient_id", F.lit(1).alias("_moved"))
-    stats = shipment_stats(status, as_of).drop("shipment_days")
-    return (stints.join(moved, "patient_id", "left").join(stats, KEYS, "left")
-            .select(*KEYS, "stint", "start_date", "end_date", "is_latest",
-                    "is_open",
+    """Stints with open and latest flags, length, start month, transfer flag and shipment counts.
+
+    One scan of the archive: the per-day aggregate carries shipments, stops,
+    shipment record counts and qualified transfers.  Per (patient, pharmacy)
+    totals ride on the stint window's partitioning and per-patient flags on
+    the latest-stint aggregate, so no second pass over the archive is needed.
+    Days with only a transfer form groups without a start: they feed the
+    patient's transfer flag and are not stints.
+    """
+    days = status_days(status, as_of)
+    pair = Window.partitionBy(*KEYS)
+    later_first = Window.partitionBy(*KEYS).orderBy(F.col("event_date").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    days = (days.withColumn("next_stop", F.min(F.when(F.col("is_stop") == 1, F.col("event_date"))).over(later_first))
+            .withColumn("_shipments", F.sum("shipped_records").over(pair))
+            .withColumn("_first_ship", F.min(F.when(F.col("is_shipment") == 1, F.col("event_date"))).over(pair))
+            .withColumn("_moved", F.max("is_transfer").over(pair)))
+    groups = (days.filter((F.col("is_shipment") == 1) | (F.col("is_transfer") == 1))
+              .groupBy(*KEYS, "next_stop")
+              .agg(F.min(F.when(F.col("is_shipment") == 1, F.col("event_date"))).alias("start_date"),
+                   F.max("_shipments").alias("shipments"), F.max("_first_ship").alias("_first_ship"),
+                   F.max("_moved").alias("_moved"))
+              .withColumn("_real", F.col("start_date").isNotNull()))
+    by_start = Window.partitionBy(*KEYS, "_real").orderBy("start_date")
+    stints = groups.select(
+        *KEYS, "_real", F.when(F.col("_real"), F.row_number().over(by_start)).cast("int").alias("stint"),
+        "start_date", F.when(F.col("_real"), F.coalesce(F.col("next_stop"), F.lit(as_of))).alias("end_date"),
+        F.when(F.col("_real"), F.when(F.col("next_stop").isNull(), 1).otherwise(0)).alias("is_open"),
+        "shipments", "_first_ship", "_moved")
+    per_patient = stints.groupBy("patient_id").agg(
+        F.max("is_open").alias("_has_open"), F.max("stint").alias("_top_stint"),
+        F.max("_moved").alias("is_transferred"))
+    latest = (F.when(F.col("is_open") == 1, 1)
+              .when((F.col("_has_open") == 0) & (F.col("stint") == F.col("_top_stint")), 1).otherwise(0))
+    return (stints.filter(F.col("_real")).join(per_patient, "patient_id")
+            .select(*KEYS, "stint", "start_date", "end_date", latest.alias("is_latest"), "is_open",
                     (F.datediff("end_date", "start_date") + 1).cast("int").alias("therapy_days"),
-                    month("start_date").alias("anchor_month"),
-                    F.coalesce("_moved", F.lit(0)).alias("is_transferred"),
-                    "shipments", "retention_month"))
+                    month("start_date").alias("anchor_month"), F.col("is_transferred").cast("int"),
+                    F.col("shipments").cast("bigint"), F.trunc("_first_ship", "month").alias("retention_month")))
 
 
 def therapy_stints(status: DataFrame, as_of: dt.date) -> DataFrame:
