@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxloom.functions.codes import (HUB_PHARMACY, PHARMACY_ALIASES, PHARMACY_LABELS,
@@ -159,14 +159,60 @@ def incomplete_spells(facts: DataFrame, as_of: dt.date) -> DataFrame:
                                                          F.lit(as_of))))
 
 
+DAY_KEYS = ["referral_key", "pharmacy", "status_date"]
+
+
+def daily_referral_facts(events: DataFrame) -> DataFrame:
+    """Per (referral, pharmacy, status date): the day's milestone flags, first Status record
+    and whether a record ends an incomplete spell.
+
+    Every referral fact combines from these by min and max, and a referral has
+    at most one row per calendar day, so later steps over one referral are
+    bounded by the calendar however many records it has.
+    """
+    keyed = F.col("referral_key").isNotNull()
+    status_rec = F.col("record_type") == "STATUS"
+    incomplete_sub = F.col("substatus").isin([s.upper() for s in INCOMPLETE_SUBSTATUSES])
+    flags = [F.max(F.when(keyed & is_status(m), 1).otherwise(0)).alias(f"has_{m.lower()}") for m in MILESTONES]
+    return events.groupBy(*DAY_KEYS).agg(
+        F.min("referral_date").alias("referral_date"), *flags,
+        F.max(F.when(keyed & qualified_transfer(), 1).otherwise(0)).alias("has_transfer"),
+        F.max(F.when(keyed & is_appeal(), 1).otherwise(0)).alias("has_appeal"),
+        F.min(F.when(keyed & status_rec, F.struct("status_date", "archive_id", "status", "substatus")))
+        .alias("first_status"),
+        F.max(F.when(keyed & status_rec & F.col("substatus").isNotNull() & ~incomplete_sub, 1).otherwise(0))
+        .alias("ends_incomplete"))
+
+
+def facts_from_days(days: DataFrame) -> DataFrame:
+    """Per-referral facts from :func:`daily_referral_facts`.
+
+    The first denial is a window minimum over the referral's days, on the same
+    partitioning as the final aggregation, so one exchange serves both.
+    """
+    keys = ["referral_key", "pharmacy"]
+    d = F.col("status_date")
+    days = days.withColumn("_first_denied", F.min(F.when(F.col("has_denied") == 1, d)).over(
+        Window.partitionBy(*keys)))
+    aggs = [F.min("referral_date").alias("referral_date")]
+    for m in MILESTONES:
+        has = F.col(f"has_{m.lower()}")
+        aggs += [F.max(has).alias(f"is_{m.lower()}"), F.min(F.when(has == 1, d)).alias(f"first_{m.lower()}")]
+    aggs += [F.max("has_transfer").alias("is_transferred"),
+             F.min(F.when(F.col("has_transfer") == 1, d)).alias("first_transfer_date"),
+             F.min(F.when((F.col("has_appeal") == 1) & (d >= F.col("_first_denied")), d)).alias("first_appeal_date"),
+             F.min("first_status").alias("first_status"),
+             F.min(F.when(F.col("ends_incomplete") == 1, d)).alias("incomplete_end_candidate")]
+    return days.groupBy(*keys).agg(*aggs)
+
+
 def referral_attributes(status: DataFrame, as_of: dt.date,
                         labels: Mapping[str, str] = PHARMACY_LABELS) -> DataFrame:
     """One row per referral with first milestone dates, flags, cohort months and the
-    initial incomplete spell, as of ``as_of``."""
-    events = referral_events(status)
-    facts = referral_facts(events)
-    appeals = first_appeals(events).drop("first_denied_date")
-    df = incomplete_spells(facts.join(appeals, ["referral_key", "pharmacy"], "left"), as_of)
+    initial incomplete spell, as of ``as_of``.  One scan of the archive: a per-day
+    aggregate, then one per-referral aggregation."""
+    facts = facts_from_days(daily_referral_facts(referral_events(status)))
+    df = incomplete_spells(facts, as_of)
     return df.select(
         "referral_key", "pharmacy",
         lookup_label("pharmacy", labels).alias("pharmacy_name"),

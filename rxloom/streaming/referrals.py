@@ -14,47 +14,12 @@ from rxloom.sources.sinks import read_current, refresh_table
 from rxloom.sources.tables import SCHEMAS
 from rxloom.streaming.state import current_rows, run_available
 
-DAY_KEYS = ["referral_key", "pharmacy", "status_date"]
-
-
-def daily_referral_facts(events: DataFrame) -> DataFrame:
-    """Per (referral, pharmacy, status date): the facts that combine by min and max.
-
-    Keeping the day in the key lets a later denial make earlier-recorded
-    appeals count, since appeal days stay individually known.
-    """
-    keyed = F.col("referral_key").isNotNull()
-    status_rec = F.col("record_type") == "STATUS"
-    incomplete_sub = F.col("substatus").isin([s.upper() for s in J.INCOMPLETE_SUBSTATUSES])
-    return events.groupBy(*DAY_KEYS).agg(
-        F.min("referral_date").alias("referral_date"),
-        F.max(F.when(keyed & J.is_status("Shipped"), 1).otherwise(0)).alias("shipped"),
-        F.max(F.when(keyed & J.is_status("Denied"), 1).otherwise(0)).alias("denied"),
-        F.max(F.when(keyed & J.is_appeal(), 1).otherwise(0)).alias("appeal"),
-        F.min(F.when(keyed & status_rec, F.struct("status_date", "archive_id", "status", "substatus")))
-        .alias("first_status"),
-        F.max(F.when(keyed & status_rec & F.col("substatus").isNotNull() & ~incomplete_sub, 1).otherwise(0))
-        .alias("ends_incomplete"))
-
-
 def referral_attributes_from_days(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Referral milestones from the per-day facts, equal to the batch referral job."""
-    keys = ["referral_key", "pharmacy"]
-    d = F.col("status_date")
-    facts = days.groupBy(*keys).agg(
-        F.min("referral_date").alias("referral_date"),
-        F.max("shipped").alias("is_shipped"), F.min(F.when(F.col("shipped") == 1, d)).alias("first_ship_date"),
-        F.max("denied").alias("is_denied"), F.min(F.when(F.col("denied") == 1, d)).alias("first_denied"),
-        F.min("first_status").alias("first_status"),
-        F.min(F.when(F.col("ends_incomplete") == 1, d)).alias("incomplete_end_candidate"))
-    appeals = (days.filter(F.col("appeal") == 1).select(*keys, "status_date")
-               .join(facts.select(*keys, "first_denied"), keys)
-               .filter(F.col("status_date") >= F.col("first_denied"))
-               .groupBy(*keys).agg(F.min("status_date").alias("first_appeal_date")))
-    out = J.incomplete_spells(facts.join(appeals, keys, "left"), as_of)
+    out = J.incomplete_spells(J.facts_from_days(days), as_of)
     return out.select(
-        "referral_key", "pharmacy", "referral_date", "is_shipped", "first_ship_date", "is_denied",
-        F.col("first_denied").alias("first_denied_date"),
+        "referral_key", "pharmacy", "referral_date", "is_shipped", F.col("first_shipped").alias("first_ship_date"),
+        "is_denied", F.col("first_denied").alias("first_denied_date"),
         F.when(F.col("first_appeal_date").isNotNull(), 1).otherwise(0).alias("is_appealed"),
         "first_appeal_date", "is_incomplete_referral", "incomplete_days")
 
@@ -64,9 +29,9 @@ def stream_referral_attributes(spark: SparkSession, files_dir: str, work_dir: st
     """Status records streamed from files; per-day referral facts live in checkpointed state."""
     stream = (spark.readStream.schema(SCHEMAS["status_archive"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(files_dir))
-    run_available(daily_referral_facts(J.referral_events(stream)), f"{work_dir}/checkpoint",
+    run_available(J.daily_referral_facts(J.referral_events(stream)), f"{work_dir}/checkpoint",
                   f"{work_dir}/changes")
-    return referral_attributes_from_days(current_rows(spark, f"{work_dir}/changes", DAY_KEYS), as_of)
+    return referral_attributes_from_days(current_rows(spark, f"{work_dir}/changes", J.DAY_KEYS), as_of)
 
 
 LOAD_LOG = T.StructType([T.StructField("load", T.StringType()), T.StructField("max_archive_id", T.LongType())])
