@@ -57,59 +57,76 @@ def reporting_months(lines: DataFrame, as_of: dt.date) -> DataFrame:
                          F.row_number().over(Window.orderBy("month_start")).cast("int").alias("position"))
 
 
-def month_cells(lines: DataFrame, months: list[dt.date]) -> DataFrame:
-    """Report cells (concept, pharmacy, month_start, value) for every pharmacy, plus Total rows.
+def is_kept_pharmacy(col: str = "pharmacy"):
+    """Pharmacies kept in the report: NULL ids stay, ids that read as numbers go."""
+    return F.col(col).isNull() | ~is_numeric_text(col)
 
-    Daily values are summed per month; a pharmacy without data in a month gets
-    NULL.  ``months`` is the collected report month list (at most 24 values),
-    expanded per pharmacy from a literal array rather than joined.
+
+def _month_sums(lines: DataFrame, months: list[dt.date]) -> DataFrame:
+    """One grouping-sets aggregation over the daily measures.
+
+    Rows with ``_total`` 0 are (pharmacy, report month) cells, plus one row per
+    pharmacy for its data outside the report months (month NULL), so every
+    pharmacy is present.  Rows with ``_total`` 1 are per-month totals over all
+    pharmacies, with the on-hand and sold sums of the kept, non-NULL
+    pharmacies that the corrected ratio needs.
     """
     daily = with_weeks_on_hand(daily_measures(lines)).withColumn(
-        "month_start", F.trunc("inv_date", "month"))
-    monthly = (daily.filter(F.col("month_start").isin(months))
-               .groupBy("pharmacy", "month_start").agg(
-                   F.sum("received").cast(VALUE_TYPE).alias("received"),
-                   F.sum("weeks_on_hand").cast(VALUE_TYPE).alias("weeks"),
-                   F.sum("sold").cast(VALUE_TYPE).alias("sold"),
-                   F.sum("on_hand").cast(VALUE_TYPE).alias("on_hand")))
-    grid = lines.select("pharmacy").distinct().select(
-        "pharmacy", F.explode(F.array(*[F.lit(m) for m in months])).alias("month_start"))
-    joined = grid.join(monthly, grid["pharmacy"].eqNullSafe(monthly["pharmacy"])
-                       & (grid["month_start"] == monthly["month_start"]), "left")
-    source = dict(zip(CONCEPTS, ["received", "weeks", "sold", "on_hand", "weeks"]))
-    cells = joined.select(
-        grid["pharmacy"], grid["month_start"],
-        F.explode(F.array(*[F.struct(F.lit(c).alias("concept"), monthly[source[c]].alias("value"))
-                            for c in CONCEPTS])).alias("cell"),
-    ).select("cell.concept", "pharmacy", "month_start", "cell.value")
-    totals = cells.groupBy("concept", "month_start").agg(F.sum("value").cast(VALUE_TYPE).alias("value"))
-    return cells.unionByName(totals.select("concept", F.lit(TOTAL).alias("pharmacy"), "month_start", "value"))
+        "month_start", F.when(F.trunc("inv_date", "month").isin(months), F.trunc("inv_date", "month")))
+    kept = F.col("pharmacy").isNotNull() & is_kept_pharmacy()
+    return (daily.groupingSets([["pharmacy", "month_start"], ["month_start"]], "pharmacy", "month_start")
+            .agg(F.sum("received").cast(VALUE_TYPE).alias("received"),
+                 F.sum("weeks_on_hand").cast(VALUE_TYPE).alias("weeks"),
+                 F.sum("sold").cast(VALUE_TYPE).alias("sold"),
+                 F.sum("on_hand").cast(VALUE_TYPE).alias("on_hand"),
+                 F.sum(F.when(kept, F.col("on_hand"))).cast(VALUE_TYPE).alias("kept_on_hand"),
+                 F.sum(F.when(kept, F.col("sold"))).cast(VALUE_TYPE).alias("kept_sold"),
+                 F.grouping("pharmacy").alias("_total")))
+
+
+def _cells_from_sums(sums: DataFrame, months: list[dt.date], ratio_total: bool) -> DataFrame:
+    """Expand the sums into (concept, pharmacy, month_start, value) for every pharmacy and
+    report month; a pharmacy's report months are gathered into one small map (at most
+    24 entries), so the month grid needs no join.  With ``ratio_total`` the Total row's
+    Total Week On Hand is the kept pharmacies' on hand over sold."""
+    entity = F.when(F.col("_total") == 1, F.lit(TOTAL)).otherwise(F.col("pharmacy"))
+    twoh = weeks_of_supply("kept_on_hand", "kept_sold") if ratio_total else F.col("weeks")
+    values = F.struct(F.col("received").alias("c0"), F.col("weeks").alias("c1"), F.col("sold").alias("c2"),
+                      F.col("on_hand").alias("c3"),
+                      F.when(F.col("_total") == 1, twoh).otherwise(F.col("weeks")).cast(VALUE_TYPE).alias("c4"))
+    gathered = (sums.filter((F.col("_total") == 0) | F.col("month_start").isNotNull())
+                .groupBy(entity.alias("pharmacy"), F.col("_total"))
+                .agg(F.map_from_entries(F.collect_list(F.when(F.col("month_start").isNotNull(),
+                                                              F.struct("month_start", values)))).alias("_m")))
+    grid = gathered.select("pharmacy", "_total", "_m", F.explode(F.array(*[F.lit(m) for m in months])).alias("month_start"))
+    cell = F.element_at(F.col("_m"), F.col("month_start"))
+    return grid.select("pharmacy", "month_start", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("concept"), cell[f"c{i}"].alias("value")) for i, c in enumerate(CONCEPTS)]
+    )).alias("_c")).select("_c.concept", "pharmacy", "month_start", F.col("_c.value").cast(VALUE_TYPE).alias("value"))
 
 
-def is_kept_pharmacy(col: str = "pharmacy"):
-    """Pharmacies kept in the report: NULL ids stay, ids that read as numbers go."""
-    return F.col(col).isNull() | ~is_numeric_text(col)
+def month_cells(lines: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Report cells (concept, pharmacy, month_start, value) for every pharmacy, plus Total rows.
+
+    Daily values are summed per month; a pharmacy without data in a month gets
+    NULL.  ``months`` is the collected report month list (at most 24 values).
+    """
+    return _cells_from_sums(_month_sums(lines, months), months, ratio_total=False)
 
 
-def total_ratio(cells: DataFrame) -> DataFrame:
-    """Per month: on hand and sold summed over kept, non-NULL pharmacies, and their weeks of supply."""
-    kept = cells.filter(F.col("pharmacy").isNotNull() & (F.col("pharmacy") != TOTAL)
-                        & is_kept_pharmacy())
-    sums = kept.groupBy("month_start").agg(
-        F.sum(F.when(F.col("concept") == "Bottles On Hand", F.col("value"))).cast(VALUE_TYPE).alias("on_hand"),
-        F.sum(F.when(F.col("concept") == "Bottles Sold", F.col("value"))).cast(VALUE_TYPE).alias("sold"))
-    return sums.withColumn("ratio", weeks_of_supply("on_hand", "sold"))
+def total_ratio(lines: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Per report month: on hand and sold summed over kept, non-NULL pharmacies, and their
+    weeks of supply."""
+    sums = _month_sums(lines, months).filter((F.col("_total") == 1) & F.col("month_start").isNotNull())
+    return sums.select("month_start", F.col("kept_on_hand").alias("on_hand"), F.col("kept_sold").alias("sold"),
+                       weeks_of_supply("kept_on_hand", "kept_sold").alias("ratio"))
 
 
 def report_long(lines: DataFrame, months: list[dt.date]) -> DataFrame:
     """Final report cells: numeric ids dropped, Total's Total Week On Hand recomputed as a ratio."""
-    cells = month_cells(lines, months)
+    cells = _cells_from_sums(_month_sums(lines, months), months, ratio_total=True)
     kept = cells.filter((F.col("pharmacy") == TOTAL) | is_kept_pharmacy())
-    ratio = total_ratio(cells).select("month_start", F.col("ratio").alias("_ratio"))
-    fixed = kept.join(F.broadcast(ratio), "month_start", "left").withColumn(
-        "value", F.when((F.col("pharmacy") == TOTAL) & (F.col("concept") == "Total Week On Hand"),
-                        F.col("_ratio")).otherwise(F.col("value")))
-    return fixed.select("concept", "pharmacy", month_label().alias("month_label"), "month_start", "value")
+    return kept.select("concept", "pharmacy", month_label().alias("month_label"), "month_start", "value")
 
 
 def report_crosstab(long: DataFrame, months: list[dt.date]) -> DataFrame:

@@ -58,7 +58,7 @@ def numeric_pharmacy_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def inventory_total_ratio(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Corrected Total weeks on hand per report month."""
     lines = _lines(spark, base_dir)
-    return I.total_ratio(I.month_cells(lines, _months(lines, as_of)))
+    return I.total_ratio(lines, _months(lines, as_of))
 
 
 def inventory_report(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
