@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxloom.functions.times import arrival_date
 from rxloom.operators import history as H
 from rxloom.sources.sinks import run_refresh
 from rxloom.sources.tables import SALES_PAYLOAD_COLUMNS, read_table
@@ -77,7 +78,7 @@ def restatement_view(spark: SparkSession, base_dir: str, table_dir: str | None =
 def restatement_activity_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrivals per load day that are new keys, unchanged resends or restatements."""
     kinds = H.arrival_kinds(_history(spark, base_dir))
-    return (kinds.groupBy(F.to_date("loaded_at").alias("load_date"), "kind")
+    return (kinds.groupBy(arrival_date("loaded_at").alias("load_date"), "kind")
             .agg(F.count(F.lit(1)).alias("arrivals"), F.countDistinct("src_id").alias("keys")))
 
 

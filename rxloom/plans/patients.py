@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.calendar import business_day_flag, holiday_flag, holiday_name
 from rxloom.functions.codes import PHARMACY_LABELS, canonical_pharmacy, lookup_label
+from rxloom.functions.times import arrival_date
 from rxloom.operators import journeys as J
 from rxloom.operators import stints as ST
 from rxloom.sources.sinks import run_refresh
@@ -200,9 +201,9 @@ def time_to_first_ship_curve(spark: SparkSession, base_dir: str, as_of: dt.date
 def late_status_records(spark: SparkSession, base_dir: str, lag_days: int = 30) -> DataFrame:
     """Records, late records and the largest load lag per pharmacy and load month."""
     s = _status(spark, base_dir)
-    lag = F.datediff(F.to_date("loaded_at"), F.col("status_start_date"))
+    lag = F.datediff(arrival_date("loaded_at"), F.col("status_start_date"))
     return (s.select(canonical_pharmacy("spid").alias("pharmacy"),
-                     F.trunc(F.to_date("loaded_at"), "month").alias("load_month"), lag.alias("lag"))
+                     F.trunc(arrival_date("loaded_at"), "month").alias("load_month"), lag.alias("lag"))
             .groupBy("pharmacy", "load_month")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.when(F.col("lag") > lag_days, 1).otherwise(0)).cast("bigint").alias("late_records"),

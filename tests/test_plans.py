@@ -46,3 +46,15 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_arrival_dates_do_not_depend_on_session_zone(spark, tiny):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = {}
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            out[tz] = sorted(tuple(r) for r in patients.late_status_records(spark, tiny).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["UTC"] == out["America/Los_Angeles"] == out["Asia/Tokyo"]
