@@ -1,10 +1,12 @@
 """Referral journeys: milestones, transfers, appeals and incomplete spells per referral.
 
-All per-referral facts come out of one grouped aggregation keyed by
-(referral_key, pharmacy).  Map-side partial aggregation keeps a hot key cheap,
-and the one fact that depends on another aggregate (an appeal on or after the
-first denial) is a second aggregation over appeal records joined to the
-one-row-per-key first-denial dates, so no window ever holds a whole referral.
+Records are first combined into one row per (referral, pharmacy, day), with
+map-side partial aggregation, so a hot referral shrinks to at most one row per
+calendar day before anything else.  The referral table then needs one window
+(the first denial, which decides which appeals count) and one aggregation, both
+on the (referral, pharmacy) partitioning.  The smaller sub-jobs aggregate the
+records directly (``referral_facts``) or join appeal records to one-row-per-key
+first denials (``first_appeals``).
 """
 
 from __future__ import annotations
