@@ -7,7 +7,6 @@ import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rxloom.functions import calendar as C
 from rxloom.functions.codes import SPLIT_CONFIDENCE_RULES, canonical_pharmacy, classify_by_pattern
