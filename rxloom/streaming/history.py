@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxloom.operators import history as H
-from rxloom.sources.sinks import read_current, refresh_table
 from rxloom.sources.tables import SCHEMAS
 from rxloom.streaming.state import current_rows, run_available
 
@@ -52,13 +51,16 @@ def merge_history_batch(spark: SparkSession, batch: DataFrame, overrides: DataFr
                         batch_name: str) -> bool:
     """Merge one batch of history arrivals into the restatement target.
 
-    State kept under ``target_dir``: the (key, content) version table, the
-    target (history_id, src_id, is_restatement) and a merge log with the
-    highest merged arrival id.  Only keys present in the batch are recomputed
-    and upserted; their old target rows are replaced.  A batch whose arrivals
-    are all at or below the merged high-water mark is skipped, so re-applying
-    a batch or resuming after a stop leaves the same target.  Returns whether
-    the batch was merged.
+    Everything under ``target_dir`` is append-only, so a batch writes only
+    its own rows: the batch's (key, content) first and last arrival ids; one
+    target entry per key present in the batch (its chosen row and flag, or an
+    empty entry when the key now yields no row); the override rows it brings;
+    and a merge-log row with its highest arrival id.  Keys absent from the
+    batch keep their entries, which stay exact because arrivals come in id
+    order and so never change an earlier content's first arrival.  Batches at
+    or below the high-water mark are skipped; a batch re-run after a stop
+    writes the same rows again, which the min/max state and the latest-entry
+    view absorb.  Returns whether the batch was merged.
     """
     log_dir = f"{target_dir}/_merge_log"
     mark = _high_water_mark(spark, log_dir)
@@ -66,41 +68,40 @@ def merge_history_batch(spark: SparkSession, batch: DataFrame, overrides: DataFr
     top = batch.agg(F.max("history_id")).first()[0]
     if top is None:
         return False
-    new_versions = H.content_versions(H.fingerprint(batch)).select(*VERSION_KEYS, "first_id", "last_id")
-    try:
-        old_versions = read_current(spark, f"{target_dir}/versions")
-        old_target = read_current(spark, f"{target_dir}/target")
-        old_kept = read_current(spark, f"{target_dir}/kept")
-    except Exception:
-        old_versions = old_target = old_kept = None
-    versions = new_versions if old_versions is None else (
-        old_versions.unionByName(new_versions).groupBy(*VERSION_KEYS).agg(
-            F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")))
-    versions = spark.read.parquet(refresh_table(versions, f"{target_dir}/versions", batch_name))
+    H.content_versions(H.fingerprint(batch)).select(*VERSION_KEYS, "first_id", "last_id").write.mode(
+        "append").parquet(f"{target_dir}/versions")
+    versions = spark.read.parquet(f"{target_dir}/versions")
     touched = batch.select("src_id").distinct()
-    # origins come from every key's contents, not only the touched keys
-    prof = H.key_profile(versions.join(touched, "src_id", "left_semi"))
-    origin = H.content_origin(versions).withColumnRenamed("fingerprint", "latest_fingerprint")
-    flag = F.when(F.col("contents_per_key") > 1, "Y").otherwise("N").alias("is_restatement")
-    flags = (prof.join(origin, "latest_fingerprint").filter(F.col("origin_src_id") == F.col("src_id"))
-             .select(F.col("origin_history_id").alias("history_id"), "src_id", flag))
-    kept = H.override_keys(batch, overrides).select("history_id", "src_id", F.lit("N").alias("is_restatement"))
-    kept = kept if old_kept is None else old_kept.unionByName(kept).distinct()
-    kept = spark.read.parquet(refresh_table(kept, f"{target_dir}/kept", batch_name))
-    target = flags if old_target is None else (
-        old_target.join(touched, "src_id", "left_anti").unionByName(flags)).select(
-        "history_id", "src_id", "is_restatement")
-    refresh_table(target, f"{target_dir}/target", batch_name)
+    mine = (versions.join(touched, "src_id", "left_semi").groupBy(*VERSION_KEYS)
+            .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")))
+    prof = H.key_profile(mine)
+    # origins of the touched keys' current contents, looked up among every key's contents
+    wanted = prof.select(F.col("latest_fingerprint").alias("fingerprint")).distinct()
+    origin = (H.content_origin(versions.join(wanted, "fingerprint", "left_semi"))
+              .withColumnRenamed("fingerprint", "latest_fingerprint"))
+    flag = F.when(F.col("contents_per_key") > 1, "Y").otherwise("N")
+    owns = F.col("origin_src_id") == F.col("src_id")
+    chosen = prof.join(origin, "latest_fingerprint").select(
+        "src_id", F.when(owns, F.col("origin_history_id")).alias("history_id"),
+        F.when(owns, flag).alias("is_restatement"))
+    (chosen.withColumn("_seq", F.lit(int(top)).cast("long"))
+     .write.mode("append").parquet(f"{target_dir}/target"))
+    (H.override_keys(batch, overrides).select("history_id", "src_id", F.lit("N").alias("is_restatement"))
+     .write.mode("append").parquet(f"{target_dir}/kept"))
     row = [(batch_name, int(top), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, MERGE_LOG).coalesce(1).write.mode("append").parquet(log_dir)
     return True
 
 
 def merged_view(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Current restatement view keys: merged flags plus kept override rows, distinct."""
-    target = read_current(spark, f"{target_dir}/target")
-    kept = read_current(spark, f"{target_dir}/kept")
-    return target.unionByName(kept).distinct().select("history_id", "src_id", "is_restatement")
+    """Current restatement view keys: each key's latest target entry plus kept override rows."""
+    entries = spark.read.parquet(f"{target_dir}/target")
+    latest = (entries.groupBy("src_id").agg(F.max_by(F.struct("history_id", "is_restatement"), "_seq").alias("_e"))
+              .select(F.col("_e.history_id").alias("history_id"), "src_id",
+                      F.col("_e.is_restatement").alias("is_restatement"))
+              .filter(F.col("history_id").isNotNull()))
+    kept = spark.read.parquet(f"{target_dir}/kept").select("history_id", "src_id", "is_restatement")
+    return latest.unionByName(kept).distinct()
 
 
 def _high_water_mark(spark: SparkSession, log_dir: str) -> int | None:

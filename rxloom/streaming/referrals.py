@@ -41,9 +41,10 @@ def refresh_stints_for_load(spark: SparkSession, load: DataFrame, target_dir: st
                             as_of: dt.date) -> bool:
     """Apply one status load to the stint table, rebuilding only the patients it touches.
 
-    The accumulated archive and the stint table are versioned tables under
-    ``target_dir``; a load log remembers the highest applied archive id, so a
-    load already applied is skipped and a stopped run resumes safely.  Stints
+    Under ``target_dir`` the accumulated archive is an append-only table (each
+    load adds its rows; nothing is rewritten), the stint table is versioned,
+    and a load log remembers the highest applied archive id, so a load already
+    applied is skipped and a stopped run resumes safely.  Stints
     and their latest and transfer flags are patient-level, so rebuilding whole
     patients gives exactly the full-rebuild result.  Returns whether the load
     was applied.
@@ -58,17 +59,19 @@ def refresh_stints_for_load(spark: SparkSession, load: DataFrame, target_dir: st
     top = load.agg(F.max("status_archive_id")).first()[0]
     if top is None:
         return False
+    # the accumulated archive is append-only; a load appended twice after a stop is
+    # removed again by the de-duplication of the touched patients' records below
+    load.write.mode("append").parquet(f"{target_dir}/archive")
     try:
-        archive = (read_current(spark, f"{target_dir}/archive").unionByName(load)
-                   .dropDuplicates(["status_archive_id"]))
         old = read_current(spark, f"{target_dir}/stints")
     except Exception:
-        archive, old = load, None
-    archive = spark.read.parquet(refresh_table(archive, f"{target_dir}/archive", load_name))
+        old = None
+    archive = spark.read.schema(SCHEMAS["status_archive"]).parquet(f"{target_dir}/archive")
     touched = load.filter(F.col("internal_patient_id").isNotNull()).select(
         F.col("internal_patient_id").alias("patient_id")).distinct()
-    mine = archive.join(touched.withColumnRenamed("patient_id", "internal_patient_id"),
-                        "internal_patient_id", "left_semi")
+    mine = (archive.join(touched.withColumnRenamed("patient_id", "internal_patient_id"),
+                         "internal_patient_id", "left_semi")
+            .dropDuplicates(["status_archive_id"]))
     rebuilt = ST.therapy_stints(mine, as_of)
     stints = rebuilt if old is None else old.join(touched, "patient_id", "left_anti").unionByName(rebuilt)
     refresh_table(stints, f"{target_dir}/stints", load_name)
