@@ -340,3 +340,47 @@ def test_sales_dimension_joins_do_not_fan_out(spark, odd):
     extra = (fact.filter(F.col("entity_type_id") == 1).join(aff, fact["entity_id"] == aff["prescriber_id"])
              .agg(F.sum(F.col("count") - 1)).first()[0] or 0)
     assert orgs.count() == fact.count() + extra
+
+
+def _python_holidays(year):
+    """The twelve rules computed with datetime arithmetic; later rules win the name."""
+    def nth(month, weekday, n):
+        d = dt.date(year, month, 1)
+        d += dt.timedelta(days=(weekday - d.weekday()) % 7)
+        return d + dt.timedelta(weeks=n - 1)
+
+    def last(month, weekday):
+        d = nth(month, weekday, 1)
+        while (d + dt.timedelta(weeks=1)).month == month:
+            d += dt.timedelta(weeks=1)
+        return d
+
+    def observed(month, day, sat_to_fri=False):
+        d = dt.date(year, month, day)
+        if d.weekday() == 6:
+            return d + dt.timedelta(days=1)
+        if d.weekday() == 5 and sat_to_fri:
+            return d - dt.timedelta(days=1)
+        return d
+
+    rules = [("New Year's Day", dt.date(year, 1, 1)), ("Martin Luther King's Day", nth(1, 0, 3)),
+             ("Inauguration Day", observed(1, 20) if year % 4 == 1 else None),
+             ("Presidents' Day", nth(2, 0, 3)), ("Memorial Day", last(5, 0)),
+             ("Emancipation Day", observed(6, 19) if year >= 2021 else None),
+             ("Independence Day", observed(7, 4)), ("Labor Day", nth(9, 0, 1)), ("Columbus Day", nth(10, 0, 2)),
+             ("Veterans Day", observed(11, 11, sat_to_fri=True)), ("Thanksgiving Day", nth(11, 3, 4)),
+             ("Christmas Day", dt.date(year, 12, 25))]
+    out = {}
+    for name, day in rules:
+        if day is not None:
+            out[day] = name
+    return out
+
+
+def test_holiday_rules_equal_datetime_model(spark):
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(D(2015, 1, 1)), F.lit(D(2030, 12, 31)))).alias("d"))
+    got = {r.d: r.h for r in days.select("d", C.holiday_name("d").alias("h")).collect() if r.h is not None}
+    expected = {}
+    for year in range(2015, 2031):
+        expected.update(_python_holidays(year))
+    assert got == expected
