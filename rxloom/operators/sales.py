@@ -300,7 +300,8 @@ def conform_feeds(staged: DataFrame, indication: DataFrame, legacy: DataFrame,
     legacy branch is numbered by transaction date and carries its exclusion
     score; indication (and competitor) rows are always excluded from brand totals.
     """
-    legacy_rows = global_row_number(legacy, ["transaction_date"], ["import_row_id", "entity_id", "product_id"])
+    legacy_rows = global_row_number(legacy, ["transaction_date"], ["import_row_id", "entity_id", "product_id",
+                                                                     "mkt_cd", "product_key", "org_type_desc"])
     parts = [
         conform(tag_market(staged)),
         conform(indication, {**DDD_CONSTANTS, "datafeed_id": indication_feed_id, "is_excluded": 1}),

@@ -403,3 +403,51 @@ SELECT month_start, entity_id, org_type_desc, units, included_units, rows,
        END AS included_share
 FROM per
 """
+
+
+ENRICHED_FACT_SQL = """
+WITH s AS (
+  SELECT *, CASE datafeed_id WHEN 4301 THEN 'MM' WHEN 4302 THEN 'EC' WHEN 4303 THEN 'OC'
+                 WHEN 4304 THEN CASE WHEN product_id = 6300 THEN 'EC' ELSE 'MM' END END AS mkt
+  FROM staged_transactions),
+names AS (SELECT product_id AS pid, min(product_name) AS product_name, min(brand) AS brand_name
+          FROM products GROUP BY product_id),
+attrs AS (SELECT product_id AS aid, mkt_cd AS amkt, min(inclusion_ind) AS inclusion_ind, min(pack_size) AS pack_size
+          FROM products GROUP BY product_id, mkt_cd)
+SELECT s.row_id, s.source_transaction_id, s.datafeed_id, n.pid AS product_id, s.measure_id, s.transaction_date,
+       CAST(s.qty AS DECIMAL(38, 8)) AS qty, s.is_new_patient, s.is_new_fill, s.entity_id, s.entity_type_id,
+       s.payer_id, s.program_id, s.is_excluded, s.ddd_indication, s.channel_id, s.product_key, s.ndc,
+       s.ddd_factor, s.patient_equivalence_factor, s.dose_units, s.confidence_level, s.split_methodology,
+       s.mkt AS mkt_cd, CAST(NULL AS VARCHAR) AS org_type_desc, CAST(NULL AS VARCHAR) AS outlet_subcat_code,
+       n.product_name, n.brand_name, a.inclusion_ind, a.pack_size
+FROM s LEFT JOIN names n ON n.pid = s.product_id
+LEFT JOIN attrs a ON a.aid = s.product_id AND a.amkt = s.mkt
+"""
+
+
+CONFORMED_FEEDS_SQL = """
+SELECT * FROM (
+  SELECT row_id, source_transaction_id, datafeed_id, product_id, measure_id, transaction_date,
+         CAST(qty AS DECIMAL(38, 8)) AS qty, is_new_patient, is_new_fill, entity_id, entity_type_id, payer_id,
+         program_id, is_excluded, ddd_indication, channel_id, product_key, ndc, ddd_factor,
+         patient_equivalence_factor, dose_units, confidence_level, split_methodology,
+         CASE datafeed_id WHEN 4301 THEN 'MM' WHEN 4302 THEN 'EC' WHEN 4303 THEN 'OC'
+              WHEN 4304 THEN CASE WHEN product_id = 6300 THEN 'EC' ELSE 'MM' END END AS mkt_cd,
+         CAST(NULL AS VARCHAR) AS org_type_desc, CAST(NULL AS VARCHAR) AS outlet_subcat_code
+  FROM staged_transactions)
+UNION ALL
+SELECT * FROM (""" + INDICATION_FEED_SQL + """)
+UNION ALL
+SELECT * FROM (""" + SCORED_LEGACY_CTE + """
+  SELECT CAST(row_number() OVER (ORDER BY transaction_date NULLS FIRST, import_row_id NULLS FIRST,
+                                 entity_id NULLS FIRST, product_id NULLS FIRST, mkt_cd NULLS FIRST,
+                                 product_key NULLS FIRST, org_type_desc NULLS FIRST) AS BIGINT) AS row_id,
+         '-1' AS source_transaction_id, 30140 AS datafeed_id, product_id, 1 AS measure_id, transaction_date, qty,
+         0 AS is_new_patient, 0 AS is_new_fill, entity_id, 2 AS entity_type_id, CAST(NULL AS BIGINT) AS payer_id,
+         CAST(NULL AS INTEGER) AS program_id, is_excluded, CAST(NULL AS VARCHAR) AS ddd_indication,
+         3 AS channel_id, product_key, CAST(NULL AS VARCHAR) AS ndc, CAST(NULL AS DECIMAL(12, 4)) AS ddd_factor,
+         CAST(NULL AS DECIMAL(12, 4)) AS patient_equivalence_factor, CAST(NULL AS DECIMAL(12, 4)) AS dose_units,
+         CAST(NULL AS VARCHAR) AS confidence_level, CAST(NULL AS VARCHAR) AS split_methodology, mkt_cd,
+         org_type_desc, outlet_subcat_code
+  FROM scored)
+"""
