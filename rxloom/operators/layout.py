@@ -75,15 +75,18 @@ def ring_dots(exact: bool = False, rings: tuple[int, int] = RINGS, density: int
 
 
 def donut_points(bounds: DataFrame, group: Sequence[str], code: str = "code", exact: bool = False,
-                 colours: Mapping[int, str] = COLOURS) -> DataFrame:
+                 colours: Mapping[int, str] = COLOURS, rings: tuple[int, int] = RINGS,
+                 density: int = DENSITY) -> DataFrame:
     """Dots of each group's donut with the colour of the slice containing them.
 
     Default bounds are inclusive at both ends, so a dot on a boundary appears
     once per slice; ``exact=True`` uses half-open slices and exact angles.
+    ``rings`` is the (inner, outer) radius range and ``density`` the dots per
+    unit of radius on each ring.
     """
     per_group = bounds.groupBy(*group).agg(F.collect_list(F.struct(
         F.col(code).alias("code"), F.col("start_deg").alias("s"), F.col("end_deg").alias("e"))).alias("_b"))
-    dots = per_group.select(*group, "_b", F.explode(ring_dots(exact)).alias("_d"))
+    dots = per_group.select(*group, "_b", F.explode(ring_dots(exact, rings, density)).alias("_d"))
     a = F.col("_d.degrees")
     if exact:
         hits = F.filter("_b", lambda b: (b["s"] <= a) & (a < b["e"]))

@@ -384,3 +384,10 @@ def test_holiday_rules_equal_datetime_model(spark):
     for year in range(2015, 2031):
         expected.update(_python_holidays(year))
     assert got == expected
+
+
+def test_donut_ring_parameters(spark):
+    vals = spark.createDataFrame([("g", 1, 1)], "grp string, code int, value long")
+    b = L.slice_bounds(L.slice_shares(vals, ["grp"]), ["grp"])
+    exact = L.donut_points(b, ["grp"], exact=True, rings=(2, 3), density=4)
+    assert sorted((r.radius, r["count"]) for r in exact.groupBy("radius").count().collect()) == [(2.0, 4), (3.0, 8)]
