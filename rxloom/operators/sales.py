@@ -185,7 +185,8 @@ def resolve_organization(fact: DataFrame, hierarchy: DataFrame, master: DataFram
         .when(prescriber, F.col("affiliated_org_id")).cast("bigint")).drop("prescriber_id", "affiliated_org_id")
     tiers = master.select(F.col("tps_entity_id").alias("organization_id"), "parent_org_id",
                           "grandparent_org_id")
-    return joined.join(tiers, "organization_id", "left")
+    out = joined.join(tiers, "organization_id", "left")
+    return out.select(*fact.columns, "organization_id", "parent_org_id", "grandparent_org_id")
 
 
 # ---------------------------------------------------------------- DDD branches
