@@ -235,3 +235,25 @@ SELECT CAST(date_trunc('month', TRY_CAST(day_date AS DATE)) AS DATE) AS month_st
          - sum(CASE WHEN last_content <> first_content THEN first_units END) AS net_change
 FROM k GROUP BY 1
 """
+
+
+def history_cross_key_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contents sent under more than one sales line key, a load-quality check.
+
+    Per content: how many keys and arrivals carry it, and its first arrival and
+    key.  Those other keys lose their row in the restatement view when this is
+    their current content.  One aggregation to (key, content), one to content.
+    """
+    versions = H.content_versions(H.fingerprint(_history(spark, base_dir)))
+    per_content = versions.groupBy("fingerprint").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("arrivals").alias("arrivals"),
+        F.min("first_id").alias("first_history_id"), F.min_by("src_id", "first_id").alias("first_src_id"))
+    return per_content.filter(F.col("keys") > 1)
+
+
+HISTORY_CROSS_KEY_COPIES_SQL = f"""
+WITH h AS (SELECT history_id, src_id, sha256({CONTENT_SQL}) AS fingerprint FROM sales_history)
+SELECT fingerprint, count(DISTINCT src_id) AS keys, count(*) AS arrivals, min(history_id) AS first_history_id,
+       arg_min(src_id, history_id) AS first_src_id
+FROM h GROUP BY fingerprint HAVING count(DISTINCT src_id) > 1
+"""

@@ -648,3 +648,38 @@ FROM facts f WHERE f.referral_key IS NOT NULL AND f.first_ship_date IS NOT NULL
 def discontinuation_risk_model(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per open stint, the life-table chance of discontinuation within 90 days."""
     return ST.discontinuation_risk(ST.stint_table(_status(spark, base_dir), as_of), as_of)
+
+
+def referral_conversion_by_cohort(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of each monthly referral cohort shipped within 30, 60 and 90 days, per pharmacy.
+
+    A referral converts within N days when its first shipment is on or before
+    ``as_of`` and at most N days after the referral date.  Keyed referrals only.
+    """
+    facts = J.facts_from_days(J.daily_referral_facts(J.referral_events(_status(spark, base_dir))))
+    r = facts.filter(F.col("referral_key").isNotNull())
+    gap = F.datediff("first_shipped", "referral_date")
+    shipped = F.col("first_shipped").isNotNull() & (F.col("first_shipped") <= F.lit(as_of))
+    within = {n: F.sum(F.when(shipped & (gap <= n), 1).otherwise(0)).cast("bigint") for n in (30, 60, 90)}
+    out = r.groupBy(F.trunc("referral_date", "month").alias("anchor_month"), "pharmacy").agg(
+        F.count(F.lit(1)).alias("referrals"), *[c.alias(f"shipped_{n}d") for n, c in within.items()])
+    for n in (30, 60, 90):
+        out = out.withColumn(f"rate_{n}d", F.col(f"shipped_{n}d") / F.col("referrals"))
+    return out
+
+
+REFERRAL_CONVERSION_BY_COHORT_SQL = "WITH" + REFERRAL_FACTS_CTE + """,
+k AS (SELECT * FROM facts WHERE referral_key IS NOT NULL),
+c AS (
+  SELECT CAST(date_trunc('month', referral_date) AS DATE) AS anchor_month, pharmacy, count(*) AS referrals,
+         CAST(sum(CASE WHEN first_ship_date <= DATE '2027-01-05' AND first_ship_date - referral_date <= 30
+                       THEN 1 ELSE 0 END) AS BIGINT) AS shipped_30d,
+         CAST(sum(CASE WHEN first_ship_date <= DATE '2027-01-05' AND first_ship_date - referral_date <= 60
+                       THEN 1 ELSE 0 END) AS BIGINT) AS shipped_60d,
+         CAST(sum(CASE WHEN first_ship_date <= DATE '2027-01-05' AND first_ship_date - referral_date <= 90
+                       THEN 1 ELSE 0 END) AS BIGINT) AS shipped_90d
+  FROM k GROUP BY 1, 2)
+SELECT *, shipped_30d / referrals AS rate_30d, shipped_60d / referrals AS rate_60d,
+       shipped_90d / referrals AS rate_90d
+FROM c
+"""
