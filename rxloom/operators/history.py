@@ -53,7 +53,7 @@ def content_origin(versions: DataFrame) -> DataFrame:
         F.min_by(KEY, "first_id").alias("origin_src_id"))
 
 
-def first_arrival_of_latest(fp: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def first_arrival_of_latest(fp: DataFrame | None, versions: DataFrame | None = None) -> DataFrame:
     """Per key: its latest content's earliest arrival across all keys; ``kept`` when that
     arrival belongs to the key itself.  ``versions`` may pass in a precomputed
     :func:`content_versions` so the fingerprints are aggregated once."""
@@ -64,7 +64,7 @@ def first_arrival_of_latest(fp: DataFrame, versions: DataFrame | None = None) ->
             .withColumn("kept", (F.col("origin_src_id") == F.col(KEY)).cast("int")))
 
 
-def restatement_flags(fp: DataFrame, scope: str = "global", versions: DataFrame | None = None) -> DataFrame:
+def restatement_flags(fp: DataFrame | None, scope: str = "global", versions: DataFrame | None = None) -> DataFrame:
     """Chosen current arrival and Y/N restatement flag per key.
 
     ``scope='global'`` looks for the first arrival of the latest content under
@@ -128,8 +128,9 @@ def version_profile(fp: DataFrame) -> DataFrame:
     """
     numbered = global_row_number(fp.withColumn("_newest_first", -F.col(VERSION)), [KEY, "fingerprint"],
                                  ["_newest_first"], name="_n")
+    # both lookups read the checkpointed numbering, not the wide history again
     starts = numbered.groupBy(KEY, "fingerprint").agg(F.min("_n").alias("_start"))
-    per_key = fp.groupBy(KEY).agg(F.countDistinct("fingerprint").alias("contents_per_key"))
+    per_key = numbered.groupBy(KEY).agg(F.countDistinct("fingerprint").alias("contents_per_key"))
     return (numbered.join(starts, [KEY, "fingerprint"]).join(per_key, KEY)
             .select(VERSION, KEY, (F.col("_n") - F.col("_start") + 1).cast("int").alias("content_rank"),
                     "contents_per_key"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.times import arrival_date
 from rxloom.operators import history as H
+from rxloom.session import ensure_checkpoint_dir
 from rxloom.sources.sinks import run_refresh
 from rxloom.sources.tables import SALES_PAYLOAD_COLUMNS, read_table
 
@@ -35,15 +36,22 @@ def latest_arrival_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.latest_arrival_per_key(H.fingerprint(_history(spark, base_dir)))
 
 
+def _versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The (key, content) aggregate, checkpointed: both the per-key profile and the
+    per-content origin read it, so the wide payload is read and hashed once."""
+    ensure_checkpoint_dir(spark)
+    return H.content_versions(H.fingerprint(_history(spark, base_dir))).checkpoint()
+
+
 def first_arrival_of_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest arrival, under any key, of each key's current content."""
-    return H.first_arrival_of_latest(H.fingerprint(_history(spark, base_dir))).select(
+    return H.first_arrival_of_latest(None, _versions(spark, base_dir)).select(
         "src_id", "latest_history_id", "origin_history_id", "origin_src_id", "kept")
 
 
 def restatement_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current arrival and restatement flag per key, before overrides."""
-    return H.restatement_flags(H.fingerprint(_history(spark, base_dir)))
+    return H.restatement_flags(None, versions=_versions(spark, base_dir))
 
 
 def override_rows(spark: SparkSession, base_dir: str) -> DataFrame:
