@@ -72,9 +72,9 @@ def stint_boundaries(events: DataFrame, as_of: dt.date) -> DataFrame:
 def flag_latest(stints: DataFrame) -> DataFrame:
     """is_latest: open stints; else, for patients with no open stint anywhere, the stints
     numbered with the patient's highest stint number (pharmacies can tie)."""
-    per_patient = stints.groupBy("patient_id").agg(
-        F.max("is_open").alias("_has_open"), F.max("stint").alias("_top_stint"))
-    return (stints.join(per_patient, "patient_id")
+    patient = Window.partitionBy("patient_id")
+    return (stints.withColumn("_has_open", F.max("is_open").over(patient))
+            .withColumn("_top_stint", F.max("stint").over(patient))
             .withColumn("is_latest",
                         F.when(F.col("is_open") == 1, 1)
                         .when((F.col("_has_open") == 0) & (F.col("stint") == F.col("_top_stint")), 1)
@@ -123,12 +123,15 @@ def stint_table(status: DataFrame, as_of: dt.date) -> DataFrame:
         "start_date", F.when(F.col("_real"), F.coalesce(F.col("next_stop"), F.lit(as_of))).alias("end_date"),
         F.when(F.col("_real"), F.when(F.col("next_stop").isNull(), 1).otherwise(0)).alias("is_open"),
         "shipments", "_first_ship", "_moved")
-    per_patient = stints.groupBy("patient_id").agg(
-        F.max("is_open").alias("_has_open"), F.max("stint").alias("_top_stint"),
-        F.max("_moved").alias("is_transferred"))
+    # per-patient flags as a window: a patient's rows are bounded by its distinct days,
+    # and a window keeps the plan in one branch (a grouped join would re-read the archive)
+    patient = Window.partitionBy("patient_id")
+    stints = (stints.withColumn("_has_open", F.max("is_open").over(patient))
+              .withColumn("_top_stint", F.max("stint").over(patient))
+              .withColumn("is_transferred", F.max("_moved").over(patient)))
     latest = (F.when(F.col("is_open") == 1, 1)
               .when((F.col("_has_open") == 0) & (F.col("stint") == F.col("_top_stint")), 1).otherwise(0))
-    return (stints.filter(F.col("_real")).join(per_patient, "patient_id")
+    return (stints.filter(F.col("_real"))
             .select(*KEYS, "stint", "start_date", "end_date", latest.alias("is_latest"), "is_open",
                     (F.datediff("end_date", "start_date") + 1).cast("int").alias("therapy_days"),
                     month("start_date").alias("anchor_month"), F.col("is_transferred").cast("int"),
