@@ -88,13 +88,13 @@ def referral_events(status: DataFrame) -> DataFrame:
 
 
 def referral_facts(events: DataFrame) -> DataFrame:
-    """One row per (referral_key, pharmacy) with every directly aggregable fact.
+    """One row per (referral_key, pharmacy) with record counts, milestones and transfers.
 
     NULL keys form one group per pharmacy.  Unused columns are pruned by Catalyst.
+    The incomplete spell needs the first Status record and comes from the
+    per-day facts instead.
     """
     keyed = F.col("referral_key").isNotNull()
-    status_rec = F.col("record_type") == "STATUS"
-    incomplete_sub = F.col("substatus").isin([s.upper() for s in INCOMPLETE_SUBSTATUSES])
     aggs = [
         F.min("referral_date").alias("referral_date"),
         F.count(F.lit(1)).alias("records"),
@@ -107,11 +107,6 @@ def referral_facts(events: DataFrame) -> DataFrame:
         _any(keyed & qualified_transfer()).alias("is_transferred"),
         _first(keyed & qualified_transfer()).alias("first_transfer_date"),
         F.sum(F.when(keyed & qualified_transfer(), 1).otherwise(0)).alias("transfers"),
-        # first Status record: earliest date, ties broken by the lowest archive id
-        F.min(F.when(keyed & status_rec, F.struct(
-            "status_date", "archive_id", "status", "substatus"))).alias("first_status"),
-        _first(keyed & status_rec & F.col("substatus").isNotNull() & ~incomplete_sub
-               ).alias("incomplete_end_candidate"),
     ]
     return events.groupBy("referral_key", "pharmacy").agg(*aggs)
 
@@ -146,11 +141,14 @@ def censored_days(start: Column, end: Column, as_of: Column,
 
 
 def incomplete_spells(facts: DataFrame, as_of: dt.date) -> DataFrame:
-    """Adds is_incomplete_referral, incomplete_start_date, incomplete_end_date and incomplete_days."""
-    first = F.col("first_status")
-    opens = (first.isNotNull() & (first["status"] == "PENDING")
-             & first["substatus"].isin([s.upper() for s in INCOMPLETE_SUBSTATUSES]))
-    start = F.when(opens, first["status_date"])
+    """Adds is_incomplete_referral, incomplete_start_date, incomplete_end_date and incomplete_days.
+
+    ``facts`` come from :func:`facts_from_days`: the first Status record's date
+    and whether it opens a spell (Pending with a contact or missing-information
+    substatus), and the earliest date of a record that ends one.
+    """
+    opens = F.coalesce(F.col("first_opens") == 1, F.lit(False))
+    start = F.when(opens, F.col("first_status_date"))
     end = F.when(opens, F.col("incomplete_end_candidate"))
     return (facts
             .withColumn("is_incomplete_referral", F.when(opens, 1).otherwise(0))
@@ -176,12 +174,14 @@ def daily_referral_facts(events: DataFrame) -> DataFrame:
     status_rec = F.col("record_type") == "STATUS"
     incomplete_sub = F.col("substatus").isin([s.upper() for s in INCOMPLETE_SUBSTATUSES])
     flags = [F.max(F.when(keyed & is_status(m), 1).otherwise(0)).alias(f"has_{m.lower()}") for m in MILESTONES]
+    opens = F.when(is_status("Pending") & incomplete_sub, 1).otherwise(0)
     return events.groupBy(*DAY_KEYS).agg(
         F.min("referral_date").alias("referral_date"), *flags,
         F.max(F.when(keyed & qualified_transfer(), 1).otherwise(0)).alias("has_transfer"),
         F.max(F.when(keyed & is_appeal(), 1).otherwise(0)).alias("has_appeal"),
-        F.min(F.when(keyed & status_rec, F.struct("status_date", "archive_id", "status", "substatus")))
-        .alias("first_status"),
+        F.max(F.when(keyed & status_rec, 1).otherwise(0)).alias("has_status_record"),
+        # the day's first Status record (lowest archive id): does it open an incomplete spell
+        F.min_by(opens, F.when(keyed & status_rec, F.col("archive_id"))).alias("day_opens"),
         F.max(F.when(keyed & status_rec & F.col("substatus").isNotNull() & ~incomplete_sub, 1).otherwise(0))
         .alias("ends_incomplete"))
 
@@ -203,7 +203,8 @@ def facts_from_days(days: DataFrame) -> DataFrame:
     aggs += [F.max("has_transfer").alias("is_transferred"),
              F.min(F.when(F.col("has_transfer") == 1, d)).alias("first_transfer_date"),
              F.min(F.when((F.col("has_appeal") == 1) & (d >= F.col("_first_denied")), d)).alias("first_appeal_date"),
-             F.min("first_status").alias("first_status"),
+             F.min(F.when(F.col("has_status_record") == 1, d)).alias("first_status_date"),
+             F.min_by("day_opens", F.when(F.col("has_status_record") == 1, d)).alias("first_opens"),
              F.min(F.when(F.col("ends_incomplete") == 1, d)).alias("incomplete_end_candidate")]
     return days.groupBy(*keys).agg(*aggs)
 
