@@ -391,3 +391,35 @@ def test_donut_ring_parameters(spark):
     b = L.slice_bounds(L.slice_shares(vals, ["grp"]), ["grp"])
     exact = L.donut_points(b, ["grp"], exact=True, rings=(2, 3), density=4)
     assert sorted((r.radius, r["count"]) for r in exact.groupBy("radius").count().collect()) == [(2.0, 4), (3.0, 8)]
+
+
+def test_resending_latest_content_changes_nothing(spark, tiny):
+    from rxloom.sources.tables import read_table
+    hist = read_table(spark, tiny, "sales_history")
+    over = read_table(spark, tiny, "history_overrides")
+    top = hist.agg(F.max("history_id")).first()[0]
+    latest = hist.groupBy("src_id").agg(F.max("history_id").alias("history_id"))
+    resent = (hist.join(latest, ["src_id", "history_id"], "left_semi")
+              .filter(F.pmod(F.col("src_id"), F.lit(3)) == 0)
+              .withColumn("history_id", F.col("history_id") + top))
+    before = sorted(tuple(r) for r in H.current_keys(hist, over).collect())
+    after = sorted(tuple(r) for r in H.current_keys(hist.unionByName(resent), over).collect())
+    assert resent.count() > 0 and before == after
+
+
+def test_stints_partition_the_shipments(spark, odd):
+    from rxloom.sources.tables import read_table
+    as_of = D(2027, 1, 5)
+    status = read_table(spark, odd, "status_archive")
+    stints = {}
+    for r in ST.stint_table(status, as_of).collect():
+        stints.setdefault((r.patient_id, r.pharmacy), []).append((r.stint, r.start_date, r.end_date))
+    for spans in stints.values():
+        spans.sort()
+        assert [s[0] for s in spans] == list(range(1, len(spans) + 1))
+        for (_, s1, e1), (_, s2, _) in zip(spans, spans[1:]):
+            assert s1 <= e1 < s2
+    ships = ST.therapy_events(status, as_of).filter(F.col("is_shipment") == 1).collect()
+    for r in ships:
+        inside = [s for s in stints[(r.patient_id, r.pharmacy)] if s[1] <= r.event_date <= s[2]]
+        assert len(inside) == 1
