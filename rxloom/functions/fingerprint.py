@@ -13,7 +13,7 @@ def content_string(cols: Sequence[str], separator: str = "") -> Column:
 
     Letter case and NULL versus '' therefore do not change the content.  With
     the default empty separator, shifted boundaries ('ab','c' / 'a','bc') also
-    compare equal, as the warehouse's fingerprint always did.
+    compare equal; pass a separator to tell them apart.
     """
     return F.upper(F.concat_ws(separator, *[F.col(c) for c in cols]))
 
