@@ -13,6 +13,7 @@ from rxloom.functions.keys import ndc11, pad_key, pad_width
 from rxloom.functions.numbers import decimal_text
 from rxloom.operators import hierarchy as H
 from rxloom.operators import sales as S
+from rxloom.sources.sinks import run_refresh
 from rxloom.sources.tables import Tables
 
 
@@ -125,14 +126,19 @@ def enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.enrich(S.conform(S.tag_market(t.staged_transactions)), t.products)
 
 
-def sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The published sales fact: conformed feeds, product enrichment, organisations and masking."""
+def build_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales fact as a lazy plan: conformed feeds, product enrichment, organisations, masking."""
     t = _t(spark, base_dir)
     fact = S.conform_feeds(t.staged_transactions, _indication(t), S.exclusion_score(_legacy(t)))
     fact = S.resolve_organization(S.enrich(fact, t.products), t.hco_hierarchy, t.hco_master)
     return S.mask_and_relabel(fact)
 
 
+def sales_fact(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Full refresh of the sales fact table; the run is logged and the new version returned."""
+    return run_refresh(spark, "sales_fact", lambda: build_sales_fact(spark, base_dir), table_dir)
+
+
 def market_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly staged quantity per market and its share of the month."""
     s = S.tag_market(_t(spark, base_dir).staged_transactions)
