@@ -1,0 +1 @@
+"""Column expressions: pharmacy codes, join keys, fingerprints, holiday rules, exact ratios."""

@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out building blocks, one module per domain."""

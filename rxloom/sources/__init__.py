@@ -1,0 +1 @@
+"""Declared feed schemas and readers, versioned table sinks with a run log, validated loads."""
