@@ -7,29 +7,39 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.operators import history as H
 from rxloom.sources.tables import SCHEMAS
-from rxloom.streaming.state import current_rows, run_available
+from rxloom.streaming.state import current_rows, start_changes_stream
 
 VERSION_KEYS = ["src_id", "fingerprint"]
 
 
-def stream_restatement_flags(spark: SparkSession, arrivals_dir: str, work_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
-    """Read history arrival files as a stream and keep each key's current row and flag.
+def start_restatement_stream(spark: SparkSession, arrivals_dir: str, work_dir: str, files_per_batch: int = 1,
+                             processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream of history arrival files into per-(key, content) state.
 
     The stream keeps per (key, content) the first and last arrival id in
     Spark's checkpointed state store; late arrivals simply update their group.
-    After all available files are processed, the flags are derived from the
-    current (key, content) table exactly as in the batch job.
     """
     stream = (spark.readStream.schema(SCHEMAS["sales_history"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(arrivals_dir))
     versions = H.content_versions(H.fingerprint(stream))
-    run_available(versions, f"{work_dir}/checkpoint", f"{work_dir}/changes", None)
-    current = current_rows(spark, f"{work_dir}/changes", VERSION_KEYS)
-    return restatement_flags_from_versions(current)
+    return start_changes_stream(versions, f"{work_dir}/checkpoint", f"{work_dir}/changes", processing_time)
+
+
+def current_restatement_flags(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each key's current row and flag from the stream's state so far."""
+    return restatement_flags_from_versions(current_rows(spark, f"{work_dir}/changes", VERSION_KEYS))
+
+
+def stream_restatement_flags(spark: SparkSession, arrivals_dir: str, work_dir: str,
+                             files_per_batch: int = 1) -> DataFrame:
+    """Process every available arrival file, then return each key's current row and flag,
+    exactly as the batch job computes them over the same arrivals."""
+    start_restatement_stream(spark, arrivals_dir, work_dir, files_per_batch).awaitTermination()
+    return current_restatement_flags(spark, work_dir)
 
 
 def restatement_flags_from_versions(versions: DataFrame) -> DataFrame:

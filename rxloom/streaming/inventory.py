@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.operators import inventory as I
 from rxloom.sources.tables import SCHEMAS
-from rxloom.streaming.state import current_rows, run_available
+from rxloom.streaming.state import current_rows, start_changes_stream
 
 
-def stream_daily_measures(spark: SparkSession, files_dir: str, work_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Daily sums per (pharmacy, date) kept in checkpointed streaming state.
+def start_daily_measures_stream(spark: SparkSession, files_dir: str, work_dir: str, files_per_batch: int = 1,
+                                processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream of inventory files into per-(pharmacy, date) sums in checkpointed state.
 
     Lines of one date may arrive in several files; each batch updates the
     groups it touches, and a restarted stream resumes from its checkpoint
@@ -19,6 +20,18 @@ def stream_daily_measures(spark: SparkSession, files_dir: str, work_dir: str,
     """
     stream = (spark.readStream.schema(SCHEMAS["sp_inventory"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(files_dir))
-    run_available(I.daily_measures(I.inventory_lines(stream)), f"{work_dir}/checkpoint", f"{work_dir}/changes")
+    return start_changes_stream(I.daily_measures(I.inventory_lines(stream)), f"{work_dir}/checkpoint",
+                                f"{work_dir}/changes", processing_time)
+
+
+def current_daily_measures(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Daily measures from the stream's state so far."""
     return current_rows(spark, f"{work_dir}/changes", ["pharmacy", "inv_date"]).select(
         "pharmacy", "inv_date", "sold", "on_hand", "received", "lines")
+
+
+def stream_daily_measures(spark: SparkSession, files_dir: str, work_dir: str,
+                          files_per_batch: int = 1) -> DataFrame:
+    """Process every available inventory file, then return the daily measures."""
+    start_daily_measures_stream(spark, files_dir, work_dir, files_per_batch).awaitTermination()
+    return current_daily_measures(spark, work_dir)

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.operators import journeys as J
 from rxloom.operators import stints as ST
 from rxloom.sources.sinks import read_current, refresh_table
 from rxloom.sources.tables import SCHEMAS
-from rxloom.streaming.state import current_rows, run_available
+from rxloom.streaming.state import current_rows, start_changes_stream
 
 def referral_attributes_from_days(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Referral milestones from the per-day facts, equal to the batch referral job."""
@@ -24,16 +25,27 @@ def referral_attributes_from_days(days: DataFrame, as_of: dt.date) -> DataFrame:
         "first_appeal_date", "is_incomplete_referral", "incomplete_days")
 
 
-def stream_referral_attributes(spark: SparkSession, files_dir: str, work_dir: str, as_of: dt.date,
-                               files_per_batch: int = 1) -> DataFrame:
-    """Status records streamed from files; per-day referral facts live in checkpointed state."""
+def start_referral_stream(spark: SparkSession, files_dir: str, work_dir: str, files_per_batch: int = 1,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream of status files into per-(referral, pharmacy, day) facts in checkpointed state."""
     stream = (spark.readStream.schema(SCHEMAS["status_archive"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(files_dir))
-    run_available(J.daily_referral_facts(J.referral_events(stream)), f"{work_dir}/checkpoint",
-                  f"{work_dir}/changes")
+    return start_changes_stream(J.daily_referral_facts(J.referral_events(stream)), f"{work_dir}/checkpoint",
+                                f"{work_dir}/changes", processing_time)
+
+
+def current_referral_attributes(spark: SparkSession, work_dir: str, as_of: dt.date) -> DataFrame:
+    """Referral milestones from the stream's state so far."""
     return referral_attributes_from_days(current_rows(spark, f"{work_dir}/changes", J.DAY_KEYS), as_of)
 
 
+def stream_referral_attributes(spark: SparkSession, files_dir: str, work_dir: str, as_of: dt.date,
+                               files_per_batch: int = 1) -> DataFrame:
+    """Process every available status file, then return the referral milestones."""
+    start_referral_stream(spark, files_dir, work_dir, files_per_batch).awaitTermination()
+    return current_referral_attributes(spark, work_dir, as_of)
+
+
 LOAD_LOG = T.StructType([T.StructField("load", T.StringType()), T.StructField("max_archive_id", T.LongType())])
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch_id"
 
@@ -33,10 +34,17 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
             .drop("_rn", BATCH))
 
 
-def run_available(stream_df: DataFrame, checkpoint: str, changes: str, name: str | None = None) -> None:
-    """Process everything available now in update mode and stop."""
+def start_changes_stream(stream_df: DataFrame, checkpoint: str, changes: str,
+                         processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start an update-mode query writing changed groups to ``changes``.
+
+    With ``processing_time`` (e.g. '1 minute') it runs until stopped; without,
+    it processes everything available now and then stops on its own.
+    """
     writer = (stream_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(changes_writer(changes)).trigger(availableNow=True))
+              .foreachBatch(changes_writer(changes)))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    return writer.start()
+

@@ -108,3 +108,16 @@ def test_loads_quarantine_and_skip_loaded_files(spark, tiny):
     hist.coalesce(1).write.parquet(f"{run}/h/a")
     loaded = load_sales_history(spark, [f"{run}/h/a", f"{run}/h/a"], f"{run}/htable")
     assert loaded.count() == 20
+
+
+def test_continuous_inventory_stream(spark, tiny):
+    from rxloom.streaming.inventory import current_daily_measures, start_daily_measures_stream
+    run = tempfile.mkdtemp(prefix="run-")
+    inv = read_table(spark, tiny, "sp_inventory")
+    inv.coalesce(1).write.mode("append").parquet(f"{run}/files")
+    query = start_daily_measures_stream(spark, f"{run}/files", f"{run}/work", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(current_daily_measures(spark, f"{run}/work")) == _rows(I.daily_measures(I.inventory_lines(inv)))
