@@ -21,3 +21,17 @@ def content_string(cols: Sequence[str], separator: str = "") -> Column:
 def row_fingerprint(cols: Sequence[str], separator: str = "") -> Column:
     """Lower-case hex SHA-256 of :func:`content_string` (UTF-8 bytes)."""
     return F.sha2(content_string(cols, separator), 256)
+
+
+def row_digest(cols: Sequence[str], separator: str = "") -> Column:
+    """The same SHA-256 as :func:`row_fingerprint`, as 32 raw bytes.
+
+    Half the size of the hex text, so grouping and joining on contents moves
+    less data; :func:`digest_hex` turns it back into the lower-case hex form.
+    """
+    return F.unhex(row_fingerprint(cols, separator))
+
+
+def digest_hex(col: Column | str) -> Column:
+    """Lower-case hex text of a binary digest."""
+    return F.lower(F.hex(F.col(col) if isinstance(col, str) else col))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxloom.functions.fingerprint import row_fingerprint
+from rxloom.functions.fingerprint import row_digest
 from rxloom.operators.numbering import global_row_number
 from rxloom.sources.tables import SALES_PAYLOAD_COLUMNS
 
@@ -27,8 +27,9 @@ KEY, VERSION = "src_id", "history_id"
 
 def fingerprint(history: DataFrame, payload: Sequence[str] = SALES_PAYLOAD_COLUMNS,
                 separator: str = "") -> DataFrame:
-    """(history_id, src_id, fingerprint) of every arrival."""
-    return history.select(VERSION, KEY, row_fingerprint(payload, separator).alias("fingerprint"))
+    """(history_id, src_id, fingerprint) of every arrival; the fingerprint is the 32-byte
+    SHA-256 digest of the content, compact for the shuffles that group by it."""
+    return history.select(VERSION, KEY, row_digest(payload, separator).alias("fingerprint"))
 
 
 def content_versions(fp: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def arrival_kinds(history: DataFrame, payload: Sequence[str] = SALES_PAYLOAD_COL
     That is an equi-join on unique numbers, so a key with very many arrivals
     is never processed in one task.
     """
-    fp = history.select(VERSION, KEY, "loaded_at", row_fingerprint(payload).alias("fingerprint"))
+    fp = history.select(VERSION, KEY, "loaded_at", row_digest(payload).alias("fingerprint"))
     numbered = global_row_number(fp, [KEY], [VERSION], name="_n")
     prev = numbered.select((F.col("_n") + 1).alias("_n"), F.col(KEY).alias("_prev_key"),
                            F.col("fingerprint").alias("_prev"))

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxloom.functions.fingerprint import digest_hex
 from rxloom.functions.times import arrival_date
 from rxloom.operators import history as H
 from rxloom.session import ensure_checkpoint_dir
@@ -22,8 +23,8 @@ def _overrides(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SHA-256 content fingerprint of every arrival."""
-    return H.fingerprint(_history(spark, base_dir))
+    """SHA-256 content fingerprint of every arrival, as lower-case hex."""
+    return H.fingerprint(_history(spark, base_dir)).withColumn("fingerprint", digest_hex("fingerprint"))
 
 
 def history_version_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,7 +257,7 @@ def history_cross_key_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     per_content = versions.groupBy("fingerprint").agg(
         F.count(F.lit(1)).alias("keys"), F.sum("arrivals").alias("arrivals"),
         F.min("first_id").alias("first_history_id"), F.min_by("src_id", "first_id").alias("first_src_id"))
-    return per_content.filter(F.col("keys") > 1)
+    return per_content.filter(F.col("keys") > 1).withColumn("fingerprint", digest_hex("fingerprint"))
 
 
 HISTORY_CROSS_KEY_COPIES_SQL = f"""
