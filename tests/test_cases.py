@@ -423,3 +423,18 @@ def test_stints_partition_the_shipments(spark, odd):
     for r in ships:
         inside = [s for s in stints[(r.patient_id, r.pharmacy)] if s[1] <= r.event_date <= s[2]]
         assert len(inside) == 1
+
+
+def test_discontinuation_risk_is_calibrated_on_held_out_period(spark, sf001):
+    from rxloom.sources.tables import read_table
+    status = read_table(spark, sf001, "status_archive")
+    cut = D(2026, 3, 31)
+    later = cut + dt.timedelta(days=90)
+    known = status.filter(F.col("loaded_at") <= F.lit(dt.datetime.combine(cut, dt.time.max)))
+    risk = ST.discontinuation_risk(ST.stint_table(known, cut), cut).filter(F.col("risk_90d").isNotNull())
+    outcome = ST.stint_table(status, later).select("patient_id", "pharmacy", "start_date", "end_date", "is_open")
+    ended = (F.col("is_open") == 0) & (F.col("end_date") <= F.lit(later))
+    r = (risk.join(outcome, ["patient_id", "pharmacy", "start_date"], "left")
+         .agg(F.count(F.lit(1)).alias("n"), F.avg("risk_90d").alias("pred"),
+              F.avg(F.coalesce(ended, F.lit(False)).cast("double")).alias("obs")).first())
+    assert r.n >= 100 and abs(r.pred - r.obs) < 0.08
