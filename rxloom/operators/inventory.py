@@ -158,14 +158,15 @@ def monthly_sold(lines: DataFrame) -> DataFrame:
             .agg(F.sum("sold").alias("sold")))
 
 
-def sold_forecast(lines: DataFrame, window_months: int = 12) -> DataFrame:
-    """Next-month bottles sold per pharmacy from a least-squares trend over its last months.
+def sold_forecast(lines: DataFrame, window_months: int = 12, min_t: float = 2.0) -> DataFrame:
+    """Next-month bottles sold per pharmacy from its recent monthly history.
 
     For each pharmacy the months within ``window_months`` of its latest month
-    are fitted with sold = a + b * t (t in months); the forecast is the trend at
-    the month after the latest, floored at zero.  With one month of history the
-    forecast is that month's value.  Everything is grouped aggregation: sums of
-    t, y, t*y and t*t per pharmacy.
+    are fitted with sold = a + b * t (t in months).  The trend is used only
+    when it is significant (|b| > ``min_t`` standard errors); otherwise the
+    forecast is the window's mean, which a noisy history predicts better than
+    an extrapolated line.  Floored at zero.  Everything comes from grouped
+    sums of t, y, t*y, t*t and y*y per pharmacy.
     """
     m = monthly_sold(lines).filter(F.col("sold").isNotNull())
     last = m.groupBy(F.col("pharmacy").alias("_p")).agg(F.max("month_start").alias("last_month"))
@@ -176,13 +177,20 @@ def sold_forecast(lines: DataFrame, window_months: int = 12) -> DataFrame:
     agg = m.groupBy("pharmacy", "last_month").agg(
         F.count(F.lit(1)).alias("months_used"), F.sum("t").alias("st"), F.sum(y).alias("sy"),
         F.sum(F.col("t") * y).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.max(F.when(F.col("t") == 0, y)).alias("last_month_sold"))
+        F.sum(y * y).alias("syy"), F.max(F.when(F.col("t") == 0, y)).alias("last_month_sold"))
     n = F.col("months_used").cast("double")
-    denom = n * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (n * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("st")) / n
+    sxx = F.col("stt") - F.col("st") * F.col("st") / n
+    sxy = F.col("sty") - F.col("st") * F.col("sy") / n
+    syy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    slope = F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0))
+    sse = F.greatest(syy - slope * sxy, F.lit(0.0))
+    se = F.when((n > 2) & (sxx > 0), F.sqrt(sse / (n - 2) / sxx))
+    mean = F.col("sy") / n
+    trend_next = mean + slope * (F.lit(1.0) - F.col("st") / n)
+    significant = se.isNotNull() & (F.abs(slope) > F.lit(min_t) * se)
     return agg.select(
         "pharmacy", F.add_months("last_month", 1).alias("forecast_month"), "months_used",
         F.col("last_month_sold").cast("bigint").alias("last_month_sold"),
-        F.round(F.col("sy") / n, 4).alias("mean_sold"), F.round(slope, 4).alias("trend_per_month"),
-        F.round(F.greatest(intercept + slope, F.lit(0.0)), 2).alias("forecast_sold"))
+        F.round(mean, 4).alias("mean_sold"), F.round(slope, 4).alias("trend_per_month"),
+        F.coalesce(significant, F.lit(False)).alias("trend_used"),
+        F.round(F.greatest(F.when(significant, trend_next).otherwise(mean), F.lit(0.0)), 2).alias("forecast_sold"))

@@ -214,7 +214,7 @@ FROM (SELECT pharmacy AS ship_from_id, ndc, max(inv_date) AS latest_date,
 
 
 def bottles_sold_forecast(spark: SparkSession, base_dir: str, window_months: int = 12) -> DataFrame:
-    """Next-month bottles sold per pharmacy from a linear trend over its last months."""
+    """Next-month bottles sold per pharmacy: its recent trend when significant, else its recent mean."""
     return I.sold_forecast(_lines(spark, base_dir), window_months)
 
 

@@ -230,9 +230,14 @@ def test_forecast_equals_least_squares(spark):
         for r in rows:
             if r[0] == p:
                 monthly[r[2][:7]] = monthly.get(r[2][:7], 0) + int(r[4])
-        ys = [monthly[k] for k in sorted(monthly)][-12:]
-        slope, icpt = np.polyfit(np.arange(-11, 1, dtype=float), np.array(ys, dtype=float), 1)
-        assert abs(got[p].forecast_sold - max(icpt + slope, 0.0)) < 0.01
+        ys = np.array([monthly[k] for k in sorted(monthly)][-12:], dtype=float)
+        ts = np.arange(-11, 1, dtype=float)
+        slope, icpt = np.polyfit(ts, ys, 1)
+        resid = ys - (icpt + slope * ts)
+        se = np.sqrt((resid ** 2).sum() / (len(ys) - 2) / ((ts - ts.mean()) ** 2).sum())
+        expected = icpt + slope if abs(slope) > 2 * se else ys.mean()
+        assert abs(got[p].forecast_sold - max(expected, 0.0)) < 0.01
+        assert got[p].trend_used == bool(abs(slope) > 2 * se)
         assert got[p].months_used == 12 and got[p].last_month_sold == ys[-1]
 
 
@@ -438,3 +443,16 @@ def test_discontinuation_risk_is_calibrated_on_held_out_period(spark, sf001):
          .agg(F.count(F.lit(1)).alias("n"), F.avg("risk_90d").alias("pred"),
               F.avg(F.coalesce(ended, F.lit(False)).cast("double")).alias("obs")).first())
     assert r.n >= 100 and abs(r.pred - r.obs) < 0.08
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark, sf001):
+    from rxloom.sources.tables import read_table
+    lines = I.inventory_lines(read_table(spark, sf001, "sp_inventory"))
+    monthly = I.monthly_sold(lines)
+    for cut in (D(2026, 6, 1), D(2026, 9, 1)):
+        fc = I.sold_forecast(lines.filter(F.col("inv_date") < F.lit(cut))).filter(F.col("forecast_month") == F.lit(cut))
+        actual = monthly.filter(F.col("month_start") == F.lit(cut)).select(F.col("pharmacy").alias("_p"), "sold")
+        r = (fc.join(actual, fc["pharmacy"].eqNullSafe(actual["_p"]))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("forecast_sold") - F.col("sold"))).alias("model"),
+                  F.avg(F.abs(F.col("last_month_sold") - F.col("sold"))).alias("naive")).first())
+        assert r.n >= 10 and r.model < r.naive
