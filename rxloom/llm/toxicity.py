@@ -7,7 +7,8 @@ both fall back for rare ones, are counted over the two classes together.
 
 A word's evidence is its toxic minus its ordinary log-likelihood, divided by its
 length.  A document is as toxic as its strongest few words: abuse does not
-become harmless by standing in a long text.
+become harmless by standing in a long text.  A logistic curve, fitted on labelled
+documents that the models have not seen, turns that into a probability.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +30,13 @@ from rxloom.llm.common import Memo, held_out, id_and_text, read, staged, typed_i
 
 ORDER = 5
 DISCOUNT = 0.75
-STRONGEST = 3
+#: A document is judged by the mean evidence of so many of its strongest words.
+STRONGEST = (1, 3, 8)
 #: Slots of each table that is sent to the workers: 4M floats (16 MB), whatever the corpus.
 SLOT_BITS = 22
 HASH_SEED = 42
 
+TOPS = [f"top_{k}" for k in STRONGEST]
 _WORDS = re.compile(r"\w+")
 
 
@@ -92,7 +98,7 @@ def _shared_backoff(runs: DataFrame) -> DataFrame:
 
 
 def evidence(counts: DataFrame) -> DataFrame:
-    """``run``, ``context`` and the log-ratios ``seen`` (of the run) and ``unseen`` (of other endings of its context)."""
+    """``run``, ``context``, their counts, and the log-ratios ``seen`` (of the run) and ``unseen`` (of other endings of its context)."""
     whole = Window.partitionBy("context")
     below = _shared_backoff(counts).select(F.col("run").alias("ending"), "p")
     known = (counts.withColumn("context", F.substring("run", 1, ORDER - 1))
@@ -103,14 +109,15 @@ def evidence(counts: DataFrame) -> DataFrame:
         share = F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)
         own = F.when(total > 0, F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total).otherwise(0.0)
         logs[name] = (F.log(own + share * F.col("p")), F.log(share))
-    return known.select("run", "context", (logs["toxic"][0] - logs["ordinary"][0]).alias("seen"),
+    return known.select("run", "context", (F.col("ordinary") + F.col("toxic")).alias("n"), (logs["toxic"][0] - logs["ordinary"][0]).alias("seen"),
                         (logs["toxic"][1] - logs["ordinary"][1]).alias("unseen"))
 
 
 def _slots(table: DataFrame, key: str, value: str) -> np.ndarray:
-    """A table of fixed size by hash of the key; keys that meet in a slot are averaged, empty slots are NaN."""
+    """A table of fixed size by hash of the key; where keys meet the frequent ones prevail, empty slots are NaN."""
     slot = F.xxhash64(key).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
-    rows = table.groupBy(slot.alias("slot")).agg(F.avg(value).cast("float").alias("value")).toPandas()
+    rows = table.groupBy(slot.alias("slot")).agg(
+        (F.sum(F.col(value) * F.col("n")) / F.sum("n")).cast("float").alias("value")).toPandas()
     out = np.full(1 << SLOT_BITS, np.nan, np.float32)
     out[rows["slot"].to_numpy(dtype=np.int64)] = rows["value"]
     return out
@@ -135,49 +142,49 @@ def word_evidence(tables: tuple[np.ndarray, np.ndarray]) -> Memo:
 
 
 def strongest_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and ``evidence``, the mean of the document's strongest words; 0 for a text without words."""
+    """``doc_id`` and ``top_1``, ``top_3``...: mean evidence of its strongest words, 0 for a text without words."""
     tables = docs.sparkSession.sparkContext.broadcast((
-        _slots(model, "run", "seen"), _slots(model.select("context", "unseen").distinct(), "context", "unseen")))
+        _slots(model, "run", "seen"), _slots(model, "context", "unseen")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of_word = word_evidence(tables.value)
         for rows in batches:
-            found = []
-            for text in rows["text"]:
+            found = np.zeros((len(rows), len(STRONGEST)))
+            for i, text in enumerate(rows["text"]):
                 values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
-                top = np.partition(values, -STRONGEST)[-STRONGEST:] if len(values) > STRONGEST else values
-                found.append(float(top.mean()) if len(top) else 0.0)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "evidence": found})
+                most = STRONGEST[-1]
+                top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
+                if len(top):
+                    found[i] = [top[:k].mean() for k in STRONGEST]
+            yield pd.DataFrame({"doc_id": rows["doc_id"]} | dict(zip(TOPS, found.T, strict=True)))
 
-    return typed_id(id_and_text(docs, id_col, text_col).mapInPandas(run, "doc_id string, evidence double"), docs, id_col)
+    schema = ", ".join(["doc_id string", *[f"{name} double" for name in TOPS]])
+    return typed_id(id_and_text(docs, id_col, text_col).mapInPandas(run, schema), docs, id_col)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out`` and ``score`` (0 to 1) of every row, learnt from ``labels`` (doc_id, toxic).
 
     Documents held out teach nothing.  Of the others every labelled one counts:
-    four fifths for the models, one fifth to place the score 0.5, which lies as
-    many standard deviations above ordinary evidence as below toxic.  Null and
-    empty texts have no evidence.  Without labels of both classes no document
-    reaches 0.5.
+    four fifths for the models, one fifth for the logistic curve.  Null and
+    empty texts have no evidence.  Without labels of both classes every score is
+    that of the one class, or 0 when there are no labels.
     """
-    known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .where(~held_out()).withColumn("places", F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
-             .withColumnRenamed("doc_id", "labelled"))
+    known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
+             .agg(F.max("toxic").cast("int").alias("toxic")).where(~held_out())
+             .withColumn("fits", F.crc32(F.col("doc_id").cast("string")) % 5 == 1).withColumnRenamed("doc_id", "labelled"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    taught = texts.join(known.where("not places").hint("shuffle_hash"), F.col("id") == F.col("labelled")).select("text", "toxic")
-    model = staged(evidence(staged(count_runs(taught), "toxicity")), "toxicity")
-    scored = staged(strongest_evidence(docs, model, id_col, text_col), "toxicity")
-    at = scored.join(known.where("places"), F.col("doc_id") == F.col("labelled")).groupBy().agg(*[
-        f(F.when(F.col("toxic") == c, F.col("evidence"))).alias(f"{n}{c}")
-        for c in (0, 1) for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
-    centre, width = 1.0, 0.25
-    if at["mean0"] is not None and at["mean1"] is not None and at["mean1"] > at["mean0"]:
-        spread = at["sd0"] + at["sd1"]
-        centre = (at["mean0"] * at["sd1"] + at["mean1"] * at["sd0"]) / spread if spread else (at["mean0"] + at["mean1"]) / 2
-        width = (at["mean1"] - at["mean0"]) / 8
-    score = 1 / (1 + F.exp((centre - F.col("evidence")) / width))
-    return scored.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    taught = texts.join(known.where("not fits").hint("shuffle_hash"), F.col("id") == F.col("labelled"))
+    model = staged(evidence(staged(count_runs(taught.select("text", "toxic")), "toxicity")), "toxicity")
+    found = staged(strongest_evidence(docs, model, id_col, text_col), "toxicity")
+    rows = found.join(known.where("fits"), F.col("doc_id") == F.col("labelled"))
+    classes = rows.agg(F.collect_set("toxic")).first()[0]
+    if len(classes) < 2:
+        return found.select("doc_id", held_out().alias("held_out"), F.lit(float(sum(classes))).alias("score"))
+    features = VectorAssembler(inputCols=TOPS, outputCol="features")
+    curve = LogisticRegression(labelCol="toxic", regParam=1e-3, maxIter=20).fit(features.transform(rows))
+    return curve.transform(features.transform(found)).select(
+        "doc_id", held_out().alias("held_out"), vector_to_array("probability")[1].alias("score"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
