@@ -32,14 +32,26 @@ _TOKENS: dict[str, Memo] = {}
 
 
 def _token_ids(tokenizer_path: str) -> Memo:
-    """Token ids of a chunk without white space as little-endian bytes, kept for the life of the worker."""
+    """Token ids of a chunk without white space as little-endian bytes, kept for the life of the worker.
+
+    The tokenizer lower-cases, and parts letters from punctuation, so what
+    differs only in that is looked up instead of tokenized.
+    """
     if tokenizer_path not in _TOKENS:
         import numpy as np
         from tokenizers import Tokenizer
 
         encode = Tokenizer.from_file(tokenizer_path).encode
-        _TOKENS[tokenizer_path] = Memo(lambda chunk: np.array(
-            encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes())
+
+        def ids(chunk: bytes) -> bytes:
+            if chunk.isascii() and (low := chunk.lower()) != chunk and b"<|" not in chunk:
+                return known[low]
+            word = chunk.rstrip(b".,;:!?")
+            if word != chunk and word.decode().isalpha():
+                return known[word] + known[chunk[len(word):]]
+            return np.array(encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+        known = _TOKENS[tokenizer_path] = Memo(ids)
     return _TOKENS[tokenizer_path]
 
 
