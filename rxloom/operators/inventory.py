@@ -158,33 +158,35 @@ def monthly_sold(lines: DataFrame) -> DataFrame:
             .agg(F.sum("sold").alias("sold")))
 
 
-def sold_forecast(lines: DataFrame, window_months: int = 12, min_t: float = 2.0) -> DataFrame:
-    """Next-month bottles sold per pharmacy from its recent monthly history.
-
-    For each pharmacy the months within ``window_months`` of its latest month
-    are fitted with sold = a + b * t (t in months).  The trend is used only
-    when it is significant (|b| > ``min_t`` standard errors); otherwise the
-    forecast is the window's mean, which a noisy history predicts better than
-    an extrapolated line.  Floored at zero.  Everything comes from grouped
-    sums of t, y, t*y, t*t and y*y per pharmacy.
+def sold_forecast(lines: DataFrame, half_life_months: float = 6.0, min_t: float = 2.0) -> DataFrame:
+    """Next-month bottles sold per pharmacy from its monthly history.
+
+    All months of a pharmacy are fitted with sold = a + b * t (t in months),
+    each weighing half as much as one ``half_life_months`` later.  The trend is
+    used only when it is significant (|b| > ``min_t`` standard errors);
+    otherwise the forecast is the weighted mean, which a noisy history predicts
+    better than an extrapolated line.  Floored at zero.  Everything comes from
+    grouped weighted sums of t, y, t*y, t*t and y*y per pharmacy.
     """
     m = monthly_sold(lines).filter(F.col("sold").isNotNull())
     last = m.groupBy(F.col("pharmacy").alias("_p")).agg(F.max("month_start").alias("last_month"))
     m = m.join(last, m["pharmacy"].eqNullSafe(last["_p"])).drop("_p")
-    m = m.withColumn("t", F.months_between("month_start", "last_month").cast("double")).filter(
-        F.col("t") > -window_months)
-    y = F.col("sold").cast("double")
+    m = m.withColumn("t", F.months_between("month_start", "last_month").cast("double"))
+    m = m.withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life_months))
+    y, w = F.col("sold").cast("double"), F.col("w")
     agg = m.groupBy("pharmacy", "last_month").agg(
-        F.count(F.lit(1)).alias("months_used"), F.sum("t").alias("st"), F.sum(y).alias("sy"),
-        F.sum(F.col("t") * y).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(y * y).alias("syy"), F.max(F.when(F.col("t") == 0, y)).alias("last_month_sold"))
-    n = F.col("months_used").cast("double")
+        F.count(F.lit(1)).alias("months_used"), F.sum(w).alias("sw"), F.sum(w * w).alias("sww"),
+        F.sum(w * F.col("t")).alias("st"), F.sum(w * y).alias("sy"),
+        F.sum(w * F.col("t") * y).alias("sty"), F.sum(w * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(w * y * y).alias("syy"), F.max(F.when(F.col("t") == 0, y)).alias("last_month_sold"))
+    n = F.col("sw")
+    months = n * n / F.col("sww")  # as many equally weighted months tell as much
     sxx = F.col("stt") - F.col("st") * F.col("st") / n
     sxy = F.col("sty") - F.col("st") * F.col("sy") / n
     syy = F.col("syy") - F.col("sy") * F.col("sy") / n
     slope = F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0))
     sse = F.greatest(syy - slope * sxy, F.lit(0.0))
-    se = F.when((n > 2) & (sxx > 0), F.sqrt(sse / (n - 2) / sxx))
+    se = F.when((months > 2) & (sxx > 0), F.sqrt(sse / (months - 2) / sxx))
     mean = F.col("sy") / n
     trend_next = mean + slope * (F.lit(1.0) - F.col("st") / n)
     significant = se.isNotNull() & (F.abs(slope) > F.lit(min_t) * se)

@@ -200,8 +200,8 @@ def legacy_feed(ddd_outlet: DataFrame, products: DataFrame, outlet_ids: DataFram
     """
     rows = ddd_outlet.filter((F.col("datafeed_id") == feed) & F.col("transaction_date").isNotNull())
     w = pad_width(products, "product_key")
-    prods = F.broadcast(products.filter((F.col("mkt_cd") == "OC") | F.col("mkt_cd").isNull()).select(
-        pad_key("product_key", w).alias("_pkey"), "product_id", "product_key", "mkt_cd", "ddd_factor"))
+    prods = products.filter((F.col("mkt_cd") == "OC") | F.col("mkt_cd").isNull()).select(
+        pad_key("product_key", w).alias("_pkey"), "product_id", "product_key", "mkt_cd", "ddd_factor")
     matched = (rows.withColumn("_pkey", pad_key("product_group", w))
                .withColumn("crosswalk_key", outlet_crosswalk_key("outlet_number", "ins_number"))
                .join(prods, "_pkey"))
@@ -244,9 +244,9 @@ def indication_feed(ddd_ind: DataFrame, products: DataFrame, outlet_ids: DataFra
     by the patient-equivalence factor.  Rows are always excluded from brand
     totals and carry no row id.
     """
-    prods = F.broadcast(products.filter((F.col("mkt_cd") == "EC") & (norm_code("inclusion_ind") == "Y"))
-                        .select(ndc11("ndc").alias("_ndc11"), "product_id", "product_key", "mkt_cd",
-                                "ddd_factor", "patient_equivalence_factor"))
+    prods = (products.filter((F.col("mkt_cd") == "EC") & (norm_code("inclusion_ind") == "Y"))
+             .select(ndc11("ndc").alias("_ndc11"), "product_id", "product_key", "mkt_cd",
+                     "ddd_factor", "patient_equivalence_factor"))
     rows = ddd_ind.withColumn("_ndc11", ndc11("ndc")).join(prods, "_ndc11")
     outlets = crosswalk(outlet_ids, feed).withColumnRenamed("crosswalk_key", "outlet_id")
     rollup = parent_rollup(outlet_ids, hierarchy, master)
@@ -265,7 +265,7 @@ def indication_feed(ddd_ind: DataFrame, products: DataFrame, outlet_ids: DataFra
             F.col("subcat").alias("outlet_subcat_code"),
             "split_methodology",
             classify_by_pattern("split_methodology", SPLIT_CONFIDENCE_RULES).alias("confidence_level"),
-            "ddd_factor", "patient_equivalence_factor"]
+            factor.alias("ddd_factor"), "patient_equivalence_factor"]
     return rows.groupBy(*keys).agg(
         F.sum(factored).cast(QTY).alias("qty"),
         F.sum(dosed).cast(FACTOR).alias("dose_units")).drop("indication_perc")
@@ -341,9 +341,9 @@ def factored_feed(extract: DataFrame, market: DataFrame, products: DataFrame, ou
     numbered by period and always excluded from brand totals.
     """
     w = pad_width(products, "product_key")
-    ref = F.broadcast(products.select(ndc11("ndc").alias("_ndc11"), pad_key("product_key", w).alias("padded_key"),
-                                      "patient_equivalence_factor").distinct())
-    mkt = F.broadcast(market.filter(F.coalesce("mkt_cd", F.lit(COMPETITOR_MARKET)) == COMPETITOR_MARKET))
+    ref = products.select(ndc11("ndc").alias("_ndc11"), pad_key("product_key", w).alias("padded_key"),
+                          "patient_equivalence_factor").distinct()
+    mkt = market.filter(F.coalesce("mkt_cd", F.lit(COMPETITOR_MARKET)) == COMPETITOR_MARKET)
     rows = (extract.withColumn("_ndc11", ndc11("ndc")).join(ref, "_ndc11").join(mkt, "padded_key")
             .join(crosswalk(outlet_ids, crosswalk_feed), F.col("account_id") == F.col("crosswalk_key")))
     rollup = parent_rollup(outlet_ids, hierarchy, master)
@@ -386,12 +386,15 @@ def enrich(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join the product dimension: name and brand per product, attributes per (product, market).
 
     The product id comes from the dimension, so an unknown product becomes NULL.
-    Both lookups are unique on their keys, so fact rows never multiply.
+    A missing market matches a product listed without one.  Both lookups are unique on
+    their keys, so fact rows never multiply.
     """
-    names = F.broadcast(products.groupBy(F.col("product_id").alias("_pid")).agg(
-        F.min("product_name").alias("product_name"), F.min("brand").alias("brand_name")))
-    attrs = F.broadcast(products.groupBy(F.col("product_id").alias("_aid"), F.col("mkt_cd").alias("_amkt")).agg(
-        F.min("inclusion_ind").alias("inclusion_ind"), F.min("pack_size").alias("pack_size")))
+    names = products.groupBy(F.col("product_id").alias("_pid")).agg(
+        F.min("product_name").alias("product_name"), F.min("brand").alias("brand_name"))
+    market = F.coalesce("mkt_cd", F.lit(""))
+    attrs = products.groupBy(F.col("product_id").alias("_aid"), market.alias("_amkt")).agg(
+        F.min("inclusion_ind").alias("inclusion_ind"), F.min("pack_size").alias("pack_size"))
     out = fact.join(names, fact["product_id"] == names["_pid"], "left")
-    out = out.join(attrs, (out["product_id"] == attrs["_aid"]) & (out["mkt_cd"] == attrs["_amkt"]), "left")
+    same_market = F.coalesce(out["mkt_cd"], F.lit("")) == attrs["_amkt"]
+    out = out.join(attrs, (out["product_id"] == attrs["_aid"]) & same_market, "left")
     return out.withColumn("product_id", F.col("_pid")).drop("_pid", "_aid", "_amkt")

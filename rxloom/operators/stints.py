@@ -168,12 +168,13 @@ def discontinuation_life_table(stints: DataFrame, bucket: int = RISK_BUCKET_DAYS
 
 
 def discontinuation_risk(stints: DataFrame, as_of, bucket: int = RISK_BUCKET_DAYS,
-                         horizon: int = RISK_HORIZON_DAYS, min_support: int = 20) -> DataFrame:
+                         horizon: int = RISK_HORIZON_DAYS, prior_stints: int = 20) -> DataFrame:
     """Chance that each open stint is discontinued within ``horizon`` days.
 
     The estimate is the life-table rate at the stint's current tenure bucket at
-    its pharmacy, falling back to all pharmacies pooled when the pharmacy has
-    fewer than ``min_support`` observed stints in that bucket.
+    its pharmacy, blended with the rate of all pharmacies as if that had been
+    seen on ``prior_stints`` more stints: the fewer stints a pharmacy has, the
+    more the common rate counts.
     """
     table = discontinuation_life_table(stints, bucket, horizon)
     pooled = table.groupBy("tenure").agg(F.sum("at_risk").alias("p_at_risk"), F.sum("ended").alias("p_ended"))
@@ -181,11 +182,9 @@ def discontinuation_risk(stints: DataFrame, as_of, bucket: int = RISK_BUCKET_DAY
         "tenure_days", F.datediff(F.lit(as_of), F.col("start_date")) + 1).withColumn(
         "tenure", (F.floor((F.col("tenure_days") - 1) / bucket) * bucket).cast("int"))
     scored = (open_.join(table, ["pharmacy", "tenure"], "left").join(F.broadcast(pooled), "tenure", "left"))
-    own = F.col("at_risk") >= min_support
-    rate = F.when(own, F.col("ended") / F.col("at_risk")).when(
-        F.col("p_at_risk") > 0, F.col("p_ended") / F.col("p_at_risk"))
+    own, ended = F.coalesce("at_risk", F.lit(0)), F.coalesce("ended", F.lit(0))
+    rate = (ended + prior_stints * F.col("p_ended") / F.col("p_at_risk")) / (own + prior_stints)
     return scored.select(
         "patient_id", "pharmacy", "stint", "start_date", F.col("tenure_days").cast("int"),
         F.round(rate, 6).alias("risk_90d"),
-        F.when(own, F.col("at_risk")).otherwise(F.col("p_at_risk")).cast("bigint").alias("support"),
-        F.when(own, "pharmacy").when(F.col("p_at_risk") > 0, "pooled").alias("estimate_level"))
+        own.cast("bigint").alias("pharmacy_support"), F.col("p_at_risk").cast("bigint").alias("pooled_support"))

@@ -75,10 +75,9 @@ def inventory_report(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
     root = tables_root(spark)
     run_id, started = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
-        refresh_table(I.report_crosstab(long, months).coalesce(1),
-                      table_dir or f"{root}/inventory_report", run_id)
+        refresh_table(I.report_crosstab(long, months), table_dir or f"{root}/inventory_report", run_id)
     except Exception as exc:
-        record_run(spark, root, "inventory_report", run_id, "failed", started, repr(exc)[-4000:])
+        record_run(spark, root, "inventory_report", run_id, "failed", started, repr(exc))
         raise
     record_run(spark, root, "inventory_report", run_id, "succeeded", started)
     return long
@@ -213,9 +212,9 @@ FROM (SELECT pharmacy AS ship_from_id, ndc, max(inv_date) AS latest_date,
 """
 
 
-def bottles_sold_forecast(spark: SparkSession, base_dir: str, window_months: int = 12) -> DataFrame:
-    """Next-month bottles sold per pharmacy: its recent trend when significant, else its recent mean."""
-    return I.sold_forecast(_lines(spark, base_dir), window_months)
+def bottles_sold_forecast(spark: SparkSession, base_dir: str, half_life_months: float = 6.0) -> DataFrame:
+    """Next-month bottles sold per pharmacy from its whole history, recent months weighing most."""
+    return I.sold_forecast(_lines(spark, base_dir), half_life_months)
 
 
 def stale_inventory_sites(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
@@ -230,17 +229,16 @@ def stale_inventory_sites(spark: SparkSession, base_dir: str, as_of: dt.date = A
         F.max("inv_date").alias("last_report_date"), F.countDistinct("inv_date").alias("reports"),
         F.countDistinct("ndc").alias("products"))
     age = F.datediff(F.lit(as_of), F.col("last_report_date"))
-    return per_site.select("ship_from_id", "last_report_date", "reports", "products",
-                           age.cast("int").alias("days_since_report"),
-                           (age > max_age_days).cast("int").alias("is_stale"))
+    return per_site.where(age > max_age_days).select(
+        "ship_from_id", "last_report_date", "reports", "products", age.cast("int").alias("days_since_report"))
 
 
 STALE_INVENTORY_SITES_SQL = """
 SELECT ship_from_id, max(TRY_CAST(inv_from_date AS DATE)) AS last_report_date,
        count(DISTINCT TRY_CAST(inv_from_date AS DATE)) AS reports, count(DISTINCT ndc) AS products,
-       CAST(DATE '2026-12-31' - max(TRY_CAST(inv_from_date AS DATE)) AS INTEGER) AS days_since_report,
-       CASE WHEN DATE '2026-12-31' - max(TRY_CAST(inv_from_date AS DATE)) > 35 THEN 1 ELSE 0 END AS is_stale
+       CAST(DATE '2026-12-31' - max(TRY_CAST(inv_from_date AS DATE)) AS INTEGER) AS days_since_report
 FROM sp_inventory
 WHERE ship_from_id IS NOT NULL AND TRY_CAST(inv_from_date AS DATE) IS NOT NULL
 GROUP BY ship_from_id
+HAVING DATE '2026-12-31' - max(TRY_CAST(inv_from_date AS DATE)) > 35
 """

@@ -29,9 +29,10 @@ def _indication(t: Tables) -> DataFrame:
     return S.indication_feed(t.ddd_indication_sales, t.products, t.outlet_ids, t.hco_hierarchy, t.hco_master)
 
 
-def tagged_staged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+def tagged_staged_sales(spark: SparkSession, base_dir: str,
+                        feeds: Mapping[str, int] = S.MARKET_FEEDS) -> DataFrame:
     """Market code of every staged sale."""
-    return S.tag_market(_t(spark, base_dir).staged_transactions).select(
+    return S.tag_market(_t(spark, base_dir).staged_transactions, feeds).select(
         "row_id", "datafeed_id", "product_id", "mkt_cd")
 
 
@@ -94,9 +95,12 @@ def legacy_feed(spark: SparkSession, base_dir: str, feed: int = S.LEGACY_FEED) -
         "org_type_desc", "outlet_subcat_code")
 
 
-def exclusion_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def exclusion_scores(spark: SparkSession, base_dir: str, excluded_product: int = S.EXCLUDED_PRODUCT,
+                     included_subcats: Iterable[tuple[str, str]] = S.INCLUDED_SUBCATS,
+                     account_inclusion: Mapping[str, str] = S.ACCOUNT_INCLUSION) -> DataFrame:
     """Exclusion score of each legacy feed row."""
-    return S.exclusion_score(_legacy(_t(spark, base_dir))).select(
+    return S.exclusion_score(_legacy(_t(spark, base_dir)), excluded_product, included_subcats,
+                             account_inclusion).select(
         "import_row_id", "product_id", "entity_id", "mkt_cd", "outlet_subcat_code", "org_type_desc",
         "is_excluded")
 
@@ -360,7 +364,7 @@ r AS (
               WHEN a.split_methodology ILIKE '%RX%MATCH%AFF%HCP%'
                 OR a.split_methodology ILIKE '%RX%MATCH%AFF%PARENT%' THEN 'Medium'
               WHEN a.split_methodology ILIKE '%GEOGRAPHIC%' THEN 'Low' END AS confidence_level,
-         p.ddd_factor, p.patient_equivalence_factor,
+         coalesce(p.ddd_factor, CAST(1 AS DECIMAL(12, 4))) AS ddd_factor, p.patient_equivalence_factor,
          CAST(CAST(trim(a.ddd_p_units) AS DECIMAL(18, 4)) * CAST(trim(a.indication_perc) AS DECIMAL(12, 4))
               AS DECIMAL(24, 8)) * coalesce(p.ddd_factor, CAST(1 AS DECIMAL(12, 4))) AS q
   FROM ddd_indication_sales a
@@ -393,9 +397,10 @@ def parent_org_units_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
            .agg(F.sum("qty").alias("units"),
                 F.sum(F.when(F.col("is_excluded") == 0, F.col("qty"))).alias("included_units"),
                 F.count(F.lit(1)).alias("rows")))
-    month_total = F.sum("included_units").over(Window.partitionBy("month_start"))
-    return per.withColumn("included_share", F.when(month_total != 0, F.col("included_units").cast("double")
-                                                   / month_total.cast("double")))
+    totals = per.groupBy(F.col("month_start").alias("_month")).agg(F.sum("included_units").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.col("included_units").cast("double") / F.col("_total").cast("double"))
+    return (per.join(totals, F.col("month_start").eqNullSafe(F.col("_month")))
+            .withColumn("included_share", share).drop("_month", "_total"))
 
 
 PARENT_ORG_UNITS_BY_MONTH_SQL = SCORED_LEGACY_CTE + """,
@@ -418,8 +423,8 @@ WITH s AS (
   FROM staged_transactions),
 names AS (SELECT product_id AS pid, min(product_name) AS product_name, min(brand) AS brand_name
           FROM products GROUP BY product_id),
-attrs AS (SELECT product_id AS aid, mkt_cd AS amkt, min(inclusion_ind) AS inclusion_ind, min(pack_size) AS pack_size
-          FROM products GROUP BY product_id, mkt_cd)
+attrs AS (SELECT product_id AS aid, coalesce(mkt_cd, '') AS amkt, min(inclusion_ind) AS inclusion_ind, min(pack_size) AS pack_size
+          FROM products GROUP BY product_id, coalesce(mkt_cd, ''))
 SELECT s.row_id, s.source_transaction_id, s.datafeed_id, n.pid AS product_id, s.measure_id, s.transaction_date,
        CAST(s.qty AS DECIMAL(38, 8)) AS qty, s.is_new_patient, s.is_new_fill, s.entity_id, s.entity_type_id,
        s.payer_id, s.program_id, s.is_excluded, s.ddd_indication, s.channel_id, s.product_key, s.ndc,
@@ -427,7 +432,7 @@ SELECT s.row_id, s.source_transaction_id, s.datafeed_id, n.pid AS product_id, s.
        s.mkt AS mkt_cd, CAST(NULL AS VARCHAR) AS org_type_desc, CAST(NULL AS VARCHAR) AS outlet_subcat_code,
        n.product_name, n.brand_name, a.inclusion_ind, a.pack_size
 FROM s LEFT JOIN names n ON n.pid = s.product_id
-LEFT JOIN attrs a ON a.aid = s.product_id AND a.amkt = s.mkt
+LEFT JOIN attrs a ON a.aid = s.product_id AND a.amkt = coalesce(s.mkt, '')
 """
 
 

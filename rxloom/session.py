@@ -34,13 +34,15 @@ def build_session(master: str = "local[*]", app: str = "rxloom", shuffle_partiti
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for job state: the session's checkpoint folder.
 
-    Falls back to the SQL warehouse folder, which is also cluster-visible, when
-    no checkpoint folder is configured.
+    Local sessions may leave it unset and use the SQL warehouse folder; on a
+    cluster that could be the driver's own disk, so there it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_rxloom_state")
     return root.rstrip("/")
 
@@ -50,6 +52,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/rxloom/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the session can read; errors of the store are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
     if spark.sparkContext.getCheckpointDir() is None:

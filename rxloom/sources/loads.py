@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxloom.session import path_exists
 from rxloom.sources.tables import SCHEMAS
 
 FILE_LOG = T.StructType([
@@ -28,11 +29,10 @@ STATUS_VALUES = ["Pending", "Approved", "Denied", "Cancelled", "Transferred", "S
 
 
 def _loaded_files(spark: SparkSession, table_dir: str) -> set[str]:
-    try:
-        return {r["file"] for r in spark.read.schema(FILE_LOG).parquet(f"{table_dir}/_file_log")
-                .select("file").distinct().collect()}
-    except Exception:
+    log = f"{table_dir}/_file_log"
+    if not path_exists(spark, log):
         return set()
+    return {r["file"] for r in spark.read.schema(FILE_LOG).parquet(log).select("file").distinct().collect()}
 
 
 def load_files(spark: SparkSession, files: Sequence[str], table: str, table_dir: str, key: str,
@@ -56,19 +56,21 @@ def load_files(spark: SparkSession, files: Sequence[str], table: str, table_dir:
             rows = rows.unionByName(part)
         rows = rows.withColumn("_reason", reason)
         rows = rows.persist()
-        (rows.filter(F.col("_reason").isNotNull())
-         .select(*SCHEMAS[table].fieldNames(), F.col("_reason").alias("reason"),
-                 F.col("_file").alias("source_path"), F.lit(load_id).alias("load_id"))
-         .write.mode("append").parquet(f"{table_dir}/_quarantine"))
+        bad = (rows.filter(F.col("_reason").isNotNull())
+               .select(*SCHEMAS[table].fieldNames(), F.col("_reason").alias("reason"),
+                       F.col("_file").alias("source_path"), F.lit(load_id).alias("load_id")))
+        quarantine = f"{table_dir}/_quarantine"
+        if path_exists(spark, quarantine):  # a load that stopped half-way has left its files' rows there
+            held = spark.read.schema(bad.schema).parquet(quarantine).select("source_path").distinct()
+            bad = bad.join(held, "source_path", "left_anti").select(*bad.columns)
+        bad.write.mode("append").parquet(quarantine)
         cols = SCHEMAS[table].fieldNames()
         # first delivery of each key wins; an aggregation, so copies combine map-side
         valid = (rows.filter(F.col("_reason").isNull()).groupBy(key)
                  .agg(F.min_by(F.struct(*cols), "_file_no").alias("_row")).select("_row.*"))
-        try:
+        if path_exists(spark, data_dir):
             existing = spark.read.schema(SCHEMAS[table]).parquet(data_dir).select(key)
             valid = valid.join(existing, key, "left_anti")
-        except Exception:
-            pass
         valid.write.mode("append").parquet(data_dir)
         rows.unpersist()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -81,7 +81,7 @@ def run_refresh(spark: SparkSession, job: str, build: Callable[[], DataFrame],
     try:
         path = refresh_table(build(), table_dir, run_id)
     except Exception:
-        record_run(spark, root, job, run_id, "failed", started, traceback.format_exc()[-4000:])
+        record_run(spark, root, job, run_id, "failed", started, traceback.format_exc())
         raise
     record_run(spark, root, job, run_id, "succeeded", started)
     out = spark.read.parquet(path)

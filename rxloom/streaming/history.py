@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.operators import history as H
+from rxloom.session import path_exists
 from rxloom.sources.tables import SCHEMAS
 from rxloom.streaming.state import current_rows, start_changes_stream
 
@@ -64,7 +65,8 @@ def merge_history_batch(spark: SparkSession, batch: DataFrame, overrides: DataFr
     Everything under ``target_dir`` is append-only, so a batch writes only
     its own rows: the batch's (key, content) first and last arrival ids; one
     target entry per key present in the batch (its chosen row and flag, or an
-    empty entry when the key now yields no row); the override rows it brings;
+    empty entry when the key now yields no row); its arrival ids, and the rows
+    that overrides name among all arrivals so far;
     and a merge-log row with its highest arrival id.  Keys absent from the
     batch keep their entries, which stay exact because arrivals come in id
     order and so never change an earlier content's first arrival.  Batches at
@@ -96,7 +98,10 @@ def merge_history_batch(spark: SparkSession, batch: DataFrame, overrides: DataFr
         F.when(owns, flag).alias("is_restatement"))
     (chosen.withColumn("_seq", F.lit(int(top)).cast("long"))
      .write.mode("append").parquet(f"{target_dir}/target"))
-    (H.override_keys(batch, overrides).select("history_id", "src_id", F.lit("N").alias("is_restatement"))
+    # overrides may be added after the arrivals they name, so all arrivals so far are matched
+    batch.select("history_id", "src_id").write.mode("append").parquet(f"{target_dir}/arrivals")
+    arrivals = spark.read.parquet(f"{target_dir}/arrivals")
+    (H.override_keys(arrivals, overrides).select("history_id", "src_id", F.lit("N").alias("is_restatement"))
      .write.mode("append").parquet(f"{target_dir}/kept"))
     row = [(batch_name, int(top), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, MERGE_LOG).coalesce(1).write.mode("append").parquet(log_dir)
@@ -115,7 +120,6 @@ def merged_view(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def _high_water_mark(spark: SparkSession, log_dir: str) -> int | None:
-    try:
-        return spark.read.schema(MERGE_LOG).parquet(log_dir).agg(F.max("max_history_id")).first()[0]
-    except Exception:
+    if not path_exists(spark, log_dir):
         return None
+    return spark.read.schema(MERGE_LOG).parquet(log_dir).agg(F.max("max_history_id")).first()[0]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxloom.operators import journeys as J
 from rxloom.operators import stints as ST
+from rxloom.session import path_exists
 from rxloom.sources.sinks import read_current, refresh_table
 from rxloom.sources.tables import SCHEMAS
 from rxloom.streaming.state import current_rows, start_changes_stream
@@ -62,10 +63,9 @@ def refresh_stints_for_load(spark: SparkSession, load: DataFrame, target_dir: st
     was applied.
     """
     log_dir = f"{target_dir}/_load_log"
-    try:
+    mark = None
+    if path_exists(spark, log_dir):
         mark = spark.read.schema(LOAD_LOG).parquet(log_dir).agg(F.max("max_archive_id")).first()[0]
-    except Exception:
-        mark = None
     if mark is not None:
         load = load.filter(F.col("status_archive_id") > F.lit(mark))
     top = load.agg(F.max("status_archive_id")).first()[0]
@@ -74,10 +74,8 @@ def refresh_stints_for_load(spark: SparkSession, load: DataFrame, target_dir: st
     # the accumulated archive is append-only; a load appended twice after a stop is
     # removed again by the de-duplication of the touched patients' records below
     load.write.mode("append").parquet(f"{target_dir}/archive")
-    try:
-        old = read_current(spark, f"{target_dir}/stints")
-    except Exception:
-        old = None
+    stint_dir = f"{target_dir}/stints"
+    old = read_current(spark, stint_dir) if path_exists(spark, f"{stint_dir}/_versions") else None
     archive = spark.read.schema(SCHEMAS["status_archive"]).parquet(f"{target_dir}/archive")
     touched = load.filter(F.col("internal_patient_id").isNotNull()).select(
         F.col("internal_patient_id").alias("patient_id")).distinct()
@@ -86,7 +84,7 @@ def refresh_stints_for_load(spark: SparkSession, load: DataFrame, target_dir: st
             .dropDuplicates(["status_archive_id"]))
     rebuilt = ST.therapy_stints(mine, as_of)
     stints = rebuilt if old is None else old.join(touched, "patient_id", "left_anti").unionByName(rebuilt)
-    refresh_table(stints, f"{target_dir}/stints", load_name)
+    refresh_table(stints, stint_dir)
     spark.createDataFrame([(load_name, int(top))], LOAD_LOG).coalesce(1).write.mode("append").parquet(log_dir)
     return True
 

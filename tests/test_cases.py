@@ -224,21 +224,23 @@ def test_forecast_equals_least_squares(spark):
                 rows.append((p, "n", f"2024-{m:02d}-{w:02d}" if m <= 12 else f"2025-{m - 12:02d}-{w:02d}",
                              "x", str(rng.randrange(0, 40)), "5", "1", "f"))
     lines = I.inventory_lines(spark.createDataFrame(rows, SCHEMAS["sp_inventory"]))
-    got = {r.pharmacy: r for r in I.sold_forecast(lines, 12).collect()}
+    got = {r.pharmacy: r for r in I.sold_forecast(lines, 6).collect()}
     for p in ["P1", "P2", None]:
         monthly = {}
         for r in rows:
             if r[0] == p:
                 monthly[r[2][:7]] = monthly.get(r[2][:7], 0) + int(r[4])
-        ys = np.array([monthly[k] for k in sorted(monthly)][-12:], dtype=float)
-        ts = np.arange(-11, 1, dtype=float)
-        slope, icpt = np.polyfit(ts, ys, 1)
-        resid = ys - (icpt + slope * ts)
-        se = np.sqrt((resid ** 2).sum() / (len(ys) - 2) / ((ts - ts.mean()) ** 2).sum())
-        expected = icpt + slope if abs(slope) > 2 * se else ys.mean()
+        ys = np.array([monthly[k] for k in sorted(monthly)], dtype=float)
+        ts = np.arange(1 - len(ys), 1, dtype=float)
+        weights = 2 ** (ts / 6)
+        slope, icpt = np.polyfit(ts, ys, 1, w=np.sqrt(weights))
+        errors = (weights * (ys - icpt - slope * ts) ** 2).sum()
+        months = weights.sum() ** 2 / (weights ** 2).sum()
+        se = np.sqrt(errors / (months - 2) / (weights * (ts - np.average(ts, weights=weights)) ** 2).sum())
+        expected = icpt + slope if abs(slope) > 2 * se else np.average(ys, weights=weights)
         assert abs(got[p].forecast_sold - max(expected, 0.0)) < 0.01
         assert got[p].trend_used == bool(abs(slope) > 2 * se)
-        assert got[p].months_used == 12 and got[p].last_month_sold == ys[-1]
+        assert got[p].months_used == 15 and got[p].last_month_sold == ys[-1]
 
 
 def test_life_table_brute_force(spark):
@@ -322,10 +324,10 @@ def test_mask_by_feed_name_pattern(spark):
     fact = spark.createDataFrame([(1, "s1", 209), (2, "s2", 7), (3, "s3", 3003), (4, "s4", 8)],
                                  "row_id long, source_transaction_id string, datafeed_id int")
     # made-up feed names for the test
-    names = spark.createDataFrame([(7, "IMPORT_BIO_DISP_2024"), (8, "Claims")], "datafeed_id int, feed_name string")
-    out = mask_and_relabel(fact, [3003], {209: "Import SP2 Dispense File"}, names, "%BIO_DISP_%")
+    names = spark.createDataFrame([(7, "LOAD_HUB_FILLS_2024"), (8, "Claims")], "datafeed_id int, feed_name string")
+    out = mask_and_relabel(fact, [3003], {209: "Second pharmacy fills"}, names, "%HUB_FILLS_%")
     got = sorted((r.row_id, r.source_transaction_id, r.feed_label) for r in out.collect())
-    assert got == [(1, "s1", "Import SP2 Dispense File"), (2, None, "IMPORT_BIO_DISP_2024"), (3, None, "3003"),
+    assert got == [(1, "s1", "Second pharmacy fills"), (2, None, "LOAD_HUB_FILLS_2024"), (3, None, "3003"),
                    (4, "s4", "Claims")]
 
 
