@@ -8,7 +8,10 @@ ends is small, and a second pass merges it across tasks.
 
 from __future__ import annotations
 
+import string
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import pandas as pd
 from pyspark import TaskContext
@@ -27,6 +30,7 @@ SMALLEST_PIECE = 32
 MERGED_TASKS = 64
 FLUSH_TOKENS = 1 << 21
 ID_BYTES = 4
+PUNCTUATION = string.punctuation.encode()
 
 _TOKENS: dict[str, Memo] = {}
 
@@ -35,21 +39,29 @@ def _token_ids(tokenizer_path: str) -> Memo:
     """Token ids of a chunk without white space as little-endian bytes, kept for the life of the worker.
 
     The tokenizer lower-cases, and parts letters from punctuation, so what
-    differs only in that is looked up instead of tokenized.
+    differs only in that is looked up instead of tokenized.  Plain lower-case
+    words go straight to its model, past the steps that would not change them.
     """
     if tokenizer_path not in _TOKENS:
-        import numpy as np
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        encode = Tokenizer.from_file(tokenizer_path).encode
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        encode, model = tokenizer.encode, tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
         def ids(chunk: bytes) -> bytes:
             if chunk.isascii() and (low := chunk.lower()) != chunk and b"<|" not in chunk:
                 return known[low]
-            word = chunk.rstrip(b".,;:!?")
-            if word != chunk and word.decode().isalpha():
-                return known[word] + known[chunk[len(word):]]
-            return np.array(encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            word = chunk.rstrip(PUNCTUATION)
+            text = word.decode()
+            if text.isalpha():
+                if word != chunk:
+                    return known[word] + known[chunk[len(word):]]
+                if text.lower() == text and is_normalized("NFC", text):
+                    letters = text if text.isascii() else as_bytes(text)[0][0]
+                    return array("I", [token.id for token in model.tokenize(letters)]).tobytes()
+            return array("I", encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
 
         known = _TOKENS[tokenizer_path] = Memo(ids)
     return _TOKENS[tokenizer_path]
