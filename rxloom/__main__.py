@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from rxloom.plans import calendar, history, inventory, layout, patients, sales
+from rxloom.plans import analytics, calendar, history, inventory, layout, patients, sales
 
-MODULES = [patients, history, calendar, inventory, sales, layout]
+MODULES = [patients, history, calendar, inventory, sales, layout, analytics]
 
 
 def jobs() -> dict[str, object]:

@@ -398,3 +398,25 @@ def enrich(fact: DataFrame, products: DataFrame) -> DataFrame:
     same_market = F.coalesce(out["mkt_cd"], F.lit("")) == attrs["_amkt"]
     out = out.join(attrs, (out["product_id"] == attrs["_aid"]) & same_market, "left")
     return out.withColumn("product_id", F.col("_pid")).drop("_pid", "_aid", "_amkt")
+
+
+def name_dimensions(fact: DataFrame, lookups: DataFrame, prescribers: DataFrame) -> DataFrame:
+    """Left-join the channel, measure, program, feed and prescriber dimensions.
+
+    ``lookups`` holds the code lists in one table, keyed by list name, ':' and id.
+    Organisations have no prescriber id.  An id that a dimension lists twice takes
+    its smallest values, so fact rows never multiply.
+    """
+    entries = lookups.groupBy("lookup_key").agg(F.min("code").alias("_code"), F.min("name").alias("_name"))
+    out = fact
+    for name, listed, id_col in (("channel", "channel", "channel_id"), ("measure", "measure", "measure_id"),
+                                 ("program", "program", "program_id"), ("feed", "import_feed", "datafeed_id")):
+        entry = entries.select(F.col("lookup_key").alias("_key"), F.col("_name").alias(f"{name}_name"),
+                               *([F.col("_code").alias("program_code")] if name == "program" else []))
+        key = F.concat(F.lit(f"{listed}:"), F.col(id_col).cast("string"))
+        out = out.join(entry, key == F.col("_key"), "left").drop("_key")
+    known = prescribers.groupBy(F.col("prescriber_id").alias("_pid")).agg(
+        F.min("customer_id").alias("prescriber_customer_id"),
+        F.max(F.coalesce(norm_code("is_restricted"), F.lit("N"))).alias("is_restricted_prescriber"))
+    out = out.withColumn("prescriber_id", F.when(F.col("entity_type_id") == 1, F.col("entity_id")))
+    return out.join(known, F.col("prescriber_id") == F.col("_pid"), "left").drop("_pid")

@@ -125,9 +125,10 @@ def conformed_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Conformed staged sales with product names, brands and per-market attributes."""
+    """Conformed staged sales with product attributes, the names of their codes and prescriber details."""
     t = _t(spark, base_dir)
-    return S.enrich(S.conform(S.tag_market(t.staged_transactions)), t.products)
+    fact = S.enrich(S.conform(S.tag_market(t.staged_transactions)), t.products)
+    return S.name_dimensions(fact, t.lookups, t.prescribers)
 
 
 def build_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def build_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     fact = S.conform_feeds(t.staged_transactions, _indication(t), S.exclusion_score(_legacy(t)))
     fact = S.resolve_organization(S.enrich(fact, t.products), t.hco_hierarchy, t.hco_master)
-    return S.mask_and_relabel(fact)
+    return S.mask_and_relabel(S.name_dimensions(fact, t.lookups, t.prescribers))
 
 
 def sales_fact(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -430,9 +431,18 @@ SELECT s.row_id, s.source_transaction_id, s.datafeed_id, n.pid AS product_id, s.
        s.payer_id, s.program_id, s.is_excluded, s.ddd_indication, s.channel_id, s.product_key, s.ndc,
        s.ddd_factor, s.patient_equivalence_factor, s.dose_units, s.confidence_level, s.split_methodology,
        s.mkt AS mkt_cd, CAST(NULL AS VARCHAR) AS org_type_desc, CAST(NULL AS VARCHAR) AS outlet_subcat_code,
-       n.product_name, n.brand_name, a.inclusion_ind, a.pack_size
+       n.product_name, n.brand_name, a.inclusion_ind, a.pack_size,
+       (SELECT min(name) FROM lookups WHERE lookup_key = 'channel:' || s.channel_id) AS channel_name,
+       (SELECT min(name) FROM lookups WHERE lookup_key = 'measure:' || s.measure_id) AS measure_name,
+       (SELECT min(name) FROM lookups WHERE lookup_key = 'program:' || s.program_id) AS program_name,
+       (SELECT min(code) FROM lookups WHERE lookup_key = 'program:' || s.program_id) AS program_code,
+       (SELECT min(name) FROM lookups WHERE lookup_key = 'import_feed:' || s.datafeed_id) AS feed_name,
+       CASE WHEN s.entity_type_id = 1 THEN s.entity_id END AS prescriber_id, p.customer_id AS prescriber_customer_id,
+       p.restricted AS is_restricted_prescriber
 FROM s LEFT JOIN names n ON n.pid = s.product_id
 LEFT JOIN attrs a ON a.aid = s.product_id AND a.amkt = coalesce(s.mkt, '')
+LEFT JOIN (SELECT prescriber_id AS id, min(customer_id) AS customer_id, max(coalesce(upper(trim(is_restricted)), 'N')) AS restricted
+           FROM prescribers GROUP BY prescriber_id) p ON s.entity_type_id = 1 AND p.id = s.entity_id
 """
 
 

@@ -458,3 +458,19 @@ def test_forecast_beats_last_month_on_held_out_months(spark, sf001):
              .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("forecast_sold") - F.col("sold"))).alias("model"),
                   F.avg(F.abs(F.col("last_month_sold") - F.col("sold"))).alias("naive")).first())
         assert r.n >= 10 and r.model < r.naive
+
+
+def test_dimensions_never_multiply_sales(spark):
+    from rxloom.operators import sales as S
+    fact = spark.createDataFrame([(1, 3, 1, 2, 4301, 7, 1), (2, None, 9, None, 1, 7, 2), (3, 3, 1, 5, 4301, 8, 1)],
+                                 "row_id int, channel_id int, measure_id int, program_id int, datafeed_id int, "
+                                 "entity_id long, entity_type_id int")
+    lookups = spark.createDataFrame([("channel:3", None, "DDD"), ("channel:3", None, "Other"), ("measure:1", None, "Units"),
+                                     ("program:2", "P2", "Bridge"), ("import_feed:4301", "x.y", "Outlets")],
+                                    "lookup_key string, code string, name string")
+    people = spark.createDataFrame([(7, "C7", " y"), (7, "C7", None)], "prescriber_id long, customer_id string, is_restricted string")
+    rows = S.name_dimensions(fact, lookups, people).orderBy("row_id").drop(*fact.columns).collect()
+    assert [tuple(r) for r in rows] == [
+        ("DDD", "Units", "Bridge", "P2", "Outlets", 7, "C7", "Y"),
+        (None,) * 8,
+        ("DDD", "Units", None, None, "Outlets", 8, None, None)]
