@@ -25,8 +25,13 @@ FACTOR = T.DecimalType(12, 4)
 
 # Crosswalk feeds that identify outlets of each DDD feed.
 LEGACY_CROSSWALK_FEED = 5011
+COMPETITOR_CROSSWALK_FEED = 5012
 INDICATION_CROSSWALK_FEED = 5013
 
+# Import feeds that the competitor and indication rows of the fact come from.
+COMPETITOR_FEED = 4301
+INDICATION_FEED = 4302
+
 # Legacy weekly DDD feed id, and the product always excluded from its totals.
 LEGACY_FEED = 30140
 EXCLUDED_PRODUCT = 1840
@@ -293,7 +298,7 @@ DDD_CONSTANTS = {"source_transaction_id": "-1", "measure_id": DDD_MEASURE, "is_n
 
 def conform_feeds(staged: DataFrame, indication: DataFrame, legacy: DataFrame,
                   competitor: DataFrame | None = None,
-                  indication_feed_id: int = INDICATION_CROSSWALK_FEED,
+                  indication_feed_id: int = INDICATION_FEED,
                   legacy_feed_id: int = LEGACY_FEED) -> DataFrame:
     """Staged sales plus the DDD branches on the 26-column schema.
 

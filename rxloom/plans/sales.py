@@ -13,6 +13,7 @@ from rxloom.functions.keys import ndc11, pad_key, pad_width
 from rxloom.functions.numbers import decimal_text
 from rxloom.operators import hierarchy as H
 from rxloom.operators import sales as S
+from rxloom.plans.feeds import COMPETITOR_FACTORED_FEED_SQL, competitor_rows
 from rxloom.sources.sinks import run_refresh
 from rxloom.sources.tables import Tables
 
@@ -114,14 +115,14 @@ def organization_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def indication_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly DDD indication units resolved to EC products and parents, as fact rows."""
-    return S.conform(_indication(_t(spark, base_dir)), {**S.DDD_CONSTANTS, "datafeed_id": S.INDICATION_CROSSWALK_FEED,
+    return S.conform(_indication(_t(spark, base_dir)), {**S.DDD_CONSTANTS, "datafeed_id": S.INDICATION_FEED,
                                                         "is_excluded": 1})
 
 
 def conformed_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged sales and both DDD branches on one 26-column schema."""
+    """Staged sales and the three DDD branches on one 26-column schema."""
     t = _t(spark, base_dir)
-    return S.conform_feeds(t.staged_transactions, _indication(t), S.exclusion_score(_legacy(t)))
+    return S.conform_feeds(t.staged_transactions, _indication(t), S.exclusion_score(_legacy(t)), competitor_rows(t))
 
 
 def enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,10 +133,9 @@ def enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sales fact as a lazy plan: conformed feeds, product enrichment, organisations, masking."""
+    """The sales fact: conformed feeds, product enrichment, organisations, masking."""
     t = _t(spark, base_dir)
-    fact = S.conform_feeds(t.staged_transactions, _indication(t), S.exclusion_score(_legacy(t)))
-    fact = S.resolve_organization(S.enrich(fact, t.products), t.hco_hierarchy, t.hco_master)
+    fact = S.resolve_organization(S.enrich(conformed_feeds(spark, base_dir), t.products), t.hco_hierarchy, t.hco_master)
     return S.mask_and_relabel(S.name_dimensions(fact, t.lookups, t.prescribers))
 
 
@@ -380,7 +380,7 @@ g AS (
          CAST(sum(CAST(q AS DECIMAL(25, 12)) * coalesce(patient_equivalence_factor, CAST(1 AS DECIMAL(12, 4))))
               AS DECIMAL(12, 4)) AS dose_units
   FROM r GROUP BY ALL)
-SELECT CAST(NULL AS BIGINT) AS row_id, '-1' AS source_transaction_id, 5013 AS datafeed_id, product_id,
+SELECT CAST(NULL AS BIGINT) AS row_id, '-1' AS source_transaction_id, 4302 AS datafeed_id, product_id,
        1 AS measure_id, transaction_date, qty, 0 AS is_new_patient, 0 AS is_new_fill, entity_id,
        2 AS entity_type_id, CAST(NULL AS BIGINT) AS payer_id, CAST(NULL AS INTEGER) AS program_id,
        1 AS is_excluded, ddd_indication, 3 AS channel_id, product_key, ndc, ddd_factor, patient_equivalence_factor,
@@ -459,6 +459,8 @@ SELECT * FROM (
 UNION ALL
 SELECT * FROM (""" + INDICATION_FEED_SQL + """)
 UNION ALL
+SELECT * FROM (""" + COMPETITOR_FACTORED_FEED_SQL + """)
+UNION ALL
 SELECT * FROM (""" + SCORED_LEGACY_CTE + """
   SELECT CAST(row_number() OVER (ORDER BY transaction_date NULLS FIRST, import_row_id NULLS FIRST,
                                  entity_id NULLS FIRST, product_id NULLS FIRST, mkt_cd NULLS FIRST,

@@ -74,6 +74,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "hco_hierarchy": _schema(("edge_id", L), ("parent_hco_id", L), ("parent_cid", S),
                              ("child_hco_id", L), ("child_cid", S), ("child_org_type", S),
                              ("override_flag", I), ("is_primary", S)),
+    "competitor_outlet_sales": _schema(("import_row_id", L), ("account_id", S), ("subcategory", S), ("period", S),
+                                       ("ndc", S), ("pack_units", S)),
+    "outlet_details": _schema(("outlet_number", S), ("outlet_name", S), ("city", S), ("state", S), ("zip", S)),
     "lookups": _schema(("lookup_key", S), ("code", S), ("name", S)),
     "prescribers": _schema(("prescriber_id", L), ("customer_id", S), ("is_restricted", S), ("specialty", S),
                            ("state", S)),
