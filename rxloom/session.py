@@ -58,6 +58,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its store, escaped as in the readers' ``_metadata.file_path``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return hadoop_path(store.makeQualified(target).toUri().toString()).toString()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
     if spark.sparkContext.getCheckpointDir() is None:

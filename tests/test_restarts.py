@@ -20,11 +20,11 @@ class Stop(Exception):
     """Stands for a lost driver."""
 
 
-def stop_before_log(monkeypatch, spark):
-    """Let the job write its data but fail when it comes to its log."""
+def stop_before_log(monkeypatch):
+    """Let the load write its data but fail when it comes to its log."""
     def refuse(*args, **kwargs):
         raise Stop
-    monkeypatch.setattr(type(spark), "createDataFrame", refuse)
+    monkeypatch.setattr(loads, "_log_files", refuse)
 
 
 def test_status_load_stopped_before_its_log(spark, tiny, monkeypatch):
@@ -33,7 +33,7 @@ def test_status_load_stopped_before_its_log(spark, tiny, monkeypatch):
     bad = rows.limit(7).withColumn("internal_patient_id", F.lit(None).cast("long"))
     bad.withColumn("status_archive_id", -F.col("status_archive_id") - 1).union(rows).write.parquet(f"{folder}/in")
     with monkeypatch.context() as patch:
-        stop_before_log(patch, spark)
+        stop_before_log(patch)
         with pytest.raises(Stop):
             loads.load_status_archive(spark, [f"{folder}/in"], f"{folder}/table")
     for _ in range(2):
@@ -43,6 +43,29 @@ def test_status_load_stopped_before_its_log(spark, tiny, monkeypatch):
         assert table.count() == rows.filter(loads.status_reason().isNull()).select("status_archive_id").distinct().count()
 
 
+def test_load_of_many_files_and_of_a_folder(spark, tiny):
+    folder = new_run_dir(spark, "many")
+    rows = read_table(spark, tiny, "sales_history")
+    rows.repartition(300, "history_id").write.parquet(f"{folder}/in")
+    files = spark.read.parquet(f"{folder}/in").inputFiles()
+    assert len(files) > 200
+    loads.load_sales_history(spark, files[:100], f"{folder}/table")
+    table = loads.load_sales_history(spark, files, f"{folder}/table")
+    assert table.count() == rows.count() == table.select("history_id").distinct().count()
+    assert spark.read.parquet(f"{folder}/table/_file_log").count() == len(files)
+    rows.write.parquet(f"{folder}/with a blank")
+    assert loads.load_sales_history(spark, [f"{folder}/with a blank"], f"{folder}/other").count() == rows.count()
+
+
+def test_first_delivery_of_a_key_wins(spark, tiny):
+    folder = new_run_dir(spark, "order")
+    rows = read_table(spark, tiny, "sales_history")
+    for name in ("b", "a"):
+        rows.withColumn("brand", F.lit(name)).write.parquet(f"{folder}/{name}")
+    table = loads.load_sales_history(spark, [f"{folder}/b", f"{folder}/a"], f"{folder}/table")
+    assert [r["brand"] for r in table.select("brand").distinct().collect()] == ["b"]
+
+
 def test_stint_refresh_stopped_before_its_log(spark, tiny, monkeypatch):
     folder = new_run_dir(spark, "restart")
     load = read_table(spark, tiny, "status_archive")
