@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rxloom.functions.fingerprint import row_digest
 from rxloom.operators.numbering import global_row_number
+from rxloom.session import ensure_checkpoint_dir
 from rxloom.sources.tables import SALES_PAYLOAD_COLUMNS
 
 KEY, VERSION = "src_id", "history_id"
@@ -118,6 +119,12 @@ def restatement_view(history: DataFrame, overrides: DataFrame, scope: str = "glo
     return history.join(keys, VERSION).select(*history.columns, "is_restatement")
 
 
+def _hashed_once(fp: DataFrame) -> DataFrame:
+    """The narrow digest rows, checkpointed: numbering samples its input first and would hash the payload twice."""
+    ensure_checkpoint_dir(fp.sparkSession)
+    return fp.checkpoint()
+
+
 def version_profile(fp: DataFrame) -> DataFrame:
     """Per arrival: recency rank among same-content arrivals of its key, and the key's
     number of distinct contents.
@@ -127,7 +134,7 @@ def version_profile(fp: DataFrame) -> DataFrame:
     one.  The group starts are a grouped minimum, so no window ever holds a
     whole (key, content) group, however many copies it has.
     """
-    numbered = global_row_number(fp.withColumn("_newest_first", -F.col(VERSION)), [KEY, "fingerprint"],
+    numbered = global_row_number(_hashed_once(fp).withColumn("_newest_first", -F.col(VERSION)), [KEY, "fingerprint"],
                                  ["_newest_first"], name="_n")
     # both lookups read the checkpointed numbering, not the wide history again
     starts = numbered.groupBy(KEY, "fingerprint").agg(F.min("_n").alias("_start"))
@@ -156,7 +163,7 @@ def arrival_kinds(history: DataFrame, payload: Sequence[str] = SALES_PAYLOAD_COL
     is never processed in one task.
     """
     fp = history.select(VERSION, KEY, "loaded_at", row_digest(payload).alias("fingerprint"))
-    numbered = global_row_number(fp, [KEY], [VERSION], name="_n")
+    numbered = global_row_number(_hashed_once(fp), [KEY], [VERSION], name="_n")
     prev = numbered.select((F.col("_n") + 1).alias("_n"), F.col(KEY).alias("_prev_key"),
                            F.col("fingerprint").alias("_prev"))
     joined = numbered.join(prev, "_n", "left")

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxloom.functions.fingerprint import digest_hex
+from rxloom.functions.fingerprint import digest_hex, row_digest
 from rxloom.functions.times import arrival_date
 from rxloom.operators import history as H
 from rxloom.session import ensure_checkpoint_dir
@@ -95,7 +95,7 @@ def restated_share_by_point_of_care(spark: SparkSession, base_dir: str) -> DataF
     """Keys and restated keys per ship-to point of care of each key's latest arrival."""
     h = _history(spark, base_dir).select(
         "src_id", "history_id", "ship_to_poc_id",
-        F.sha2(F.upper(F.concat_ws("", *[F.col(c) for c in SALES_PAYLOAD_COLUMNS])), 256).alias("fp"))
+        row_digest(SALES_PAYLOAD_COLUMNS).alias("fp"))
     per_key = h.groupBy("src_id").agg(
         F.max_by("ship_to_poc_id", "history_id").alias("ship_to_poc_id"),
         F.countDistinct("fp").alias("contents"))
@@ -213,7 +213,7 @@ def restatement_quantity_impact(spark: SparkSession, base_dir: str) -> DataFrame
     h = _history(spark, base_dir)
     units = F.trim(F.col("sum867_qty_sold_pu")).try_cast("decimal(38,6)")
     per_key = h.select("src_id", "history_id", "day_date", units.alias("units"),
-                       F.sha2(F.upper(F.concat_ws("", *[F.col(c) for c in SALES_PAYLOAD_COLUMNS])), 256)
+                       row_digest(SALES_PAYLOAD_COLUMNS)
                        .alias("fp")).groupBy("src_id").agg(
         F.max_by(F.struct("day_date", "units", "fp"), "history_id").alias("last"),
         F.min_by(F.struct("units", "fp"), "history_id").alias("first"))

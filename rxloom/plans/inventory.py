@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxloom.functions.numbers import is_numeric_text, weeks_of_supply
 from rxloom.operators import inventory as I
-from rxloom.sources.sinks import record_run, refresh_table, tables_root
+from rxloom.sources.sinks import run_refresh
 from rxloom.sources.tables import read_table
 
 # Default as-of day of the inventory report: the report covers 2025 and 2026.
@@ -63,24 +62,18 @@ def inventory_total_ratio(spark: SparkSession, base_dir: str, as_of: dt.date = A
 
 def inventory_report(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
                      table_dir: str | None = None) -> DataFrame:
-    """The inventory report in long form; the month cross-tab is written as a new table version.
+    """Full refresh of the inventory report: its cells, and the month cross-tab made from them.
 
-    Returns (concept, pharmacy, month_label, month_start, value).  The
-    cross-tab has one column per month label, concepts in display order and
+    Returns the written cells (concept, pharmacy, month_label, month_start,
+    value); their table is named like the cross-tab's with ``_cells``.  The cross-tab has one column per month label, concepts in display order and
     each concept's Total row last, with no row cap.
     """
     lines = _lines(spark, base_dir)
     months = _months(lines, as_of)
-    long = I.report_long(lines, months)
-    root = tables_root(spark)
-    run_id, started = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    try:
-        refresh_table(I.report_crosstab(long, months), table_dir or f"{root}/inventory_report", run_id)
-    except Exception as exc:
-        record_run(spark, root, "inventory_report", run_id, "failed", started, repr(exc))
-        raise
-    record_run(spark, root, "inventory_report", run_id, "succeeded", started)
-    return long
+    cells = run_refresh(spark, "inventory_report_cells", lambda: I.report_long(lines, months),
+                        table_dir and f"{table_dir}_cells")
+    run_refresh(spark, "inventory_report", lambda: I.report_crosstab(cells, months), table_dir)
+    return cells
 
 
 def weeks_on_hand_monthly(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

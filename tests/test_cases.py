@@ -474,3 +474,22 @@ def test_dimensions_never_multiply_sales(spark):
         ("DDD", "Units", "Bridge", "P2", "Outlets", 7, "C7", "Y"),
         (None,) * 8,
         ("DDD", "Units", None, None, "Outlets", 8, None, None)]
+
+
+def test_written_inventory_cross_tab(spark, tiny):
+    from rxloom.operators.inventory import CONCEPTS
+    from rxloom.plans.inventory import inventory_report
+    from rxloom.session import new_run_dir
+    from rxloom.sources.sinks import read_current
+
+    folder = new_run_dir(spark, "inventory")
+    cells = inventory_report(spark, tiny, table_dir=f"{folder}/report").collect()
+    labels = [label for _, label in sorted({(c["month_start"], c["month_label"]) for c in cells})]
+    table = read_current(spark, f"{folder}/report")
+    rows = table.collect()
+    assert table.columns == ["concept", "pharmacy", *labels]
+    assert ({(r["concept"], r["pharmacy"], label, r[label]) for r in rows for label in labels}
+            == {(c["concept"], c["pharmacy"], c["month_label"], c["value"]) for c in cells})
+    assert list(dict.fromkeys(r["concept"] for r in rows)) == list(CONCEPTS)
+    for concept in CONCEPTS:
+        assert [r["pharmacy"] for r in rows if r["concept"] == concept][-1] == "Total"
