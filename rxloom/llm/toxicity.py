@@ -6,9 +6,10 @@ Each class has its own counts of five-character runs; shorter runs, to which
 both fall back for rare ones, are counted over the two classes together.
 
 A word's evidence is its toxic minus its ordinary log-likelihood, divided by its
-length.  A document is as toxic as its strongest few words: abuse does not
-become harmless by standing in a long text.  A logistic curve, fitted on labelled
-documents that the models have not seen, turns that into a probability.
+length.  A document is judged by that of its whole text, to which many moderately
+telling words add up, and by its strongest few words: abuse does not become
+harmless by standing in a long text.  A logistic curve, fitted on labelled
+documents that the models have not seen, turns both into a probability.
 """
 
 from __future__ import annotations
@@ -30,13 +31,15 @@ from rxloom.llm.common import Memo, held_out, id_and_text, read, staged, typed_i
 
 ORDER = 5
 DISCOUNT = 0.75
-#: A document is judged by the mean evidence of so many of its strongest words.
+#: A word counts as at most exp(CAP) times likelier in toxic text when the ratios of a text's words are averaged.
+CAP = 6.0
+#: Beside its whole text, a document is judged by the mean evidence of so many of its strongest words.
 STRONGEST = (1, 3, 8)
 #: Slots of each table that is sent to the workers: 4M floats (16 MB), whatever the corpus.
 SLOT_BITS = 22
 HASH_SEED = 42
 
-TOPS = [f"top_{k}" for k in STRONGEST]
+FEATURES = ["whole", "share", *[f"top_{k}" for k in STRONGEST]]
 _WORDS = re.compile(r"\w+")
 
 
@@ -141,24 +144,31 @@ def word_evidence(tables: tuple[np.ndarray, np.ndarray]) -> Memo:
     return Memo(value)
 
 
-def strongest_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and ``top_1``, ``top_3``...: mean evidence of its strongest words, 0 for a text without words."""
+def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``whole``, ``share`` and ``top_1``, ``top_3``...: evidence of the text and of its strongest words, 0 without words.
+
+    ``whole`` is the text's toxic minus its ordinary log-likelihood, divided by its
+    length.  ``share`` is the logarithm of the mean likelihood ratio of its words:
+    it grows with the share of telling words, which the many others hide in ``whole``.
+    """
     tables = docs.sparkSession.sparkContext.broadcast((
         _slots(model, "run", "seen"), _slots(model, "context", "unseen")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of_word = word_evidence(tables.value)
         for rows in batches:
-            found = np.zeros((len(rows), len(STRONGEST)))
+            found = np.zeros((len(rows), len(FEATURES)))
             for i, text in enumerate(rows["text"]):
                 values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
                 most = STRONGEST[-1]
                 top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
                 if len(top):
-                    found[i] = [top[:k].mean() for k in STRONGEST]
-            yield pd.DataFrame({"doc_id": rows["doc_id"]} | dict(zip(TOPS, found.T, strict=True)))
+                    sizes = np.fromiter(map(len, words), float, len(words)) + 1
+                    ratio = np.exp(np.minimum(values * sizes, CAP)).mean()
+                    found[i] = [values @ sizes / sizes.sum(), np.log(ratio), *[top[:k].mean() for k in STRONGEST]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"]} | dict(zip(FEATURES, found.T, strict=True)))
 
-    schema = ", ".join(["doc_id string", *[f"{name} double" for name in TOPS]])
+    schema = ", ".join(["doc_id string", *[f"{name} double" for name in FEATURES]])
     return typed_id(id_and_text(docs, id_col, text_col).mapInPandas(run, schema), docs, id_col)
 
 
@@ -176,12 +186,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     taught = texts.join(known.where("not fits").hint("shuffle_hash"), F.col("id") == F.col("labelled"))
     model = staged(evidence(staged(count_runs(taught.select("text", "toxic")), "toxicity")), "toxicity")
-    found = staged(strongest_evidence(docs, model, id_col, text_col), "toxicity")
+    found = staged(text_evidence(docs, model, id_col, text_col), "toxicity")
     rows = found.join(known.where("fits"), F.col("doc_id") == F.col("labelled"))
     classes = rows.agg(F.collect_set("toxic")).first()[0]
     if len(classes) < 2:
         return found.select("doc_id", held_out().alias("held_out"), F.lit(float(sum(classes))).alias("score"))
-    features = VectorAssembler(inputCols=TOPS, outputCol="features")
+    features = VectorAssembler(inputCols=FEATURES, outputCol="features")
     curve = LogisticRegression(labelCol="toxic", regParam=1e-3, maxIter=20).fit(features.transform(rows))
     return curve.transform(features.transform(found)).select(
         "doc_id", held_out().alias("held_out"), vector_to_array("probability")[1].alias("score"))

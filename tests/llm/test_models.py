@@ -55,6 +55,16 @@ def test_held_out_labels_teach_nothing(spark, corpus):
     assert scores(labels) == scores(flipped)
 
 
+def test_many_moderately_telling_words_add_up(spark):
+    """Every invented text holds the made-up word "grzbl" eight times, toxic ones forty times: the strongest words are alike."""
+    rng = random.Random(3)
+    rows = [(i, text(rng, 160) + " grzbl" * (40 if i % 4 == 0 else 8), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = score_toxicity(docs, docs.select("doc_id", "toxic")).where("held_out").collect()
+    right = [(r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in held]
+    assert len(right) > 50 and sum(right) / len(right) >= 0.97
+
+
 @pytest.mark.parametrize("score, none", [(score_toxicity, 0.0), (score_quality, 1.0)])
 def test_without_labels_or_documents(corpus, score, none):
     docs, labels = corpus
