@@ -5,13 +5,16 @@ graph: a greedy search for a vector proposes its neighbours, and robust pruning
 keeps those that lead in different directions (a neighbour drops out when one
 already kept is closer to it, by the factor ``SLACK``, than the vector itself).
 A query runs a beam search in every shard, in blocks of queries, and the best of
-all shards are its result.
+all shards are its result.  Equal vectors are one node with several ids, since no
+direction leads from one copy to another.
 
 One added coordinate turns the largest inner product into the smallest distance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rxloom.llm.common import read, staged
 
+NEIGHBOURS = 20
 SHARD_ROWS = 6_000
 QUERY_ROWS = 2_048
 DEGREE = 32
@@ -32,20 +36,34 @@ NONE = -1
 
 
 def _distances(points: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Squared distances of each row of ``at`` to its row of ``ids``; infinite where there is none."""
-    near = np.maximum(2.0 - 2.0 * np.einsum("qcd,qd->qc", points[ids], at, optimize=False), 0.0)
-    near[ids == NONE] = np.inf
-    return near.astype(np.float32)
+    """Squared distances of each row of ``at`` to its row of ``ids``; infinite where there is none.
+
+    They come from differences: beside a much longer vector all others lie so close
+    together that nothing would be left of 2 - 2xy.
+    """
+    apart = points[ids]
+    apart -= at[:, None]
+    far = np.einsum("qcd,qcd->qc", apart, apart, optimize=False)
+    far[ids == NONE] = np.inf
+    return far
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray,
-                beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` closest nodes that greedy searches from ``start`` reach, and their distances, nearest first."""
+def _against_product(vectors: np.ndarray, at: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Inner products with the sign turned, which order the nodes as their distances do; infinite where there is none."""
+    far = -np.einsum("qcd,qd->qc", vectors[ids], at, optimize=False)
+    far[ids == NONE] = np.inf
+    return far
+
+
+def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, beam: int,
+                measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] = _distances
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` closest nodes that greedy searches from ``start`` reach, and how far they are, nearest first."""
     n = len(queries)
     row = np.arange(n)[:, None]
     ids = np.full((n, beam), NONE, np.int32)
     ids[:, 0] = start
-    far = _distances(points, queries, ids)
+    far = measure(points, queries, ids)
     seen = np.zeros((n, len(points) + 1), bool)  # the last column stands for no node
     seen[:, [start, NONE]] = True
     done = np.zeros((n, beam), bool)
@@ -62,7 +80,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.n
         found[seen[row, found]] = NONE
         seen[row, found] = True
         ids = np.concatenate([ids, found], 1)
-        far = np.concatenate([far, _distances(points, queries, found)], 1)
+        far = np.concatenate([far, measure(points, queries, found)], 1)
         done = np.concatenate([done, found == NONE], 1)
         best = np.argpartition(far, beam - 1, axis=1)[:, :beam]
         ids, far, done = ids[row, best], far[row, best], done[row, best]
@@ -71,14 +89,19 @@ def beam_search(points: np.ndarray, graph: np.ndarray, start: int, queries: np.n
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, ids: np.ndarray, degree: int, slack: float) -> np.ndarray:
-    """Up to ``degree`` diverse neighbours for each node from its candidates."""
+    """Up to ``degree`` diverse neighbours for each node from its candidates.
+
+    All is measured from the node, so the precision does not depend on how close the candidates are.
+    """
     n = len(nodes)
     row = np.arange(n)
     ids = np.where(ids == nodes[:, None], NONE, ids)
     ids = np.sort(ids, axis=1)
     ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = NONE
-    far = _distances(points, points[nodes], ids)
     places = points[ids]
+    places -= points[nodes][:, None]
+    sizes = np.einsum("ncd,ncd->nc", places, places, optimize=False)
+    far = np.where(ids == NONE, np.inf, sizes)
     kept = np.full((n, degree), NONE, np.int32)
     left = far.copy()
     for k in range(degree):
@@ -87,7 +110,7 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, ids: np.ndarray, degree:
         if not live.any():
             break
         kept[live, k] = ids[row, pick][live]
-        between = 2.0 - 2.0 * np.einsum("ncd,nd->nc", places, places[row, pick], optimize=False)
+        between = sizes + sizes[row, pick][:, None] - 2.0 * np.einsum("ncd,nd->nc", places, places[row, pick], optimize=False)
         left[slack * np.maximum(between, 0.0) <= far] = np.inf
         left[row, pick] = np.inf
     return kept
@@ -145,31 +168,43 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _index(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row that holds a shard: its ids, vectors and graph."""
-    rows = rows.sort_values("id", kind="stable")
+    """One row that holds a shard: its vectors, the ids of each, and the graph."""
+    rows = rows.assign(first=rows["ids"].map(min)).sort_values("first", kind="stable")
     vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     lengths = np.linalg.norm(vectors, axis=1) / np.linalg.norm(vectors, axis=1).max()
     points = np.column_stack([_unit(vectors) * lengths[:, None], np.sqrt(np.maximum(0.0, 1 - lengths ** 2))])
-    graph, start = build_graph(points.astype(np.float32))
+    graph, start = build_graph(points)
     return pd.DataFrame({"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]], "start": [start],
-                         "ids": [rows["id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()],
-                         "points": [points.astype(np.float32).tobytes()], "graph": [graph.tobytes()]})
+                         "ids": [np.concatenate([np.sort(ids) for ids in rows["ids"]]).astype(np.int64).tobytes()],
+                         "copies": [rows["ids"].map(len).to_numpy(np.int64).tobytes()],
+                         "vectors": [vectors.tobytes()], "graph": [graph.tobytes()]})
+
+
+INDEX_SCHEMA = "size int, shard int, start long, ids binary, copies binary, vectors binary, graph binary"
 
 
-INDEX_SCHEMA = "size int, shard int, start long, ids binary, vectors binary, points binary, graph binary"
+def _distinct(vectors: DataFrame, k: int) -> DataFrame:
+    """Each ``vector`` once with its ``k`` + 1 smallest ``ids``: no more can be among the ``k`` best of a query."""
+    same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+    return (vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+            .groupBy(F.xxhash64("vector").alias("key"), "vector").agg(F.collect_list("id").alias("ids")))
 
 
-def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """One row per shard for (``id`` long, ``vector`` array<double>); vectors of different sizes never share a shard."""
-    sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    dealt = vectors.withColumn("size", F.size("vector")).join(sizes, "size").select(
-        "id", "vector", "size", F.pmod(F.xxhash64("id"), "shards").cast("int").alias("shard"))
+def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, k: int = NEIGHBOURS) -> DataFrame:
+    """One row per shard for (``id`` long, ``vector`` array<double>), fit for searches of up to ``k`` neighbours.
+
+    Vectors of different sizes never share a shard.
+    """
+    vectors = staged(_distinct(vectors, k).withColumn("size", F.size("vector")), "neighbours")
+    sizes = vectors.groupBy("size").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    dealt = vectors.join(sizes, "size").select(
+        "ids", "vector", "size", F.pmod(F.xxhash64(F.array_min("ids")), "shards").cast("int").alias("shard"))
     total = sizes.agg(F.sum("shards")).first()[0] or 1
     return staged(dealt.repartition(int(total), "size", "shard").groupBy("size", "shard").applyInPandas(
-        _index, INDEX_SCHEMA), "neighbours")
+        _index, INDEX_SCHEMA).withColumn("most", F.lit(k)), "neighbours")
 
 
-def nearest(queries: DataFrame, index: DataFrame, k: int = 20, beam: int = SEARCH_BEAM) -> DataFrame:
+def nearest(queries: DataFrame, index: DataFrame, k: int = NEIGHBOURS, beam: int = SEARCH_BEAM) -> DataFrame:
     """The ``k`` best rows of the index for each query (``id``, ``vector``): ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the inner product of the vectors as given, in double precision;
@@ -184,25 +219,28 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 20, beam: int = SEARC
 
     def search(pairs: pd.DataFrame) -> pd.DataFrame:
         pair = pairs.iloc[0]
-        ids = np.frombuffer(pair["ids"], np.int64)
-        vectors = np.frombuffer(pair["vectors"]).reshape(len(ids), -1)
-        points = np.frombuffer(pair["points"], np.float32).reshape(len(ids), -1)
-        graph = np.frombuffer(pair["graph"], np.int32).reshape(len(ids), -1)
+        if k > pair["most"]:
+            raise ValueError(f"the index serves {pair['most']} neighbours at most, not {k}")
+        ids, copies = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["copies"], np.int64)
+        first = np.cumsum(copies) - copies
+        vectors = np.frombuffer(pair["vectors"]).reshape(len(copies), -1)
+        graph = np.frombuffer(pair["graph"], np.int32).reshape(len(copies), -1)
         wanted = np.array([q["id"] for q in pair["queries"]], np.int64)
         asked = np.stack([np.asarray(q["vector"], np.float64) for q in pair["queries"]])
         out = []
         for at in range(0, len(wanted), BATCH):
             own, exact = wanted[at:at + BATCH], asked[at:at + BATCH]
-            aim = np.column_stack([_unit(exact), np.zeros(len(exact))]).astype(np.float32)
-            near, _ = beam_search(points, graph, pair["start"], aim, min(beam, len(ids)))
-            score = np.einsum("qcd,qd->qc", vectors[near], exact)
-            good = (near != NONE) & (ids[near] != own[:, None])
-            score = np.where(good, score, -np.inf)
-            order = np.lexsort((ids[near], -score), axis=1)[:, :k]
-            keep = np.take_along_axis(good, order, 1)
-            out.append(pd.DataFrame({"query_id": np.repeat(own, keep.sum(1)),
-                                     "vec_id": ids[np.take_along_axis(near, order, 1)][keep],
-                                     "score": np.take_along_axis(score, order, 1)[keep]}))
+            near, _ = beam_search(vectors, graph, pair["start"], _unit(exact), min(beam, len(vectors)), _against_product)
+            score = np.where(near != NONE, np.einsum("qcd,qd->qc", vectors[near], exact), -np.inf)
+            # Each vector has an id, and one at most is the query's own: k + 1 vectors hold the k best ids.
+            order = np.lexsort((ids[first[near]], -score), axis=1)[:, :k + 1]
+            near, score = np.take_along_axis(near, order, 1).ravel(), np.take_along_axis(score, order, 1).ravel()
+            many = np.where(near != NONE, copies[near], 0)
+            turn = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            rows = pd.DataFrame({"query_id": np.repeat(np.repeat(own, order.shape[1]), many),
+                                 "vec_id": ids[np.repeat(first[near], many) + turn], "score": np.repeat(score, many)})
+            rows = rows[rows["query_id"] != rows["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            out.append(rows.groupby("query_id").head(k))
         return pd.concat(out)
 
     found = packed.join(index, ["size", "shard"]).groupBy("size", "shard", "block").applyInPandas(

@@ -113,6 +113,28 @@ def test_neighbours_against_brute_force(spark):
     assert len(found) == 151 and hits >= 0.9 * 10 * len(found)
 
 
+@pytest.mark.parametrize("longest", [1.0, 1e5])
+def test_neighbours_among_copies_and_beside_a_long_vector(spark, longest):
+    """A third of the vectors are equal; ties among them go to the smaller ids, and the others are still found."""
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::3] = vectors[0]
+    vectors[1] *= longest
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = {}
+    for r in nearest(table.where("id % 25 = 0"), build_index(table), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    hits = 0
+    for query, got in found.items():
+        exact = (vectors @ vectors[query]).round(12)
+        exact[query] = -np.inf
+        best = np.lexsort((np.arange(1500), -exact))[:10].tolist()
+        hits += len(set(got) & set(best))
+        assert query % 3 or got == best
+    assert len(found) == 60 and hits >= 0.95 * 10 * len(found)
+
+
 def test_few_or_no_vectors(spark):
     few = vectors_of(spark.createDataFrame([(20, [1.0, 2.0]), (21, [1.0, 0.5])], "vec_id long, embedding array<double>"), "vec_id", "embedding")
     assert [tuple(r) for r in nearest(few.where("id = 20"), build_index(few)).collect()] == [(20, 1, 21, 2.0)]
