@@ -5,7 +5,8 @@ its text that stands in links.  An element's density sum adds up its children's
 densities.  The article is the element with the largest sum among those that are
 at least as dense as the sparsest element on the way from the densest one up to
 the body.  Elements whose role is plain from their tag or class (menus, footers,
-forms, notices and the like) take no part.
+forms, notices and the like) take no part, unless the article stands in them: a
+class such as "has-sidebar" or a form may also wrap the whole page.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from rxloom.llm.common import read
 # Tags without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Tags whose content is never part of an article.
-SKIPPED = frozenset(("script style noscript template svg canvas iframe object form button select textarea nav header "
+SKIPPED = frozenset(("script style noscript template svg canvas iframe object button select textarea nav header "
                      "footer aside dialog head title menu").split())
 # Tags that begin a new block of text.
 BLOCKS = frozenset(("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot "
                     "tr td th caption blockquote pre figure figcaption address details summary hr center "
-                    "fieldset").split()) | SKIPPED
+                    "fieldset form").split()) | SKIPPED
 # Open tags that a new tag of the first kind ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -40,19 +41,29 @@ MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments
                     r"sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])", re.IGNORECASE)
 # The article itself may carry such a word, as in "article has-sidebar".
 KEPT = frozenset({"html", "body", "main", "article"})
+ARTICLES = frozenset({"main", "article"})
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    """An element: its tag, the elements and texts in it, and its counts."""
+    """An element: its tag, the elements and texts in it, and its counts.
 
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    ``marked`` is the innermost marked element that it stands in or is, ``depth`` the number of these around each other.
+    """
+
+    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "marked", "depth", "above", "within", "plain")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.marked: Node | None = parent and parent.marked
+        self.depth = parent.depth if parent else 0
+        # Articles around it, articles in it, and characters in it outside of links.
+        self.above = parent.above + (parent.tag in ARTICLES) if parent else 0
+        self.within = self.plain = 0
 
 
 class Page(HTMLParser):
@@ -82,11 +93,14 @@ class Page(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
         skipped = self.at.skipped or tag in SKIPPED
+        marked = tag == "form"
         if attrs and not skipped and tag not in KEPT:
             found = dict(attrs)
-            skipped = ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES
-                       or bool(MARKED.search(f"{found.get('class') or ''} {found.get('id') or ''}")))
+            skipped = "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES
+            marked = marked or bool(MARKED.search(f"{found.get('class') or ''} {found.get('id') or ''}"))
         node = Node(tag, self.at, skipped)
+        if marked and not skipped:
+            node.marked, node.depth = node, node.depth + 1
         self.at.children.append(node)
         if not skipped:
             self.nodes.append(node)
@@ -109,6 +123,41 @@ class Page(HTMLParser):
             self.at.children.append(data)
 
 
+def _without_marked(nodes: list[Node]) -> list[Node]:
+    """The elements that stay once marked ones are dropped, all but those that hold the article.
+
+    A marked element stays if it holds the only articles, or most of the page's
+    text outside of links and no article stands elsewhere or one in it.  Outer
+    elements are decided first.
+    """
+    marked: dict[int, list[Node]] = {}
+    articles: dict[int, list[Node]] = {}
+    for node in nodes:
+        if node.marked is node:
+            marked.setdefault(node.depth, []).append(node)
+        if node.tag in ARTICLES:
+            articles.setdefault(node.depth, []).append(node)
+    if not marked:
+        return nodes
+    for node in reversed(nodes):
+        if node.tag == "a":
+            node.plain = 0
+        else:
+            node.plain += sum(len(c) - sum(map(c.count, " \n\t\r")) for c in node.children if isinstance(c, str))
+        if node.parent is not None:
+            node.parent.plain += node.plain
+            node.parent.within += node.within + (node.tag in ARTICLES)
+    free = 0
+    for depth in range(1, max(marked) + 1):
+        free += sum(a.marked is None or not a.marked.skipped for a in articles.get(depth - 1, []))
+        for node in marked[depth]:
+            around = node.parent.marked
+            alone, most = free == node.above, 2 * node.plain > nodes[0].plain
+            node.skipped = (around is not None and around.skipped) or not (
+                (node.within and alone) or (most and (node.within or alone)))
+    return [n for n in nodes if n.marked is None or not n.marked.skipped]
+
+
 def _measure(nodes: list[Node]) -> None:
     """Counts, densities and density sums of all elements, innermost first."""
     for node in reversed(nodes):
@@ -176,7 +225,7 @@ def main_text(html: str) -> str:
     """The article of a page as plain text, blocks apart by an empty line; empty if there is none."""
     if not html.strip():
         return ""
-    nodes = Page(html).nodes
+    nodes = _without_marked(Page(html).nodes)
     _measure(nodes)
     return "\n\n".join(_blocks(_article(nodes))) if nodes[0].chars else ""
 

@@ -27,6 +27,10 @@ PROSE = "The river rose in the night and by morning the lower road was gone, so
      f"</div><div class='comments'><p>{PROSE} says a reader</p></div><div class='cookie-notice'>We use cookies</div></body>",
      f"{PROSE}\n\n{PROSE}"),
     (f"<article><p>{PROSE}</p><script>var t='</p>';</script><form>Name</form><aside>More</aside><p>End.</p></article>", f"{PROSE}\n\nEnd."),
+    (f"<div class='site has-sidebar'><div class=menu>Home</div><article><p>{PROSE}</p></article><div class=sidebar>News</div></div>", PROSE),
+    (f"<form action=/><div class='page widget'><p>{PROSE}</p><p>{PROSE}</p></div><div class=share>Share</div><select><option>x</select></form>",
+     f"{PROSE}\n\n{PROSE}"),
+    (f"<main><article><p>{PROSE}</p></article><div class=related><article>Next: the ridge</article></div></main>", PROSE),
     (f"<article><ul><li>One<li>Two</ul><p>{PROSE} <a href=x>link</a> end</p></article></div></p>", f"One\n\nTwo\n\n{PROSE} link end"),
 ])
 def test_main_text(html, text):
