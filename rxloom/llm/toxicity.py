@@ -10,6 +10,9 @@ length.  A document is judged by that of its whole text, to which many moderatel
 telling words add up, and by its strongest few words: abuse does not become
 harmless by standing in a long text.  A logistic curve, fitted on labelled
 documents that the models have not seen, turns both into a probability.
+
+The models grow with the labelled text, so no worker holds them whole: documents
+are scored in blocks, and each block gets the values of the runs that occur in it.
 """
 
 from __future__ import annotations
@@ -20,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,9 +37,8 @@ DISCOUNT = 0.75
 CAP = 6.0
 #: Beside its whole text, a document is judged by the mean evidence of so many of its strongest words.
 STRONGEST = (1, 3, 8)
-#: Slots of each table that is sent to the workers: 4M floats (16 MB), whatever the corpus.
-SLOT_BITS = 22
-HASH_SEED = 42
+#: Bytes of text that are scored together, on average.
+BLOCK_BYTES = 4_000_000
 
 FEATURES = ["whole", "share", *[f"top_{k}" for k in STRONGEST]]
 _WORDS = re.compile(r"\w+")
@@ -116,34 +117,28 @@ def evidence(counts: DataFrame) -> DataFrame:
                         (logs["toxic"][1] - logs["ordinary"][1]).alias("unseen"))
 
 
-def _slots(table: DataFrame, key: str, value: str) -> np.ndarray:
-    """A table of fixed size by hash of the key; where keys meet the frequent ones prevail, empty slots are NaN."""
-    slot = F.xxhash64(key).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
-    rows = table.groupBy(slot.alias("slot")).agg(
-        (F.sum(F.col(value) * F.col("n")) / F.sum("n")).cast("float").alias("value")).toPandas()
-    out = np.full(1 << SLOT_BITS, np.nan, np.float32)
-    out[rows["slot"].to_numpy(dtype=np.int64)] = rows["value"]
-    return out
-
-
-def word_evidence(tables: tuple[np.ndarray, np.ndarray]) -> Memo:
-    """Length-normalised log-likelihood difference of a word, remembered."""
-    seen, unseen = map(memoryview, tables)
-    mask, digest = (1 << SLOT_BITS) - 1, xxhash.xxh64_intdigest
+def word_evidence(known: dict[str, float]) -> Memo:
+    """Length-normalised log-likelihood difference of a word, remembered; ``known`` has the values of runs and contexts."""
 
     def value(word: str) -> float:
         total = 0.0
         for part in runs_of(word):
-            x = seen[digest(part.encode(), HASH_SEED) & mask]
-            if x != x:
-                x = unseen[digest(part[:-1].encode(), HASH_SEED) & mask]
-            if x == x:
-                total += x
+            x = known.get(part)
+            total += known.get(part[:-1], 0.0) if x is None else x
         return total / (len(word) + 1)
 
     return Memo(value)
 
 
+def _keys_of(rows: pd.DataFrame) -> pd.DataFrame:
+    """The distinct runs and contexts in the texts of a block."""
+    words = set()
+    for text in rows["text"]:
+        words.update(words_of(text))
+    runs = {part for word in words for part in runs_of(word)}
+    return pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(block=rows["block"].iloc[0])
+
+
 def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id``, ``whole``, ``share`` and ``top_1``, ``top_3``...: evidence of the text and of its strongest words, 0 without words.
 
@@ -151,25 +146,30 @@ def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str)
     length.  ``share`` is the logarithm of the mean likelihood ratio of its words:
     it grows with the share of telling words, which the many others hide in ``whole``.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((
-        _slots(model, "run", "seen"), _slots(model, "context", "unseen")))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of_word = word_evidence(tables.value)
-        for rows in batches:
-            found = np.zeros((len(rows), len(FEATURES)))
-            for i, text in enumerate(rows["text"]):
-                values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
-                most = STRONGEST[-1]
-                top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
-                if len(top):
-                    sizes = np.fromiter(map(len, words), float, len(words)) + 1
-                    ratio = np.exp(np.minimum(values * sizes, CAP)).mean()
-                    found[i] = [values @ sizes / sizes.sum(), np.log(ratio), *[top[:k].mean() for k in STRONGEST]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"]} | dict(zip(FEATURES, found.T, strict=True)))
+    texts = id_and_text(docs, id_col, text_col)
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))).repartition("block")
+    # A context is one character shorter than a run, so the two never meet.
+    values = model.select(F.col("run").alias("key"), F.col("seen").alias("value")).union(
+        model.groupBy("context").agg(F.max("unseen")))
+    known = blocks.groupBy("block").applyInPandas(_keys_of, "key string, block long").join(values, "key")
+
+    def run(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        of_word = word_evidence(dict(zip(held["key"], held["value"], strict=True)))
+        found = np.zeros((len(rows), len(FEATURES)))
+        for i, text in enumerate(rows["text"]):
+            values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
+            most = STRONGEST[-1]
+            top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
+            if len(top):
+                sizes = np.fromiter(map(len, words), float, len(words)) + 1
+                ratio = np.exp(np.minimum(values * sizes, CAP)).mean()
+                found[i] = [values @ sizes / sizes.sum(), np.log(ratio), *[top[:k].mean() for k in STRONGEST]]
+        return pd.DataFrame({"doc_id": rows["doc_id"]} | dict(zip(FEATURES, found.T, strict=True)))
 
     schema = ", ".join(["doc_id string", *[f"{name} double" for name in FEATURES]])
-    return typed_id(id_and_text(docs, id_col, text_col).mapInPandas(run, schema), docs, id_col)
+    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(run, schema)
+    return typed_id(scored, docs, id_col)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 from rxloom.llm.quality import score_quality
-from rxloom.llm.toxicity import count_runs, evidence, score_toxicity
+from rxloom.llm.toxicity import count_runs, evidence, score_toxicity, text_evidence
 
 SYLLABLES = "ra lo mi ten dor sa vel ki nu pa".split()
 
@@ -76,3 +76,16 @@ def test_evidence_favours_the_class_that_uses_a_run(spark):
     rows = spark.createDataFrame([("abba abba", 0), ("abba zuzu", 1), ("zuzu zuzu", 1)], "text string, toxic int")
     seen = {r["run"].strip("\x02\x03"): r["seen"] for r in evidence(count_runs(rows)).collect()}
     assert seen["zuzu"] > 0 > seen["abba"]
+
+
+def test_every_run_has_its_own_value(spark):
+    """However many runs a model has, none takes the value of another."""
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(60_000)})
+    seen = [rng.choice((-1.0, 1.0)) for _ in words]
+    model = spark.createDataFrame([(w, w[:4], 1, x, 0.0) for w, x in zip(words, seen, strict=True)],
+                                  "run string, context string, n long, seen double, unseen double")
+    docs = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string")
+    for row in text_evidence(docs, model, "doc_id", "text").collect():
+        own = seen[row["doc_id"]::50]
+        assert row["whole"] == pytest.approx(sum(own) / (6 * len(own)), abs=1e-9)
