@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from sys import getsizeof
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,19 +47,29 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
                       F.lit(False))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 class Memo(dict):
-    """A dictionary that computes missing values, and starts afresh once it holds ``limit`` of them.
+    """A dictionary that computes missing values, and starts afresh once they take about ``limit`` bytes.
 
     Words repeat a lot, so workers keep what they have worked out for a word.
     """
 
-    def __init__(self, compute: Callable, limit: int = 1 << 20):
+    ENTRY_BYTES = 100
+
+    def __init__(self, compute: Callable, limit: int = 48 << 20):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.held = compute, limit, 0
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= self.limit:
+        self.held += getsizeof(key) + getsizeof(value) + self.ENTRY_BYTES
+        if self.held > self.limit:
             self.clear()
-        self[key] = value
+            self.held = 0
+        else:
+            self[key] = value
         return value
