@@ -27,6 +27,8 @@ from rxloom.llm.common import read, staged, tokenizer_file
 
 #: Links after which a block of texts is closed.
 BLOCK_LINKS = 1 << 21
+#: How byte-level tokenizers part a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -42,14 +44,18 @@ class Aligner:
 
     def __init__(self, byte_level_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_file(byte_level_path), SentencePieceProcessor(model_file=piece_path)
-        self.a.encode_special_tokens = True
-        byte_of = byte_level_alphabet()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for entry, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(map(byte_of.__getitem__, entry))
+        # The file's ids follow its merges, so they rank them for the faster library.
+        vocabulary, byte_of = Tokenizer.from_file(byte_level_path), byte_level_alphabet()
+        special = {token.content for token in vocabulary.get_added_tokens_decoder().values()}
+        ranks = {bytes(map(byte_of.__getitem__, entry)): i for entry, i in vocabulary.get_vocab().items() if entry not in special}
+        self.encode_a = Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.b = SentencePieceProcessor(model_file=piece_path)
+        self.a_bytes = [b""] * vocabulary.get_vocab_size()
+        for entry, i in ranks.items():
+            self.a_bytes[i] = entry
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         self.a_sizes, self.b_sizes = (np.array([*map(len, held)]) for held in (self.a_bytes, self.b_bytes))
@@ -63,7 +69,7 @@ class Aligner:
         if not text:
             return nothing
         wanted = f" {text}".encode()
-        a, b = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text)
+        a, b = self.encode_a(f" {text}"), self.b.encode(text)
         if b"".join(map(self.a_bytes.__getitem__, a)) != wanted or b"".join(map(self.b_bytes.__getitem__, b)) != wanted:
             return nothing
         _, at_a, at_b = np.intersect1d(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), True, return_indices=True)

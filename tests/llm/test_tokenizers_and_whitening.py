@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from rxloom.llm.alignment import align_tokenizers, aligner_of, document_alignment
 from rxloom.llm.common import tokenizer_file
@@ -86,8 +87,10 @@ def test_document_pieces_carry_the_digests(spark, tiny, library):
 def enumerated_alignment(texts):
     """Groups and links by walking over all byte offsets, then the counts of all links."""
     aligner, found, linked = aligner_of(BYTES, MODEL), [], Counter()
+    byte_level = Tokenizer.from_file(BYTES)
+    byte_level.encode_special_tokens = True
     for text in texts:
-        a, b = (aligner.a.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)) if text else ([], [])
+        a, b = (byte_level.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)) if text else ([], [])
         a_bytes, b_bytes = [aligner.a_bytes[i] for i in a], [aligner.b_bytes[i] for i in b]
         if not text or not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
             found.append(None)
@@ -131,7 +134,7 @@ def test_document_alignment_equals_enumeration(spark, tiny):
 
 
 def test_polynomial_roots_and_vectors_are_exact(spark):
-    """Roots 0, 4, 4, 6 and 10, the double one included, of a matrix turned by whole numbers."""
+    """Roots 0, 4, 4, 8 and 10, the double one included, of a matrix turned by whole numbers."""
     turn = np.array([[1, 1, 1, 1, 0], [1, -1, 1, -1, 0], [1, 1, -1, -1, 0], [1, -1, -1, 1, 0], [0, 0, 0, 0, 2]], dtype=object)
     matrix = turn @ np.diag([1, 1, 0, 2, 2]).astype(object) @ turn.T  # turn @ turn.T is 4 times the identity
     matrix[4, 4] = 10
