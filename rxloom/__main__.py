@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from rxloom.plans import analytics, calendar, feeds, history, inventory, layout, patients, sales
+from rxloom.plans import analytics, calendar, feeds, history, inventory, layout, matches, patients, sales
 
-MODULES = [patients, history, calendar, inventory, sales, layout, analytics, feeds]
+MODULES = [patients, history, calendar, inventory, sales, layout, analytics, feeds, matches]
 
 
 def jobs() -> dict[str, object]:

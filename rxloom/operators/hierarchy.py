@@ -48,3 +48,24 @@ def ultimate_parent(master: DataFrame, node: str = "tps_entity_id", parent: str
             break
     return done.select(F.col("id").alias(node), "ultimate_parent_id",
                        F.col("depth").cast("int"), F.col("cycle").cast("int"))
+
+
+def ancestors(master: DataFrame, node: str = "tps_entity_id", parent: str = "parent_org_id") -> DataFrame:
+    """Every (``id``, ``ancestor``) where following parent links from ``id`` leads to ``ancestor``, itself included.
+
+    Links to parents missing from ``master`` end a path; in a cycle every member
+    is an ancestor of every other.  Each round doubles the length of the links, so
+    a chain of a thousand organisations takes ten rounds, one more to see its end.
+    """
+    ensure_checkpoint_dir(master.sparkSession)
+    known = master.select(F.col(node).alias("to"))
+    links = master.select(F.col(node).alias("id"), F.col(parent).alias("to")).join(known, "to", "left_semi").select("id", "to")
+    pairs = master.select(F.col(node).alias("id"), F.col(node).alias("ancestor"))
+    size = 0
+    while (grown := pairs.count()) > size:
+        size = grown
+        further = links.join(pairs.withColumnRenamed("id", "to"), "to").select("id", "ancestor")
+        pairs = pairs.union(further).distinct().checkpoint()
+        onwards = links.select(F.col("id").alias("to"), F.col("to").alias("end"))
+        links = links.join(onwards, "to").select("id", F.col("end").alias("to")).checkpoint()
+    return pairs

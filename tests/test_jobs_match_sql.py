@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["patients", "history", "calendar", "inventory", "sales", "layout", "analytics", "feeds"]
+MODULES = ["patients", "history", "calendar", "inventory", "sales", "layout", "analytics", "feeds", "matches"]
 
 
 def _cases():
