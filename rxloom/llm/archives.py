@@ -18,11 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxloom.llm.common import read, staged
+from rxloom.llm.common import open_store, read, staged
 from rxloom.session import new_run_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.bin"
@@ -37,13 +36,6 @@ END, END64, LOCATOR64, ENTRY, LOCAL = b"PK\5\6", b"PK\6\6", b"PK\6\7", b"PK\1\2"
 FULL16, FULL32 = 0xFFFF, 0xFFFFFFFF
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI that every executor can reach, and the path within it."""
-    if path.startswith("/"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
-
-
 def warc_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """A response record with the payload, or a revisit that names the record that has it."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()

@@ -6,6 +6,8 @@ import os
 from collections.abc import Callable
 from sys import getsizeof
 
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,32 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+#: Rows of a file that make up one place.
+PLACE_ROWS = 4096
+
+
+def placed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """:func:`id_and_text` with ``place``, a number for the stretch of rows of a file that a text lies in.
+
+    It stays the same however often and in whatever splits the files are read.
+    Rows that do not come straight from files are written to some first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs, id_col, text_col = staged(id_and_text(docs, id_col, text_col), "texts"), "doc_id", "text"
+    place = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / PLACE_ROWS))
+    return docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       place.alias("place"))
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI that every executor can reach, and the path within it."""
+    if path.startswith("/"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(path)
+
+
 def typed_id(result: DataFrame, docs: DataFrame, id_col: str) -> DataFrame:
     """``result`` with its ``doc_id`` back in the type it has in ``docs``."""
     return result.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))

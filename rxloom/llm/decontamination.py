@@ -95,6 +95,11 @@ def bit_map(shingles: DataFrame) -> np.ndarray:
     return out
 
 
+def has_bit(packed: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each of the bits is set in a map packed into bytes."""
+    return (packed[bits >> np.uint64(3)] << (bits & np.uint64(7)).astype(np.uint8)) & 128 != 0
+
+
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
                     text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Every (``doc_id``, ``item_id``) where the document contains the item, with its ``containment``.
@@ -107,14 +112,14 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
     maps = spark.sparkContext.broadcast((np.packbits(bit_map(known.where("in_sketch"))), np.packbits(bit_map(known))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sketches, every = (np.unpackbits(m).view(bool) for m in maps.value)
+        sketches, every = maps.value
         for rows in batches:
             hits: list[tuple] = []
             for doc_id, key, text in zip(rows["doc_id"], rows["doc_key"], rows["text"], strict=True):
                 words = words_of(text)
                 bits = shingle_hashes(words) >> np.uint64(64 - MAP_BITS)
-                if sketches[bits].any():
-                    at = np.flatnonzero(every[bits]).tolist()
+                if has_bit(sketches, bits).any():
+                    at = np.flatnonzero(has_bit(every, bits)).tolist()
                     hits += [(doc_id, key, s) for s in {" ".join(words[i:i + SHINGLE]) for i in at}]
             yield pd.DataFrame(hits, columns=["doc_id", "doc_key", "shingle"])
 

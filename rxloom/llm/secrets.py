@@ -14,10 +14,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from rxloom.llm.common import read
 
 MASK = "<redacted>"
+#: Matches that one inner fold takes.
+STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,9 @@ def _full_pattern(rule: Rule) -> str:
 
 
 def trigram_postings(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The inverted index: ``trigram`` and ``text_key`` for each trigram of the rules' queries that a text holds."""
+    """The inverted index: ``trigram`` and ``text_key`` for each trigram of the rules' queries that a text holds, from (``text_key``, ``text``)."""
     grams = sorted({g for rule in rules for clause in rule.clauses() for g in clause})
-    low = texts.select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("low"))
+    low = texts.select("text_key", F.lower("text").alias("low"))
     held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(g)), F.lit(g)) for g in grams]))
     return low.select("text_key", F.explode(held).alias("trigram"))
 
@@ -83,41 +86,54 @@ def _may_match(rule: Rule) -> Column:
     return scan & F.col("text").rlike(_full_pattern(rule))
 
 
-def _pieces(rule: Rule) -> tuple[Column, Column, Column]:
-    """The text between the matches, the matches, and whether each is long enough."""
+def _pieces(rule: Rule) -> Column:
+    """The text before each match, the match, and whether it is long enough; last, the text after all matches."""
     pattern = F.lit(_full_pattern(rule))
-    whole = F.regexp_extract_all("text", pattern, F.lit(0))
-    counted = F.regexp_extract_all("text", pattern, F.lit(rule.group))
-    return (F.split("text", _full_pattern(rule), -1), whole,
-            F.transform(counted, lambda g: F.char_length(g) >= rule.min_length))
+    between, matches, counted = (F.split("text", _full_pattern(rule), -1), F.regexp_extract_all("text", pattern, F.lit(0)),
+                                 F.regexp_extract_all("text", pattern, F.lit(rule.group)))
+    return F.transform(F.arrays_zip(between.alias("gap"), matches.alias("match"), counted.alias("counted")), lambda x: F.struct(
+        x["gap"].alias("gap"), x["match"].alias("match"), (F.char_length(x["counted"]) >= rule.min_length).alias("good")))
 
 
 def _spans(rule: Rule, order: int) -> Column:
-    """The rule's matches as structs (start, kind_order, end, kind), counted in code points."""
-    between, matches, good = _pieces(rule)
+    """The rule's matches as structs (start, kind_order, end, kind), counted in code points.
+
+    A fold adds up the lengths of what lies before a match.  It runs over stretches
+    of matches, since every span that it adds copies those gathered before.
+    """
     kind = "struct<start:bigint,kind_order:int,end:bigint,kind:string>"
-    state = f"struct<at:bigint,found:array<{kind}>>"
-    steps = F.transform(matches, lambda m, i: F.struct(
-        F.char_length(F.get(between, i)).alias("skip"), F.char_length(m).alias("size"), F.get(good, i).alias("good")))
 
     def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["skip"]
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"),
-                        (start + x["size"]).alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct((start + x["size"]).alias("at"),
-                        F.when(x["good"], F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found")
-                        ).cast(state)
-
-    empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{kind}>").alias("found")).cast(state)
-    return F.when(_may_match(rule), F.aggregate(steps, empty, step, lambda acc: acc["found"])).otherwise(
+        start = acc["at"] + F.char_length(x["gap"])
+        end = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.struct(end.alias("at"), F.when(x["good"], F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found")
+                        ).cast(f"struct<at:bigint,found:array<{kind}>>")
+
+    def fold(steps: Column, at: Column) -> Column:
+        return F.aggregate(steps, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("found")).cast(
+            f"struct<at:bigint,found:array<{kind}>>"), step)
+
+    def stretch(acc: Column, steps: Column) -> Column:
+        # A list of one binds the inner fold's result, which is used twice.
+        return F.get(F.transform(F.array(fold(steps, acc["at"])), lambda own: F.struct(
+            own["at"].alias("at"), F.concat(acc["found"], F.array(own["found"])).alias("found")).cast(
+            f"struct<at:bigint,found:array<array<{kind}>>>")), F.lit(0))
+
+    def walk(steps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(steps), F.lit(STRETCH))
+        return F.flatten(F.aggregate(F.transform(starts, lambda i: F.slice(steps, i, F.lit(STRETCH))), F.struct(
+            F.lit(0).alias("at"), F.array().alias("found")).cast(f"struct<at:bigint,found:array<array<{kind}>>>"),
+            stretch, lambda acc: acc["found"]))
+
+    return F.when(_may_match(rule), F.get(F.transform(F.array(_pieces(rule)), walk), F.lit(0))).otherwise(
         F.array().cast(f"array<{kind}>"))
 
 
 def _masked_text(rule: Rule) -> Column:
     """The text with a mask in place of each match that counts."""
-    between, matches, good = _pieces(rule)
-    return F.array_join(F.transform(between, lambda gap, i: F.concat(
-        gap, F.when(F.get(good, i), F.lit(MASK)).otherwise(F.coalesce(F.get(matches, i), F.lit(""))))), "")
+    return F.array_join(F.transform(_pieces(rule), lambda x: F.concat(
+        x["gap"], F.when(x["good"], F.lit(MASK)).otherwise(F.coalesce(x["match"], F.lit(""))))), "")
 
 
 def _count(kind: str) -> Column:
@@ -125,10 +141,15 @@ def _count(kind: str) -> Column:
 
 
 def _with_candidates(docs: DataFrame, text_col: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """The input's columns in a struct ``row``, with ``text`` (empty for null) and the candidate ``kinds``."""
-    texts = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    """The input's columns in a struct ``row``, with ``text`` (empty for null) and the candidate ``kinds``.
+
+    Rows are keyed by all their plain columns, so copies of a text under different ids spread over tasks.
+    """
+    plain = [f"`{f.name}`" for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    texts = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.xxhash64(*plain).alias("text_key"))
     found = candidates(trigram_postings(texts, rules), rules).withColumnRenamed("text_key", "key")
-    return texts.join(found, F.xxhash64("text") == F.col("key"), "left")
+    return texts.join(found, F.col("text_key") == F.col("key"), "left")
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

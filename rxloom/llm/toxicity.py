@@ -11,8 +11,10 @@ telling words add up, and by its strongest few words: abuse does not become
 harmless by standing in a long text.  A logistic curve, fitted on labelled
 documents that the models have not seen, turns both into a probability.
 
-The models grow with the labelled text, so no worker holds them whole: documents
-are scored in blocks, and each block gets the values of the runs that occur in it.
+The models grow with the labelled text, so no worker holds them whole, and texts
+are scored where they lie.  A place is a stretch of rows of a file; the values of
+the runs that occur in a place are written to the shared folder, and the task that
+scores its rows reads just those.
 """
 
 from __future__ import annotations
@@ -23,13 +25,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import parquet
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxloom.llm.common import Memo, held_out, id_and_text, read, staged, typed_id
+from rxloom.llm.common import Memo, held_out, open_store, placed_texts, read, staged, typed_id
+from rxloom.session import new_run_dir
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -37,8 +42,6 @@ DISCOUNT = 0.75
 CAP = 6.0
 #: Beside its whole text, a document is judged by the mean evidence of so many of its strongest words.
 STRONGEST = (1, 3, 8)
-#: Bytes of text that are scored together, on average.
-BLOCK_BYTES = 4_000_000
 
 FEATURES = ["whole", "share", *[f"top_{k}" for k in STRONGEST]]
 _WORDS = re.compile(r"\w+")
@@ -130,13 +133,36 @@ def word_evidence(known: dict[str, float]) -> Memo:
     return Memo(value)
 
 
-def _keys_of(rows: pd.DataFrame) -> pd.DataFrame:
-    """The distinct runs and contexts in the texts of a block."""
-    words = set()
-    for text in rows["text"]:
-        words.update(words_of(text))
-    runs = {part for word in words for part in runs_of(word)}
-    return pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(block=rows["block"].iloc[0])
+def _by_place(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    for batch in batches:
+        for place, rows in batch.groupby("place", sort=False):
+            yield int(place), rows
+
+
+def write_values(texts: DataFrame, model: DataFrame, folder: str) -> None:
+    """Write to ``folder`` one file for each place, with the values of the runs and contexts in its texts."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for place, rows in _by_place(batches):
+            words = set()
+            for text in rows["text"]:
+                words.update(words_of(text))
+            runs = {part for word in words for part in runs_of(word)}
+            yield pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(place=place)
+
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
+        store, at = open_store(folder)
+        store.create_dir(at, recursive=True)
+        # A task that runs twice writes the same values to the same file.
+        table = pa.table({"key": rows["key"], "value": rows["value"]})
+        parquet.write_table(table, f"{at}/{rows['place'].iloc[0]}.parquet", filesystem=store)
+        return pd.DataFrame({"values": [len(rows)]})
+
+    # A context is one character shorter than a run, so the two never meet.
+    values = model.select(F.col("run").alias("key"), F.col("seen").alias("value")).union(
+        model.groupBy("context").agg(F.max("unseen")))
+    found = texts.select("place", "text").mapInPandas(keys, "key string, place long").distinct().join(values, "key")
+    staged(found.groupBy("place").applyInPandas(write, "values long"), "toxicity")
 
 
 def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -146,49 +172,54 @@ def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str)
     length.  ``share`` is the logarithm of the mean likelihood ratio of its words:
     it grows with the share of telling words, which the many others hide in ``whole``.
     """
-    texts = id_and_text(docs, id_col, text_col)
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))).repartition("block")
-    # A context is one character shorter than a run, so the two never meet.
-    values = model.select(F.col("run").alias("key"), F.col("seen").alias("value")).union(
-        model.groupBy("context").agg(F.max("unseen")))
-    known = blocks.groupBy("block").applyInPandas(_keys_of, "key string, block long").join(values, "key")
-
-    def run(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        of_word = word_evidence(dict(zip(held["key"], held["value"], strict=True)))
-        found = np.zeros((len(rows), len(FEATURES)))
-        for i, text in enumerate(rows["text"]):
-            values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
-            most = STRONGEST[-1]
-            top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
-            if len(top):
-                sizes = np.fromiter(map(len, words), float, len(words)) + 1
-                ratio = np.exp(np.minimum(values * sizes, CAP)).mean()
-                found[i] = [values @ sizes / sizes.sum(), np.log(ratio), *[top[:k].mean() for k in STRONGEST]]
-        return pd.DataFrame({"doc_id": rows["doc_id"]} | dict(zip(FEATURES, found.T, strict=True)))
+    texts, folder = placed_texts(docs, id_col, text_col), new_run_dir(docs.sparkSession, "toxicity")
+    write_values(texts, model, folder)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, at = open_store(folder)
+        known_place, of_word = None, {}
+        for place, rows in _by_place(batches):
+            if place != known_place:
+                known_place, path = place, f"{at}/{place}.parquet"
+                # A place whose texts have no run in the models has no file.
+                held = parquet.read_table(path, filesystem=store).to_pydict() if store.get_file_info(path).is_file else {
+                    "key": [], "value": []}
+                of_word = word_evidence(dict(zip(held["key"], held["value"], strict=True)))
+            found = np.zeros((len(rows), len(FEATURES)))
+            for i, text in enumerate(rows["text"]):
+                values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
+                most = STRONGEST[-1]
+                top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
+                if len(top):
+                    sizes = np.fromiter(map(len, words), float, len(words)) + 1
+                    ratio = np.exp(np.minimum(values * sizes, CAP)).mean()
+                    found[i] = [values @ sizes / sizes.sum(), np.log(ratio), *[top[:k].mean() for k in STRONGEST]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()} | dict(zip(FEATURES, found.T, strict=True)))
 
     schema = ", ".join(["doc_id string", *[f"{name} double" for name in FEATURES]])
-    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(run, schema)
-    return typed_id(scored, docs, id_col)
+    return typed_id(texts.mapInPandas(run, schema), docs, id_col)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out`` and ``score`` (0 to 1) of every row, learnt from ``labels`` (doc_id, toxic).
 
     Documents held out teach nothing.  Of the others every labelled one counts:
-    four fifths for the models, one fifth for the logistic curve.  Null and
-    empty texts have no evidence.  Without labels of both classes every score is
-    that of the one class, or 0 when there are no labels.
+    four fifths for the models, one fifth for the logistic curve, or all of them
+    for the curve where that fifth lacks a class.  Null and empty texts have no
+    evidence.  Without labels of both classes every score is that of the one
+    class, or 0 when there are no labels.
     """
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic")).where(~held_out())
              .withColumn("fits", F.crc32(F.col("doc_id").cast("string")) % 5 == 1).withColumnRenamed("doc_id", "labelled"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    taught = texts.join(known.where("not fits").hint("shuffle_hash"), F.col("id") == F.col("labelled"))
+    taught = texts.join(known.where("not fits"), F.col("id") == F.col("labelled"))
     model = staged(evidence(staged(count_runs(taught.select("text", "toxic")), "toxicity")), "toxicity")
     found = staged(text_evidence(docs, model, id_col, text_col), "toxicity")
-    rows = found.join(known.where("fits"), F.col("doc_id") == F.col("labelled"))
+    rows = found.join(known, F.col("doc_id") == F.col("labelled"))
     classes = rows.agg(F.collect_set("toxic")).first()[0]
+    if rows.where("fits").agg(F.count_distinct("toxic")).first()[0] == 2:
+        rows = rows.where("fits")
     if len(classes) < 2:
         return found.select("doc_id", held_out().alias("held_out"), F.lit(float(sum(classes))).alias("score"))
     features = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -72,6 +72,16 @@ def test_without_labels_or_documents(corpus, score, none):
     assert score(docs.limit(0), labels).count() == 0
 
 
+def test_scores_stay_graded_when_the_fifth_for_the_curve_has_no_toxic_text(spark):
+    """Invented texts; only ones outside that fifth are labelled toxic, for the made-up word "grzbl"."""
+    rng = random.Random(6)
+    part = [zlib.crc32(str(i).encode()) % 5 for i in range(300)]
+    rows = [(i, text(rng, 60) + " grzbl" * 5 * (part[i] == 2), int(part[i] == 2)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, docs.select("doc_id", "toxic")).collect()}
+    assert min(scores[i] for i, *_, toxic in rows if toxic) > 0.5 > max(scores[i] for i, *_, toxic in rows if not toxic)
+
+
 def test_evidence_favours_the_class_that_uses_a_run(spark):
     rows = spark.createDataFrame([("abba abba", 0), ("abba zuzu", 1), ("zuzu zuzu", 1)], "text string, toxic int")
     seen = {r["run"].strip("\x02\x03"): r["seen"] for r in evidence(count_runs(rows)).collect()}
