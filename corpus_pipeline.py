@@ -21,9 +21,8 @@ from rxloom.llm.toxicity import score_toxicity
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``rejected`` (column ``doc_id``)."""
-    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("gone"), "left_anti")
+    """The documents whose id is not among ``rejected`` (column ``doc_id``); those without an id stay."""
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
