@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,17 @@ def words_of(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
+def count_words(texts: Iterable[str]) -> Counter:
+    """How often each word occurs; what stands between white space is counted first, since much of it repeats."""
+    chunks, words = Counter(), Counter()
+    for text in texts:
+        chunks.update(text.split())
+    for chunk, n in chunks.items():
+        for word in words_of(chunk):
+            words[word] += n
+    return words
+
+
 def runs_of(word: str) -> list[str]:
     """The runs of ``ORDER`` characters that end at each character of the word and at its end."""
     padded = "\x02" * (ORDER - 1) + word + "\x03"
@@ -67,10 +79,7 @@ def count_runs(docs: DataFrame) -> DataFrame:
         for rows in batches:
             counts = (Counter(), Counter())
             for toxic in (0, 1):
-                words = Counter()
-                for text in rows["text"][rows["toxic"] == toxic]:
-                    words.update(words_of(text))
-                for word, n in words.items():
+                for word, n in count_words(rows["text"][rows["toxic"] == toxic]).items():
                     for part in runs_of(word):
                         counts[toxic][part] += n
             every = list(counts[0].keys() | counts[1].keys())
@@ -121,16 +130,24 @@ def evidence(counts: DataFrame) -> DataFrame:
 
 
 def word_evidence(known: dict[str, float]) -> Memo:
-    """Length-normalised log-likelihood difference of a word, remembered; ``known`` has the values of runs and contexts."""
+    """For a chunk without white space, the length-normalised log-likelihood difference and the size of each of its words.
+
+    They follow each other in one tuple, and chunks are remembered; ``known`` has
+    the values of runs and contexts.
+    """
+    get = known.get
 
-    def value(word: str) -> float:
-        total = 0.0
-        for part in runs_of(word):
-            x = known.get(part)
-            total += known.get(part[:-1], 0.0) if x is None else x
-        return total / (len(word) + 1)
+    def values(chunk: str) -> tuple[float, ...]:
+        found: list[float] = []
+        for word in words_of(chunk):
+            total = 0.0
+            for part in runs_of(word):
+                x = get(part)
+                total += get(part[:-1], 0.0) if x is None else x
+            found += (total / (len(word) + 1), len(word) + 1)
+        return tuple(found)
 
-    return Memo(value)
+    return Memo(values)
 
 
 def _by_place(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -144,10 +161,7 @@ def write_values(texts: DataFrame, model: DataFrame, folder: str) -> None:
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for place, rows in _by_place(batches):
-            words = set()
-            for text in rows["text"]:
-                words.update(words_of(text))
-            runs = {part for word in words for part in runs_of(word)}
+            runs = {part for word in count_words(rows["text"]) for part in runs_of(word)}
             yield pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(place=place)
 
     def write(rows: pd.DataFrame) -> pd.DataFrame:
@@ -187,11 +201,11 @@ def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str)
                 of_word = word_evidence(dict(zip(held["key"], held["value"], strict=True)))
             found = np.zeros((len(rows), len(FEATURES)))
             for i, text in enumerate(rows["text"]):
-                values = np.fromiter(map(of_word.__getitem__, words := words_of(text)), float, len(words))
+                pairs = chain.from_iterable(map(of_word.__getitem__, text.split()))
+                values, sizes = np.fromiter(pairs, float).reshape(-1, 2).T
                 most = STRONGEST[-1]
                 top = np.sort(np.partition(values, -most)[-most:] if len(values) > most else values)[::-1]
                 if len(top):
-                    sizes = np.fromiter(map(len, words), float, len(words)) + 1
                     ratio = np.exp(np.minimum(values * sizes, CAP)).mean()
                     found[i] = [values @ sizes / sizes.sum(), np.log(ratio), *[top[:k].mean() for k in STRONGEST]]
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()} | dict(zip(FEATURES, found.T, strict=True)))
