@@ -409,8 +409,9 @@ def name_dimensions(fact: DataFrame, lookups: DataFrame, prescribers: DataFrame)
     """Left-join the channel, measure, program, feed and prescriber dimensions.
 
     ``lookups`` holds the code lists in one table, keyed by list name, ':' and id.
-    Organisations have no prescriber id.  An id that a dimension lists twice takes
-    its smallest values, so fact rows never multiply.
+    The fact keeps the channel and measure ids that the dimensions know; others
+    become NULL.  Organisations have no prescriber id.  An id that a dimension
+    lists twice takes its smallest values, so fact rows never multiply.
     """
     entries = lookups.groupBy("lookup_key").agg(F.min("code").alias("_code"), F.min("name").alias("_name"))
     out = fact
@@ -419,7 +420,10 @@ def name_dimensions(fact: DataFrame, lookups: DataFrame, prescribers: DataFrame)
         entry = entries.select(F.col("lookup_key").alias("_key"), F.col("_name").alias(f"{name}_name"),
                                *([F.col("_code").alias("program_code")] if name == "program" else []))
         key = F.concat(F.lit(f"{listed}:"), F.col(id_col).cast("string"))
-        out = out.join(entry, key == F.col("_key"), "left").drop("_key")
+        out = out.join(entry, key == F.col("_key"), "left")
+        if name in ("channel", "measure"):
+            out = out.withColumn(id_col, F.when(F.col("_key").isNotNull(), F.col(id_col)))
+        out = out.drop("_key")
     known = prescribers.groupBy(F.col("prescriber_id").alias("_pid")).agg(
         F.min("customer_id").alias("prescriber_customer_id"),
         F.max(F.coalesce(norm_code("is_restricted"), F.lit("N"))).alias("is_restricted_prescriber"))

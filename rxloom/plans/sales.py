@@ -426,9 +426,11 @@ names AS (SELECT product_id AS pid, min(product_name) AS product_name, min(brand
           FROM products GROUP BY product_id),
 attrs AS (SELECT product_id AS aid, coalesce(mkt_cd, '') AS amkt, min(inclusion_ind) AS inclusion_ind, min(pack_size) AS pack_size
           FROM products GROUP BY product_id, coalesce(mkt_cd, ''))
-SELECT s.row_id, s.source_transaction_id, s.datafeed_id, n.pid AS product_id, s.measure_id, s.transaction_date,
+SELECT s.row_id, s.source_transaction_id, s.datafeed_id, n.pid AS product_id,
+       CASE WHEN EXISTS (SELECT 1 FROM lookups l WHERE l.lookup_key = 'measure:' || s.measure_id) THEN s.measure_id END AS measure_id, s.transaction_date,
        CAST(s.qty AS DECIMAL(38, 8)) AS qty, s.is_new_patient, s.is_new_fill, s.entity_id, s.entity_type_id,
-       s.payer_id, s.program_id, s.is_excluded, s.ddd_indication, s.channel_id, s.product_key, s.ndc,
+       s.payer_id, s.program_id, s.is_excluded, s.ddd_indication,
+       CASE WHEN EXISTS (SELECT 1 FROM lookups l WHERE l.lookup_key = 'channel:' || s.channel_id) THEN s.channel_id END AS channel_id, s.product_key, s.ndc,
        s.ddd_factor, s.patient_equivalence_factor, s.dose_units, s.confidence_level, s.split_methodology,
        s.mkt AS mkt_cd, CAST(NULL AS VARCHAR) AS org_type_desc, CAST(NULL AS VARCHAR) AS outlet_subcat_code,
        n.product_name, n.brand_name, a.inclusion_ind, a.pack_size,

@@ -469,7 +469,9 @@ def test_dimensions_never_multiply_sales(spark):
                                      ("program:2", "P2", "Bridge"), ("import_feed:4301", "x.y", "Outlets")],
                                     "lookup_key string, code string, name string")
     people = spark.createDataFrame([(7, "C7", " y"), (7, "C7", None)], "prescriber_id long, customer_id string, is_restricted string")
-    rows = S.name_dimensions(fact, lookups, people).orderBy("row_id").drop(*fact.columns).collect()
+    named = S.name_dimensions(fact, lookups, people).orderBy("row_id")
+    assert [(r["channel_id"], r["measure_id"]) for r in named.collect()] == [(3, 1), (None, None), (3, 1)]
+    rows = named.drop(*fact.columns).collect()
     assert [tuple(r) for r in rows] == [
         ("DDD", "Units", "Bridge", "P2", "Outlets", 7, "C7", "Y"),
         (None,) * 8,
