@@ -44,6 +44,9 @@ CAP = 6.0
 #: Beside its whole text, a document is judged by the mean evidence of so many of its strongest words.
 STRONGEST = (1, 3, 8)
 
+#: Memory for remembered chunks: most of those in one place fit, and few are shared between places.
+CHUNK_BYTES = 128 << 20
+
 FEATURES = ["whole", "share", *[f"top_{k}" for k in STRONGEST]]
 _WORDS = re.compile(r"\w+")
 
@@ -140,14 +143,14 @@ def word_evidence(known: dict[str, float]) -> Memo:
     def values(chunk: str) -> tuple[float, ...]:
         found: list[float] = []
         for word in words_of(chunk):
-            total = 0.0
-            for part in runs_of(word):
-                x = get(part)
-                total += get(part[:-1], 0.0) if x is None else x
-            found += (total / (len(word) + 1), len(word) + 1)
+            runs = runs_of(word)
+            of_runs = [*map(get, runs)]
+            if None in of_runs:
+                of_runs = [get(run[:-1], 0.0) if x is None else x for run, x in zip(runs, of_runs, strict=True)]
+            found += (sum(of_runs) / len(runs), len(runs))
         return tuple(found)
 
-    return Memo(values)
+    return Memo(values, CHUNK_BYTES)
 
 
 def _by_place(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -161,7 +164,9 @@ def write_values(texts: DataFrame, model: DataFrame, folder: str) -> None:
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for place, rows in _by_place(batches):
-            runs = {part for word in count_words(rows["text"]) for part in runs_of(word)}
+            chunks = {chunk for text in rows["text"] for chunk in text.split()}
+            words = set(chain.from_iterable(map(words_of, chunks)))
+            runs = set(chain.from_iterable(map(runs_of, words)))
             yield pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(place=place)
 
     def write(rows: pd.DataFrame) -> pd.DataFrame:
