@@ -39,6 +39,10 @@ ROLES = frozenset("navigation banner contentinfo complementary search dialog ale
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
                     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|"
                     r"sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])", re.IGNORECASE)
+# Reader comments are often articles of their own, with one of these words first in a class.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|repl(?:y|ies)|disqus)(?:$|[\s_-])", re.IGNORECASE)
+# These hold an article's own text: only a class or id that is such a word and no more marks them.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figure figcaption table".split())
 # The article itself may carry such a word, as in "article has-sidebar".
 KEPT = frozenset({"html", "body", "main", "article"})
 ARTICLES = frozenset({"main", "article"})
@@ -52,7 +56,7 @@ class Node:
     """
 
     __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total",
-                 "marked", "depth", "above", "within", "plain")
+                 "marked", "depth", "above", "within", "plain", "comments")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
@@ -64,6 +68,7 @@ class Node:
         # Articles around it, articles in it, and characters in it outside of links.
         self.above = parent.above + (parent.tag in ARTICLES) if parent else 0
         self.within = self.plain = 0
+        self.comments = False
 
 
 class Page(HTMLParser):
@@ -93,12 +98,18 @@ class Page(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
         skipped = self.at.skipped or tag in SKIPPED
-        marked = tag == "form"
-        if attrs and not skipped and tag not in KEPT:
+        marked, comments = tag == "form", False
+        if attrs and not skipped and (tag not in KEPT or tag == "article"):
             found = dict(attrs)
-            skipped = "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES
-            marked = marked or bool(MARKED.search(f"{found.get('class') or ''} {found.get('id') or ''}"))
+            names = [found.get("class") or "", found.get("id") or ""]
+            comments = any(map(COMMENTS.search, names)) and tag not in TEXTS
+            if tag == "article":
+                skipped = comments
+            else:
+                skipped = "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES
+                marked = marked or any(map(MARKED.fullmatch if tag in TEXTS else MARKED.search, names))
         node = Node(tag, self.at, skipped)
+        node.comments = comments
         if marked and not skipped:
             node.marked, node.depth = node, node.depth + 1
         self.at.children.append(node)
@@ -154,7 +165,7 @@ def _without_marked(nodes: list[Node]) -> list[Node]:
             around = node.parent.marked
             alone, most = free == node.above, 2 * node.plain > nodes[0].plain
             node.skipped = (around is not None and around.skipped) or not (
-                (node.within and alone) or (most and (node.within or alone)))
+                (node.within and alone and not node.comments) or (most and (node.within or alone)))
     return [n for n in nodes if n.marked is None or not n.marked.skipped]
 
 
@@ -200,6 +211,24 @@ def _article(nodes: list[Node]) -> Node:
     return best
 
 
+def _is_inside(node: Node | None, outer: Node) -> bool:
+    while node is not None and node is not outer:
+        node = node.parent
+    return node is outer
+
+
+def _title(article: Node, nodes: list[Node]) -> list[str]:
+    """The heading that stands before the article in the element around both, if it has none of its own."""
+    around = article.parent
+    if around is None or around.tag in ("html", "body") or article.tag in ARTICLES:
+        return []
+    before = around.children[:next(i for i, child in enumerate(around.children) if child is article)]
+    headings = [child for child in before if isinstance(child, Node) and child.tag == "h1" and not child.skipped]
+    if not headings or any(node.tag == "h1" and _is_inside(node, article) for node in nodes):
+        return []
+    return _blocks(headings[-1])
+
+
 def _blocks(article: Node) -> list[str]:
     """The texts of the article's blocks in page order, white space collapsed, without empty ones."""
     blocks: list[list[str]] = [[]]
@@ -227,7 +256,10 @@ def main_text(html: str) -> str:
         return ""
     nodes = _without_marked(Page(html).nodes)
     _measure(nodes)
-    return "\n\n".join(_blocks(_article(nodes))) if nodes[0].chars else ""
+    if not nodes[0].chars:
+        return ""
+    article = _article(nodes)
+    return "\n\n".join(_title(article, nodes) + _blocks(article))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

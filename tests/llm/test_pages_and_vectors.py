@@ -32,6 +32,12 @@ PROSE = "The river rose in the night and by morning the lower road was gone, so
      f"{PROSE}\n\n{PROSE}"),
     (f"<main><article><p>{PROSE}</p></article><div class=related><article>Next: the ridge</article></div></main>", PROSE),
     (f"<article><ul><li>One<li>Two</ul><p>{PROSE} <a href=x>link</a> end</p></article></div></p>", f"One\n\nTwo\n\n{PROSE} link end"),
+    (f"<article><h1>A</h1><p>{PROSE}</p><section class=comments><article class='comment odd'><p>{PROSE} I agree</p></article>"
+     f"<article><p>Me too</p></article></section></article><article class=comment-7><p>{PROSE} No</p></article>", f"A\n\n{PROSE}"),
+    (f"<article class='post has-comments'><h2 id=related-work>Related work</h2><p class='market share'>{PROSE}</p><p class=ad>Buy</p></article>",
+     f"Related work\n\n{PROSE}"),
+    (f"<body><h1>The Gazette</h1><div><h1>High water</h1><div class=post><p>{PROSE}</p><p>{PROSE}</p></div></div></body>",
+     f"High water\n\n{PROSE}\n\n{PROSE}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
