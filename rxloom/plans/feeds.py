@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxloom.functions.codes import norm_code
+from rxloom.functions.keys import ndc11, outlet_crosswalk_key, pad_key, pad_width
+from rxloom.functions.numbers import decimal_text
 from rxloom.operators import sales as S
 from rxloom.sources.tables import Tables
 
@@ -77,6 +80,64 @@ FROM wanted w JOIN lookups l
  AND w.name = CASE w.listed WHEN 'import_feed' THEN split_part(l.code, '.', -1) ELSE l.code END
 """
 
+def _in(rows: DataFrame, key: Column, known: DataFrame, name: str) -> DataFrame:
+    """Adds the flag ``name``: whether ``key`` is among the values of the one column of ``known``."""
+    held = known.toDF("_known").distinct().withColumn(name, F.lit(True))
+    return rows.join(held, key == F.col("_known"), "left").drop("_known").withColumn(name, F.col(name).isNotNull())
+
+
+def sales_feed_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and units of the outlet feeds by what keeps them out of the sales fact, or 'kept'.
+
+    Rows are summed up by the keys that decide before those are looked up, so a
+    busy outlet is looked up once per product.
+    """
+    t = Tables(spark, base_dir)
+    width = pad_width(t.products, "product_key")
+
+    def summed(table: DataFrame, keys: list, units: Column) -> DataFrame:
+        return table.groupBy(*keys).agg(F.count("*").alias("feed_rows"),
+                                        F.sum(F.coalesce(units, F.lit(0)).cast("decimal(30,6)")).alias("units"))
+
+    def outcome(rows: DataFrame, *losses: tuple[str, Column]) -> DataFrame:
+        label = F.lit("kept")
+        for name, lost in reversed(losses):
+            label = F.when(lost, F.lit(name)).otherwise(label)
+        return rows.select("datafeed_id", label.alias("outcome"), "feed_rows", "units")
+
+    def outlets(feed: int) -> DataFrame:
+        return S.crosswalk(t.outlet_ids, feed).select("crosswalk_key")
+
+    legacy = summed(t.ddd_outlet_sales, ["datafeed_id", F.col("transaction_date").isNull().alias("undated"), "product_group",
+                                         outlet_crosswalk_key("outlet_number", "ins_number").alias("outlet")], decimal_text("qty", 38, 6))
+    sold = t.products.where("mkt_cd = 'OC' or mkt_cd is null").select(pad_key("product_key", width))
+    legacy = _in(_in(legacy, pad_key("product_group", width), sold, "product"), F.col("outlet"), outlets(S.LEGACY_CROSSWALK_FEED), "known")
+    legacy = outcome(legacy, ("feed not loaded", F.col("datafeed_id") != S.LEGACY_FEED), ("no date", F.col("undated")),
+                     ("no product", ~F.col("product")), ("no outlet", ~F.col("known")))
+
+    undated = F.coalesce(F.trim("period"), F.lit("")) == ""
+    rival = summed(t.competitor_outlet_sales, [F.lit(S.COMPETITOR_FEED).alias("datafeed_id"), undated.alias("undated"), "account_id",
+                                               "subcategory", ndc11("ndc").alias("code")], decimal_text("pack_units", 38, 6))
+    market = S.market_products(t.products).where(F.coalesce("mkt_cd", F.lit(S.COMPETITOR_MARKET)) == S.COMPETITOR_MARKET)
+    codes = t.products.select(ndc11("ndc").alias("code"), pad_key("product_key", width).alias("padded_key"))
+    rival = _in(rival, F.col("account_id"), t.outlet_details.select("outlet_number"), "details")
+    rival = _in(rival, F.concat(F.lit("subcategory:"), "subcategory"), t.lookups.select("lookup_key"), "group")
+    rival = _in(rival, F.col("code"), codes.join(market, "padded_key").select("code"), "product")
+    rival = outcome(_in(rival, F.col("account_id"), outlets(S.COMPETITOR_CROSSWALK_FEED), "known"), ("no date", F.col("undated")),
+                    ("no details", ~F.col("details")), ("no subcategory", ~F.col("group")),
+                    ("no product", ~F.col("product")), ("no outlet", ~F.col("known")))
+
+    split = summed(t.ddd_indication_sales, [F.lit(S.INDICATION_FEED).alias("datafeed_id"), "outlet_id", ndc11("ndc").alias("code")],
+                   decimal_text("ddd_p_units", 18, 4) * decimal_text("indication_perc", 12, 4))
+    included = t.products.where((F.col("mkt_cd") == "EC") & (norm_code("inclusion_ind") == "Y")).select(ndc11("ndc"))
+    split = outcome(_in(_in(split, F.col("code"), included, "product"), F.col("outlet_id"), outlets(S.INDICATION_CROSSWALK_FEED), "known"),
+                    ("no product", ~F.col("product")), ("no outlet", ~F.col("known")))
+
+    losses = legacy.union(rival).union(split).groupBy("datafeed_id", "outcome").agg(
+        F.sum("feed_rows").alias("feed_rows"), F.sum("units").cast("decimal(38,6)").alias("units"))
+    return losses.withColumn("row_share", F.col("feed_rows") / F.sum("feed_rows").over(Window.partitionBy("datafeed_id")))
+
+
 COMPETITOR_CTE = """
 subcats AS (SELECT split_part(lookup_key, ':', 2) AS subcat_code, min(name) AS subcat_group
             FROM lookups WHERE lookup_key LIKE 'subcategory:%' GROUP BY 1),
@@ -129,3 +190,39 @@ SELECT CAST(row_number() OVER (ORDER BY period, product_id NULLS FIRST, entity_i
        CAST(NULL AS VARCHAR) AS split_methodology, mkt_cd, org_type_desc, outlet_subcat_code
 FROM agg
 """
+
+SALES_FEED_LOSSES_SQL = """
+WITH w AS (SELECT CAST(max(length(rtrim(product_key))) AS INTEGER) AS w FROM products),
+p AS (SELECT *, right('0000000000' || replace(ndc, '-', ''), 11) AS n11,
+             CASE WHEN length(product_key) <= w.w THEN lpad(product_key, w.w, '0') END AS pk FROM products, w),
+rows_ AS (
+  SELECT datafeed_id, coalesce(try_cast(trim(qty) AS DECIMAL(38, 6)), 0) AS units,
+    CASE WHEN datafeed_id <> 30140 THEN 'feed not loaded' WHEN transaction_date IS NULL THEN 'no date'
+         WHEN NOT EXISTS (SELECT 1 FROM p WHERE (mkt_cd = 'OC' OR mkt_cd IS NULL)
+              AND pk = CASE WHEN length(a.product_group) <= w.w THEN lpad(a.product_group, w.w, '0') END) THEN 'no product'
+         WHEN NOT EXISTS (SELECT 1 FROM outlet_ids o WHERE o.tps_datafeed_id = 5011 AND o.data_provider_unique_identifier =
+              CASE WHEN a.ins_number ILIKE 'NS%' THEN a.outlet_number || '^I' || a.ins_number ELSE a.outlet_number END)
+              THEN 'no outlet' ELSE 'kept' END AS outcome
+  FROM ddd_outlet_sales a, w
+  UNION ALL
+  SELECT 4301, coalesce(try_cast(trim(pack_units) AS DECIMAL(38, 6)), 0),
+    CASE WHEN coalesce(trim(period), '') = '' THEN 'no date'
+         WHEN account_id NOT IN (SELECT outlet_number FROM outlet_details) THEN 'no details'
+         WHEN 'subcategory:' || subcategory NOT IN (SELECT lookup_key FROM lookups) THEN 'no subcategory'
+         WHEN NOT EXISTS (SELECT 1 FROM p JOIN p m ON m.pk = p.pk AND coalesce(m.mkt_cd, 'MM') = 'MM'
+                           AND upper(trim(m.brand)) IN ('TENAVIO', 'VELANTRA', 'BRIVANTA')
+                          WHERE p.n11 = right('0000000000' || replace(c.ndc, '-', ''), 11)) THEN 'no product'
+         WHEN NOT EXISTS (SELECT 1 FROM outlet_ids o WHERE o.tps_datafeed_id = 5012
+                           AND o.data_provider_unique_identifier = c.account_id) THEN 'no outlet' ELSE 'kept' END
+  FROM competitor_outlet_sales c
+  UNION ALL
+  SELECT 4302, coalesce(try_cast(trim(ddd_p_units) AS DECIMAL(18, 4)) * try_cast(trim(indication_perc) AS DECIMAL(12, 4)), 0),
+    CASE WHEN NOT EXISTS (SELECT 1 FROM p WHERE mkt_cd = 'EC' AND upper(trim(inclusion_ind)) = 'Y'
+                           AND n11 = right('0000000000' || replace(i.ndc, '-', ''), 11)) THEN 'no product'
+         WHEN NOT EXISTS (SELECT 1 FROM outlet_ids o WHERE o.tps_datafeed_id = 5013
+                           AND o.data_provider_unique_identifier = i.outlet_id) THEN 'no outlet' ELSE 'kept' END
+  FROM ddd_indication_sales i)
+SELECT datafeed_id, outcome, count(*) AS feed_rows, CAST(sum(units) AS DECIMAL(38, 6)) AS units,
+       count(*) / sum(count(*)) OVER (PARTITION BY datafeed_id) AS row_share
+FROM rows_ GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rxloom.operators.hierarchy import ancestors
+from rxloom.operators.hierarchy import ancestors, ultimate_parent
 from rxloom.operators.matching import event_patterns, next_match, similar_names, within_periods
 from rxloom.operators.stints import therapy_stints
 from rxloom.plans.matches import monthly_patient_sketches, patients_by_month_span
@@ -76,11 +76,13 @@ def test_patterns_take_the_first_fitting_day_of_each_step(spark):
         ("shipped", "won", 1, 1, day(1), day(1)), ("shipped", "early", 1, 1, day(7), day(7))}
 
 
-def test_ancestors_of_a_long_chain_and_of_cycles(spark):
+def test_trees_with_a_long_chain_and_cycles(spark):
     """A chain of 300, a cycle of three with a branch, an organisation that is its own parent, and a missing parent."""
     parent = {n: n + 1 for n in range(300)} | {300: None, 400: 401, 401: 402, 402: 400, 403: 400, 500: 500, 600: 999}
+    master = spark.createDataFrame(list(parent.items()), "tps_entity_id long, parent_org_id long")
+    tops = {row["tps_entity_id"]: tuple(row)[1:] for row in ultimate_parent(master).collect()}
     got = defaultdict(set)
-    for row in ancestors(spark.createDataFrame(list(parent.items()), "tps_entity_id long, parent_org_id long")).collect():
+    for row in ancestors(master).collect():
         assert row["ancestor"] not in got[row["id"]]
         got[row["id"]].add(row["ancestor"])
     for node in parent:
@@ -88,6 +90,7 @@ def test_ancestors_of_a_long_chain_and_of_cycles(spark):
         while parent[path[-1]] in parent and parent[path[-1]] not in path:
             path.append(parent[path[-1]])
         assert got[node] == set(path)
+        assert tops[node] == (path[-1], len(path) - 1, int(parent[path[-1]] in path))
 
 
 def test_month_spans_merge_stored_sketches(spark, sf001):
