@@ -1,22 +1,24 @@
 """Finding secrets in documents with a trigram index, in DataFrame functions only.
 
-Each rule is a regular expression with the literal words that a match must hold,
-as alternatives.  A word implies its trigrams, so a rule's trigram query reads
-"all trigrams of one word, or all of another".  The inverted index lists, per
-trigram of the queries, the texts that hold it; intersecting the lists gives the
-texts that a rule can match at all, and the regular expression runs on those.
-A rule without such words runs on every text.
+Each rule is a regular expression, from which a Boolean query on trigrams is
+derived.  The inverted index lists, per trigram of the queries, the texts that
+hold it; intersecting the lists gives the texts that a rule can match at all, and
+the regular expression runs on those.  A rule without mandatory trigrams runs on
+every text.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from rxloom.llm.common import read
+from rxloom.llm.trigrams import trigram_query
 
 MASK = "<redacted>"
 #: Matches that one inner fold takes.
@@ -25,27 +27,23 @@ STRETCH = 256
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret.
-
-    ``words`` are lower-case literals of which every match holds one, in either
-    case; ``min_length`` is the least length of ``group`` in a match that counts.
-    """
+    """A kind of secret; ``min_length`` is the least length of ``group`` in a match that counts."""
 
     kind: str
     pattern: str
     min_length: int
     group: int = 0
-    words: tuple[str, ...] = field(default=())
 
-    def clauses(self) -> list[list[str]]:
-        """The trigram query: for each word, the trigrams that a text needs."""
-        return [sorted({w[i:i + 3] for i in range(len(w) - 2)}) for w in self.words]
+    @cached_property
+    def query(self) -> list[list[list[str]]]:
+        """Groups of alternative lists of trigrams: a text needs all of one list in each group."""
+        return trigram_query(self.pattern)
 
 
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         12, 2, ("password", "passwd", "secret", "token", "api_key", "apikey")),
-    Rule("access", r"AKIA[A-Z0-9]+", 18, 0, ("akia",)),
+         12, 2),
+    Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]+", 16),
 )
 
@@ -59,9 +57,9 @@ def _full_pattern(rule: Rule) -> str:
 
 def trigram_postings(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The inverted index: ``trigram`` and ``text_key`` for each trigram of the rules' queries that a text holds, from (``text_key``, ``text``)."""
-    grams = sorted({g for rule in rules for clause in rule.clauses() for g in clause})
+    grams = sorted({g for rule in rules for group in rule.query for needed in group for g in needed})
     low = texts.select("text_key", F.lower("text").alias("low"))
-    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(g)), F.lit(g)) for g in grams]))
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(g)), F.lit(g)) for g in grams])).cast("array<string>")
     return low.select("text_key", F.explode(held).alias("trigram"))
 
 
@@ -69,20 +67,21 @@ def candidates(postings: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     """``text_key`` and ``kinds``, the rules whose trigram query the text's postings satisfy.
 
     The lists are intersected by gathering a text's trigrams, at most one of
-    each, and testing every clause on them.
+    each, and testing every group of alternatives on them.
     """
     held = postings.groupBy("text_key").agg(F.collect_set("trigram").alias("held"))
     kinds = []
     for rule in rules:
-        met = F.lit(False)
-        for clause in rule.clauses():
-            met = met | (F.size(F.array_intersect("held", F.array(*map(F.lit, clause)))) == len(clause))
+        met = F.lit(bool(rule.query))
+        for group in rule.query:
+            met = met & reduce(or_, [F.size(F.array_intersect("held", F.array(*map(F.lit, needed)))) == len(needed)
+                                     for needed in group])
         kinds.append(F.when(met, F.lit(rule.kind)))
-    return held.select("text_key", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
+    return held.select("text_key", F.array_compact(F.array(*kinds)).cast("array<string>").alias("kinds")).where(F.size("kinds") > 0)
 
 
 def _may_match(rule: Rule) -> Column:
-    scan = F.lit(True) if not rule.words else F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
+    scan = F.lit(True) if not rule.query else F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
     return scan & F.col("text").rlike(_full_pattern(rule))
 
 
