@@ -96,6 +96,38 @@ def similar_names(left: DataFrame, right: DataFrame, block: str, least: float =
             .where("similarity = _best").drop("_best"))
 
 
+def _runs_of_characters(part: Column, size: int | Column) -> Column:
+    """All stretches of ``size`` characters in ``part``."""
+    size = F.lit(size) if isinstance(size, int) else size
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(part) - size + 1, F.lit(1)))
+    return F.filter(F.transform(starts, lambda i: part.substr(i, size)), lambda run: F.char_length(run) == size)
+
+
+def fitting_patterns(texts: DataFrame, patterns: DataFrame, text: str, pattern: str, anchor_size: int = 3) -> DataFrame:
+    """Each distinct ``text`` with every distinct SQL wildcard ``pattern`` that it fits, in upper or lower case.
+
+    A text can only fit a pattern whose fixed characters it holds.  So each
+    pattern is looked up by one short stretch of them, the one that the fewest
+    texts hold, and tested on the texts found there.  Patterns with less fixed text
+    than ``anchor_size`` use what they have; those with none are tested on all
+    texts.  A backslash takes the next character as it is.  NULL fits nothing.
+    """
+    fixed = F.split(F.regexp_replace(F.lower(pattern), r"(?s)\\.", "%"), "[%_]")
+    size = F.least(F.array_max(F.transform("_fixed", F.char_length)), F.lit(anchor_size))
+    asked = (patterns.where(F.col(pattern).isNotNull()).select(pattern).distinct().withColumn("_fixed", fixed).withColumn("_size", size)
+             .select(pattern, F.explode(F.array_distinct(F.flatten(F.transform(
+                 "_fixed", lambda part: _runs_of_characters(part, F.col("_size")))))).alias("_anchor")))
+    runs = [_runs_of_characters(F.lower(text), n) for n in range(anchor_size + 1)]
+    held = (texts.where(F.col(text).isNotNull()).select(text).distinct()
+            .select(text, F.explode(F.array_distinct(F.concat(*runs))).alias("_anchor"))
+            .join(asked.select("_anchor").distinct(), "_anchor", "left_semi"))
+    counts = held.groupBy("_anchor").agg(F.count("*").alias("_texts"))
+    # An anchor that no text holds is the rarest, and rightly leaves the pattern without a text.
+    rarest = asked.join(counts, "_anchor", "left").groupBy(pattern).agg(
+        F.min(F.struct(F.coalesce("_texts", F.lit(0)), "_anchor"))["_anchor"].alias("_anchor"))
+    return held.join(rarest, "_anchor").where(F.ilike(text, F.col(pattern))).select(text, pattern)
+
+
 def event_patterns(events: DataFrame, key: str, day: str, patterns: dict[str, Sequence[Column]]) -> DataFrame:
     """How far each key's events follow each pattern, a list of conditions that its steps meet.
 

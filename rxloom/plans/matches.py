@@ -160,6 +160,25 @@ def outlet_match_candidates(spark: SparkSession, base_dir: str, least: float = 0
                     F.coalesce("pack_units", F.lit(0)).cast("decimal(38,4)").alias("pack_units")))
 
 
+def outlet_system_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The health system whose name each outlet's name begins with; the longest such name counts.
+
+    Sites of a system often carry its name: "Glen Heights Infusion Clinic" points to
+    "Glen Heights Health System".  ``systems`` is the number of health systems of that
+    name; more than one means that the name alone does not tell whose site it is.
+    """
+    t = Tables(spark, base_dir)
+    ending = "(?i) +health system$"
+    name = F.trim("org_name")
+    systems = (t.hco_master.where(name.rlike(ending)).groupBy(F.upper(F.regexp_replace(name, ending, "")).alias("system_name"))
+               .agg(F.count("*").alias("systems"))
+               .withColumn("pattern", F.concat(F.regexp_replace("system_name", r"([\\%_])", r"\\$1"), F.lit(" %"))))
+    longest = (M.fitting_patterns(t.outlet_details, systems, "outlet_name", "pattern").join(systems, "pattern")
+               .groupBy("outlet_name").agg(F.max(F.struct(F.char_length("system_name"), "system_name", "systems")).alias("best")))
+    return t.outlet_details.join(longest, "outlet_name", "left").select(
+        "outlet_number", "outlet_name", "best.system_name", "best.systems")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 INVENTORY_PERIODS_CTE = """
@@ -283,3 +302,17 @@ SELECT o.outlet_number, o.outlet_name, b.tps_entity_id, b.org_name, b.similarity
        CAST(coalesce(u.u, 0) AS DECIMAL(38, 4)) AS pack_units
 FROM o LEFT JOIN best b ON b.outlet_number = o.outlet_number LEFT JOIN units u ON u.account_id = o.outlet_number
 """
+
+OUTLET_SYSTEM_BRANDS_SQL = """
+WITH systems AS (
+  SELECT upper(regexp_replace(trim(org_name), ' +health system$', '', 'i')) AS system_name, count(*) AS systems
+  FROM hco_master WHERE trim(org_name) ILIKE '% health system' GROUP BY 1
+), best AS (
+  SELECT outlet_name, max(length(system_name)) AS size
+  FROM (SELECT DISTINCT outlet_name FROM outlet_details) o JOIN systems ON starts_with(upper(outlet_name), system_name || ' ')
+  GROUP BY 1
+)
+SELECT o.outlet_number, o.outlet_name, s.system_name, s.systems
+FROM outlet_details o LEFT JOIN best b ON o.outlet_name = b.outlet_name
+LEFT JOIN systems s ON s.system_name = upper(o.outlet_name)[:b.size]
+"""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxloom.operators.hierarchy import ancestors, ultimate_parent
-from rxloom.operators.matching import event_patterns, next_match, similar_names, within_periods
+from rxloom.operators.matching import event_patterns, fitting_patterns, next_match, similar_names, within_periods
 from rxloom.operators.stints import therapy_stints
 from rxloom.plans.matches import monthly_patient_sketches, patients_by_month_span
 from rxloom.sources.tables import SCHEMAS, read_table
@@ -139,3 +140,19 @@ def test_streamed_stints_equal_the_batch_job(spark, odd, tmp_path):
 
 def test_patient_without_shipments_has_no_stints():
     assert patient_stints({"BLG": {"2025-01-03": [0, 1, 1]}}, START) == []
+
+
+def test_patterns_of_a_table_fit_as_each_one_alone(spark):
+    """Every pair found equals a plain test of that pair; patterns without fixed text, escapes and rare letters are among them."""
+    texts = ["RX MATCH OUTLET", "rx match aff hcp", "GEOGRAPHIC SPLIT", "100% split", "100 split", "a_b", "axb", "", None, "ab", "line\nbreak"]
+    patterns = ["%RX%MATCH%OUTLET%", "%match%", "GEO%", "%", "", "_%", "100\\%%", "a\\_b", "a_b", "%b", "__", "%zzz%", "%split", None, "line%break"]
+
+    def fits(text: str, pattern: str) -> bool:
+        parts = re.findall(r"\\.|.", pattern, re.S)
+        expression = "".join({"%": ".*", "_": "."}.get(p, re.escape(p[-1])) for p in parts)
+        return re.fullmatch(expression, text, re.S | re.I) is not None
+
+    found = fitting_patterns(spark.createDataFrame([(t,) for t in texts * 2], "name string"),
+                             spark.createDataFrame([(p, 1) for p in patterns * 2], "rule string, name int"), "name", "rule")
+    expected = [(t, p) for t in texts if t is not None for p in patterns if p is not None and fits(t, p)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
