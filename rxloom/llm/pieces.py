@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -120,7 +120,7 @@ class PieceCodec:
         if len(byte_ids) != 256 or model.normalize("Ａ ①  b ") != f"{SPACE}Ａ{SPACE}①{SPACE * 2}b{SPACE}":
             raise ValueError(f"{model_path} has no byte fallback or changes texts before it splits them")
         self.ids, self.byte_ids = plain, byte_ids
-        self.pieces = MergePieces({piece: model.get_score(i) for piece, i in plain.items()})
+        self.scores = {piece: model.get_score(i) for piece, i in plain.items()}
         self.texts = [b""] * len(every)
         for piece, i in plain.items():
             self.texts[i] = piece.replace(SPACE, " ").encode()
@@ -130,7 +130,12 @@ class PieceCodec:
         if any(re.search(f"[{LATIN}][^{LATIN}]|[^{SPACE}{LATIN}][{SPACE}{LATIN}]", piece) for piece in plain):
             raise ValueError(f"{model_path} has pieces that run across the borders of words")
         self.parts = re.compile(f"{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+").findall
-        self.known = Memo(self._part_ids, 96 << 20)
+        self.known = Memo(self._part_ids)
+
+    @cached_property
+    def pieces(self) -> MergePieces:
+        """Built at the first text to encode: workers that only decode do without it."""
+        return MergePieces(self.scores)
 
     def _part_ids(self, part: str) -> bytes:
         found = []
@@ -165,7 +170,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = codec_of(model_path).encode
         for rows in batches:
-            found = [encode(text) for text in rows["text"].to_pylist()]
+            found = [encode(text.as_py()) for text in rows["text"]]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
