@@ -1,23 +1,25 @@
 """Therapy stints kept current while status records stream in.
 
-Each patient's state holds what the stints depend on, per pharmacy and day:
-shipment records, discontinuations and qualified transfers.  A batch adds its
+Each patient's state holds what the stints depend on: the pharmacy and day of
+every shipment, discontinuation and qualified transfer.  A batch adds its
 records, however old their dates, and every patient it touches is published
 anew with all stints, so a late record can open, close, split or renumber them.
+Spark's own aggregation keeps the state; Python sees thousands of patients at a
+time and only works out their stints.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
+from operator import add
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rxloom.operators import journeys as J
 from rxloom.sources.tables import SCHEMAS
@@ -25,7 +27,8 @@ from rxloom.streaming.state import BATCH, start_changes_stream
 
 STINTS = ("patient_id long, pharmacy string, stint int, start_date date, end_date date, is_latest int, therapy_days int, "
           "anchor_month date, is_transferred int, shipments long, retention_month date")
-COLUMNS = [column.split()[0] for column in STINTS.split(", ")]
+ARROW = {"long": pa.int64(), "string": pa.string(), "int": pa.int32(), "date": pa.date32()}
+STINT_TYPES = {name: ARROW[kind] for name, kind in (column.split() for column in STINTS.split(", "))}
 
 
 def patient_stints(days: dict[str, dict[str, list[int]]], as_of: dt.date) -> list[tuple]:
@@ -34,7 +37,7 @@ def patient_stints(days: dict[str, dict[str, list[int]]], as_of: dt.date) -> lis
     moved = int(any(day[2] for own in days.values() for day in own.values()))
     for pharmacy, own in days.items():
         shipped = sorted(dt.date.fromisoformat(day) for day, (n, _, _) in own.items() if n)
-        stops = sorted(dt.date.fromisoformat(day) for day, (_, n, _) in own.items() if n)
+        stops = sorted(dt.date.fromisoformat(day) for day, (_, n, _) in own.items() if n and day)
         starts: dict[dt.date | None, dt.date] = {}
         for day in shipped:
             at = bisect_left(stops, day)
@@ -48,6 +51,21 @@ def patient_stints(days: dict[str, dict[str, list[int]]], as_of: dt.date) -> lis
             for pharmacy, number, start, stop, records, first_month in found]
 
 
+def stint_rows(patients: pa.RecordBatch, as_of: dt.date) -> pa.RecordBatch:
+    """The stints of every patient in a batch of ``patient_id`` and their collected ``records``."""
+    held = patients.column("records")
+    records = zip(*[field.to_pylist() for field in held.flatten().flatten()], strict=True)
+    found = []
+    for patient, size in zip(patients.column("patient_id").to_pylist(), held.value_lengths().to_pylist(), strict=True):
+        days: dict[str, dict[str, list[int]]] = {}
+        for pharmacy, day, *counts in islice(records, size):
+            own = days.setdefault(pharmacy, {}).setdefault(day, [0, 0, 0])
+            own[:] = map(add, own, counts)
+        found += [(patient, *stint) for stint in patient_stints(days, as_of)]
+    columns = zip(*found, strict=True) if found else [()] * len(STINT_TYPES)
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, STINT_TYPES.values(), strict=True)], list(STINT_TYPES))
+
+
 def start_stint_stream(spark: SparkSession, files_dir: str, work_dir: str, as_of: dt.date, files_per_batch: int = 1,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the stream of status files into published stints as of ``as_of``.
@@ -62,21 +80,13 @@ def start_stint_stream(spark: SparkSession, files_dir: str, work_dir: str, as_of
     events = (J.prepare_status(stream).where("patient_id is not null")
               .select("patient_id", "pharmacy", F.col("status_date").cast("string").alias("day"), *flags)
               .where("shipped + stopped + moved > 0"))
+    held = events.groupBy("patient_id").agg(F.collect_list(F.struct("pharmacy", "day", "shipped", "stopped", "moved")).alias("records"))
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days = json.loads(state.get[0]) if state.exists else {}
-        for rows in batches:
-            for pharmacy, day, *counts in rows[["pharmacy", "day", "shipped", "stopped", "moved"]].itertuples(index=False):
-                held = days.setdefault(pharmacy, {}).setdefault(day, [0, 0, 0])
-                held[:] = [a + int(b) for a, b in zip(held, counts, strict=True)]
-        state.update((json.dumps(days),))
-        # A patient without stints is published too, so that earlier ones vanish.
-        stints = [(key[0], *stint) for stint in patient_stints(days, as_of)] or [(key[0], *[None] * (len(COLUMNS) - 1))]
-        yield pd.DataFrame(stints, columns=COLUMNS).astype({c: "Int64" for c in ("stint", "is_latest", "therapy_days",
-                                                                                  "is_transferred", "shipments")})
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield stint_rows(batch, as_of)
 
-    stints = events.groupBy("patient_id").applyInPandasWithState(update, STINTS, "days string", "update", GroupStateTimeout.NoTimeout)
-    return start_changes_stream(stints, f"{work_dir}/checkpoint", f"{work_dir}/stints", processing_time)
+    return start_changes_stream(held.mapInArrow(publish, STINTS), f"{work_dir}/checkpoint", f"{work_dir}/stints", processing_time)
 
 
 def published_stints(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -84,7 +94,7 @@ def published_stints(spark: SparkSession, work_dir: str) -> DataFrame:
     batches = spark.read.parquet(f"{work_dir}/stints")
     patient = Window.partitionBy("patient_id")
     return (batches.withColumn("_last", F.max(BATCH).over(patient)).where(F.col(BATCH) == F.col("_last"))
-            .where("stint is not null").select(*COLUMNS).distinct())
+            .select(*STINT_TYPES).distinct())
 
 
 def stream_stints(spark: SparkSession, files_dir: str, work_dir: str, as_of: dt.date, files_per_batch: int = 1) -> DataFrame:
