@@ -209,6 +209,29 @@ def facts_from_days(days: DataFrame) -> DataFrame:
     return days.groupBy(*keys).agg(*aggs)
 
 
+def referral_milestones(events: DataFrame) -> DataFrame:
+    """Per (referral, pharmacy), in one aggregation: first milestone dates, the first Status record,
+    the end of an incomplete spell and the distinct days of appeals.
+
+    Later records combine with earlier ones by min, max and set union, so this
+    is the whole state that a stream needs for a referral.  Which appeal counts
+    depends on the first denial, which a late record can move; hence all days.
+    """
+    keyed = F.col("referral_key").isNotNull()
+    status_rec = keyed & (F.col("record_type") == "STATUS")
+    incomplete_sub = F.col("substatus").isin([s.upper() for s in INCOMPLETE_SUBSTATUSES])
+    opens = F.when(is_status("Pending") & incomplete_sub, 1).otherwise(0)
+    dated = status_rec & F.col("status_date").isNotNull()
+    return events.groupBy("referral_key", "pharmacy").agg(
+        F.min("referral_date").alias("referral_date"),
+        _any(keyed & is_status("Shipped")).alias("is_shipped"), _first(keyed & is_status("Shipped")).alias("first_shipped"),
+        _any(keyed & is_status("Denied")).alias("is_denied"), _first(keyed & is_status("Denied")).alias("first_denied"),
+        F.collect_set(F.when(keyed & is_appeal(), F.col("status_date"))).alias("appeal_dates"),
+        _first(status_rec).alias("first_status_date"),
+        F.min_by(opens, F.when(dated, F.struct("status_date", "archive_id"))).alias("first_opens"),
+        _first(status_rec & F.col("substatus").isNotNull() & ~incomplete_sub).alias("incomplete_end_candidate"))
+
+
 def referral_attributes(status: DataFrame, as_of: dt.date,
                         labels: Mapping[str, str] = PHARMACY_LABELS) -> DataFrame:
     """One row per referral with first milestone dates, flags, cohort months and the

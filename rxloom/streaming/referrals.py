@@ -16,9 +16,11 @@ from rxloom.sources.sinks import read_current, refresh_table
 from rxloom.sources.tables import SCHEMAS
 from rxloom.streaming.state import current_rows, start_changes_stream
 
-def referral_attributes_from_days(days: DataFrame, as_of: dt.date) -> DataFrame:
-    """Referral milestones from the per-day facts, equal to the batch referral job."""
-    out = J.incomplete_spells(J.facts_from_days(days), as_of)
+
+def referral_attributes_from_milestones(milestones: DataFrame, as_of: dt.date) -> DataFrame:
+    """Referral attributes from :func:`~rxloom.operators.journeys.referral_milestones`, equal to the batch referral job."""
+    first_appeal = F.array_min(F.filter("appeal_dates", lambda day: day >= F.col("first_denied")))
+    out = J.incomplete_spells(milestones.withColumn("first_appeal_date", first_appeal), as_of)
     return out.select(
         "referral_key", "pharmacy", "referral_date", "is_shipped", F.col("first_shipped").alias("first_ship_date"),
         "is_denied", F.col("first_denied").alias("first_denied_date"),
@@ -28,16 +30,17 @@ def referral_attributes_from_days(days: DataFrame, as_of: dt.date) -> DataFrame:
 
 def start_referral_stream(spark: SparkSession, files_dir: str, work_dir: str, files_per_batch: int = 1,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream of status files into per-(referral, pharmacy, day) facts in checkpointed state."""
+    """Start the stream of status files into per-(referral, pharmacy) milestones in checkpointed state."""
     stream = (spark.readStream.schema(SCHEMAS["status_archive"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(files_dir))
-    return start_changes_stream(J.daily_referral_facts(J.referral_events(stream)), f"{work_dir}/checkpoint",
+    return start_changes_stream(J.referral_milestones(J.referral_events(stream)), f"{work_dir}/checkpoint",
                                 f"{work_dir}/changes", processing_time)
 
 
 def current_referral_attributes(spark: SparkSession, work_dir: str, as_of: dt.date) -> DataFrame:
     """Referral milestones from the stream's state so far."""
-    return referral_attributes_from_days(current_rows(spark, f"{work_dir}/changes", J.DAY_KEYS), as_of)
+    milestones = current_rows(spark, f"{work_dir}/changes", ["referral_key", "pharmacy"])
+    return referral_attributes_from_milestones(milestones, as_of)
 
 
 def stream_referral_attributes(spark: SparkSession, files_dir: str, work_dir: str, as_of: dt.date,

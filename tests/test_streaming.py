@@ -66,6 +66,15 @@ def test_referral_stream_equals_batch(spark, odd):
     assert _rows(got) == _rows(want)
 
 
+def test_referral_stream_keeps_one_row_per_referral(spark, tiny):
+    run = tempfile.mkdtemp(prefix="run-")
+    status = read_table(spark, tiny, "status_archive")
+    status.coalesce(1).write.parquet(f"{run}/files")
+    stream_referral_attributes(spark, f"{run}/files", f"{run}/work", AS_OF)
+    changes = spark.read.parquet(f"{run}/work/changes")
+    assert 0 < changes.count() == changes.select("referral_key", "pharmacy").distinct().count()
+
+
 def test_history_merge_is_idempotent(spark, odd):
     run = tempfile.mkdtemp(prefix="run-")
     hist = read_table(spark, odd, "sales_history")
