@@ -18,6 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch_id"
 
+_STORE = "spark.sql.streaming.stateStore"
+# New streams keep their groups on the workers' disks and only a bounded part in memory; the
+# in-memory store would hold every group and copy its index in each batch.
+STATE_STORE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def changes_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function appending each batch's updated groups to ``path``."""
@@ -39,12 +47,21 @@ def start_changes_stream(stream_df: DataFrame, checkpoint: str, changes: str,
     """Start an update-mode query writing changed groups to ``changes``.
 
     With ``processing_time`` (e.g. '1 minute') it runs until stopped; without,
-    it processes everything available now and then stops on its own.
+    it processes everything available now and then stops on its own.  A new
+    stream uses ``STATE_STORE``; one that goes on keeps the store it began with.
     """
     writer = (stream_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(changes_writer(changes)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    conf = stream_df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            conf.set(key, value)
+        return writer.start()  # the query copies the session's settings here
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -75,6 +76,16 @@ def test_referral_stream_keeps_one_row_per_referral(spark, tiny):
     assert 0 < changes.count() == changes.select("referral_key", "pharmacy").distinct().count()
 
 
+def test_new_streams_keep_their_state_on_disk(spark, tiny):
+    run = tempfile.mkdtemp(prefix="run-")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    read_table(spark, tiny, "sales_history").limit(50).coalesce(1).write.parquet(f"{run}/files")
+    stream_restatement_flags(spark, f"{run}/files", f"{run}/work")
+    state = Path(run, "work/checkpoint/state/0/0")
+    assert list(state.glob("*.zip")) and not list(state.glob("*.delta"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_history_merge_is_idempotent(spark, odd):
     run = tempfile.mkdtemp(prefix="run-")
     hist = read_table(spark, odd, "sales_history")
