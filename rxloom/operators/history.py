@@ -113,9 +113,11 @@ def restatement_view(history: DataFrame, overrides: DataFrame, scope: str = "glo
     """Current version of every key flagged Y if ever restated, plus override rows flagged N.
 
     The distinct union is taken on (history_id, flag) before the wide row is
-    joined back, so the payload is never part of a dedupe shuffle.
+    joined back, so the payload is never part of a dedupe shuffle.  The narrow
+    keys are hashed and the wide rows stream past them: a merge join would sort
+    the whole history, and write it to disk once more for that.
     """
-    keys = current_keys(history, overrides, scope, payload, versions, separator).drop(KEY)
+    keys = current_keys(history, overrides, scope, payload, versions, separator).drop(KEY).hint("shuffle_hash")
     return history.join(keys, VERSION).select(*history.columns, "is_restatement")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from rxloom.operators.history import restatement_view
 from rxloom.plans import history, inventory, layout, patients, sales
+from rxloom.sources.tables import read_table
 
 JOBS = [patients.referral_base, patients.stint_boundaries, patients.time_to_first_ship_curve,
         history.restatement_flags, history.history_version_profile, inventory.inventory_month_cells,
@@ -58,3 +60,10 @@ def test_arrival_dates_do_not_depend_on_session_zone(spark, tiny):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out["UTC"] == out["America/Los_Angeles"] == out["Asia/Tokyo"]
+
+
+def test_restatement_view_does_not_sort_the_wide_history(spark, tiny):
+    history, overrides = read_table(spark, tiny, "sales_history"), read_table(spark, tiny, "history_overrides")
+    plan = restatement_view(history, overrides)._jdf.queryExecution().sparkPlan().toString()
+    top = next(line for line in plan.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in top and "BuildRight" in top
