@@ -6,6 +6,9 @@ tagged with the batch id; :func:`current_rows` keeps each group's row from the
 latest batch.  Spark's checkpointed state makes the emitted values exact after
 a restart; a replayed batch re-emits identical rows, so duplicates never change
 the current view.
+
+Measures that only add up need no state: each batch writes the sums of its own
+rows, and :func:`added_rows` adds up the batches.
 """
 
 from __future__ import annotations
@@ -27,10 +30,11 @@ STATE_STORE = {
 }
 
 
-def changes_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function appending each batch's updated groups to ``path``."""
+def changes_writer(path: str, summed: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function appending each batch's updated groups, or what ``summed`` makes of its rows, to ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        rows = summed(batch) if summed else batch
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
     return write
 
 
@@ -42,16 +46,28 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
             .drop("_rn", BATCH))
 
 
+def added_rows(spark: SparkSession, path: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Each group's ``sums`` added up over the batches that wrote it.
+
+    A replayed batch has written the same rows again; they count once.
+    """
+    changes = spark.read.parquet(path).repartition(*keys).distinct()
+    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def start_changes_stream(stream_df: DataFrame, checkpoint: str, changes: str,
-                         processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, name: str | None = None,
+                         summed: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start an update-mode query writing changed groups to ``changes``.
 
+    A stream of plain rows is written as each batch's own groups, made by ``summed``.
+
     With ``processing_time`` (e.g. '1 minute') it runs until stopped; without,
     it processes everything available now and then stops on its own.  A new
     stream uses ``STATE_STORE``; one that goes on keeps the store it began with.
     """
     writer = (stream_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(changes_writer(changes)))
+              .foreachBatch(changes_writer(changes, summed)))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 from pathlib import Path
 
@@ -57,6 +58,22 @@ def test_inventory_stream_equals_batch(spark, odd):
     assert _rows(got) == _rows(I.daily_measures(I.inventory_lines(inv)))
 
 
+def test_inventory_stream_looks_up_no_earlier_group_and_counts_a_replayed_batch_once(spark, tiny):
+    run = tempfile.mkdtemp(prefix="run-")
+    inv = read_table(spark, tiny, "sp_inventory")
+    for _ in range(2):  # the same lines delivered twice: every group is touched by both batches
+        inv.coalesce(1).write.mode("append").parquet(f"{run}/files")
+        stream_daily_measures(spark, f"{run}/files", f"{run}/work")
+    want = _rows(I.daily_measures(I.inventory_lines(inv.unionByName(inv))))
+    assert _rows(stream_daily_measures(spark, f"{run}/files", f"{run}/work")) == want
+    assert not Path(f"{run}/work/checkpoint/state").exists()
+    # a stream that ended after writing its last batch, before noting it as done
+    shutil.copytree(f"{run}/work", f"{run}/again", ignore=lambda at, names: {"1", ".1.crc"} if at.endswith("commits") else set())
+    written = spark.read.parquet(f"{run}/again/sums").count()
+    assert _rows(stream_daily_measures(spark, f"{run}/files", f"{run}/again")) == want
+    assert spark.read.parquet(f"{run}/again/sums").count() > written
+
+
 def test_referral_stream_equals_batch(spark, odd):
     run = tempfile.mkdtemp(prefix="run-")
     status = read_table(spark, odd, "status_archive")
