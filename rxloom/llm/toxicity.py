@@ -12,9 +12,9 @@ harmless by standing in a long text.  A logistic curve, fitted on labelled
 documents that the models have not seen, turns both into a probability.
 
 The models grow with the labelled text, so no worker holds them whole, and texts
-are scored where they lie.  A place is a stretch of rows of a file; the values of
-the runs that occur in a place are written to the shared folder, and the task that
-scores its rows reads just those.
+are counted and scored where they lie.  A place is a stretch of rows of a file; its
+labels, and later the values of the runs that occur in it, are written to the shared
+folder, and the task that works on its rows reads just those.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -72,22 +73,63 @@ def runs_of(word: str) -> list[str]:
     return [padded[i:i + ORDER] for i in range(len(word) + 1)]
 
 
-def count_runs(docs: DataFrame) -> DataFrame:
+def _by_place(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    for batch in batches:
+        for place, rows in batch.groupby("place", sort=False):
+            yield int(place), rows
+
+
+def write_places(rows: DataFrame, folder: str) -> None:
+    """Write to ``folder`` one file for each ``place``, with the other columns of its rows."""
+
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
+        store, at = open_store(folder)
+        store.create_dir(at, recursive=True)
+        # A task that runs twice writes the same rows to the same file.
+        table = pa.table({name: rows[name] for name in rows.columns if name != "place"})
+        parquet.write_table(table, f"{at}/{rows['place'].iloc[0]}.parquet", filesystem=store)
+        return pd.DataFrame({"rows": [len(rows)]})
+
+    staged(rows.groupBy("place").applyInPandas(write, "rows long"), "toxicity")
+
+
+def read_place(store: FileSystem, at: str, place: int, key: str, value: str) -> dict:
+    """What :func:`write_places` wrote for a place, as a dictionary; a place without rows has no file."""
+    path = f"{at}/{place}.parquet"
+    if not store.get_file_info(path).is_file:
+        return {}
+    held = parquet.read_table(path, filesystem=store).to_pydict()
+    return dict(zip(held[key], held[value], strict=True))
+
+
+def _run_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        counts = (Counter(), Counter())
+        for toxic in (0, 1):
+            for word, n in count_words(rows["text"][rows["toxic"] == toxic]).items():
+                for part in runs_of(word):
+                    counts[toxic][part] += n
+        if every := list(counts[0].keys() | counts[1].keys()):
+            yield pd.DataFrame({"run": every, "ordinary": [counts[0][r] for r in every],
+                                "toxic": [counts[1][r] for r in every]})
+
+
+def count_runs(docs: DataFrame, labels_in: str | None = None) -> DataFrame:
     """``run`` with its count in ordinary and in toxic text, from (``text``, ``toxic``).
 
-    Tasks add up their own counts, so the shuffle carries distinct runs, not words.
+    Or from (``doc_id``, ``text``, ``place``) and a folder where :func:`write_places`
+    wrote (``doc_id``, ``toxic``): then no text is shuffled to meet its label, and texts
+    without one do not count.  Tasks add up their own counts, so the shuffle carries
+    distinct runs, not words.
     """
 
+    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, at = open_store(labels_in)
+        for place, rows in _by_place(batches):
+            yield rows.assign(toxic=rows["doc_id"].map(read_place(store, at, place, "doc_id", "toxic")))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            counts = (Counter(), Counter())
-            for toxic in (0, 1):
-                for word, n in count_words(rows["text"][rows["toxic"] == toxic]).items():
-                    for part in runs_of(word):
-                        counts[toxic][part] += n
-            every = list(counts[0].keys() | counts[1].keys())
-            yield pd.DataFrame({"run": every, "ordinary": [counts[0][r] for r in every],
-                                "toxic": [counts[1][r] for r in every]})
+        return _run_counts(labelled(batches) if labels_in else batches)
 
     counted = docs.mapInPandas(run, "run string, ordinary long, toxic long")
     return counted.groupBy("run").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
@@ -153,12 +195,6 @@ def word_evidence(known: dict[str, float]) -> Memo:
     return Memo(values, CHUNK_BYTES)
 
 
-def _by_place(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
-    for batch in batches:
-        for place, rows in batch.groupby("place", sort=False):
-            yield int(place), rows
-
-
 def write_values(texts: DataFrame, model: DataFrame, folder: str) -> None:
     """Write to ``folder`` one file for each place, with the values of the runs and contexts in its texts."""
 
@@ -166,32 +202,30 @@ def write_values(texts: DataFrame, model: DataFrame, folder: str) -> None:
         for place, rows in _by_place(batches):
             chunks = {chunk for text in rows["text"] for chunk in text.split()}
             words = set(chain.from_iterable(map(words_of, chunks)))
-            runs = set(chain.from_iterable(map(runs_of, words)))
-            yield pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(place=place)
-
-    def write(rows: pd.DataFrame) -> pd.DataFrame:
-        store, at = open_store(folder)
-        store.create_dir(at, recursive=True)
-        # A task that runs twice writes the same values to the same file.
-        table = pa.table({"key": rows["key"], "value": rows["value"]})
-        parquet.write_table(table, f"{at}/{rows['place'].iloc[0]}.parquet", filesystem=store)
-        return pd.DataFrame({"values": [len(rows)]})
+            if runs := set(chain.from_iterable(map(runs_of, words))):
+                yield pd.DataFrame({"key": [*runs, *{part[:-1] for part in runs}]}).assign(place=place)
 
     # A context is one character shorter than a run, so the two never meet.
     values = model.select(F.col("run").alias("key"), F.col("seen").alias("value")).union(
         model.groupBy("context").agg(F.max("unseen")))
-    found = texts.select("place", "text").mapInPandas(keys, "key string, place long").distinct().join(values, "key")
-    staged(found.groupBy("place").applyInPandas(write, "values long"), "toxicity")
+    # Dealt by key once, for both steps: the parts of a place that was read in two batches repeat keys.
+    found = texts.select("place", "text").mapInPandas(keys, "key string, place long").repartition("key").distinct()
+    write_places(found.join(values, "key"), folder)
 
 
 def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """:func:`placed_evidence` of any documents."""
+    return typed_id(placed_evidence(placed_texts(docs, id_col, text_col), model), docs, id_col)
+
+
+def placed_evidence(texts: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id``, ``whole``, ``share`` and ``top_1``, ``top_3``...: evidence of the text and of its strongest words, 0 without words.
 
     ``whole`` is the text's toxic minus its ordinary log-likelihood, divided by its
     length.  ``share`` is the logarithm of the mean likelihood ratio of its words:
     it grows with the share of telling words, which the many others hide in ``whole``.
     """
-    texts, folder = placed_texts(docs, id_col, text_col), new_run_dir(docs.sparkSession, "toxicity")
+    folder = new_run_dir(texts.sparkSession, "toxicity")
     write_values(texts, model, folder)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,11 +233,7 @@ def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str)
         known_place, of_word = None, {}
         for place, rows in _by_place(batches):
             if place != known_place:
-                known_place, path = place, f"{at}/{place}.parquet"
-                # A place whose texts have no run in the models has no file.
-                held = parquet.read_table(path, filesystem=store).to_pydict() if store.get_file_info(path).is_file else {
-                    "key": [], "value": []}
-                of_word = word_evidence(dict(zip(held["key"], held["value"], strict=True)))
+                known_place, of_word = place, word_evidence(read_place(store, at, place, "key", "value"))
             found = np.zeros((len(rows), len(FEATURES)))
             for i, text in enumerate(rows["text"]):
                 pairs = chain.from_iterable(map(of_word.__getitem__, text.split()))
@@ -216,7 +246,7 @@ def text_evidence(docs: DataFrame, model: DataFrame, id_col: str, text_col: str)
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()} | dict(zip(FEATURES, found.T, strict=True)))
 
     schema = ", ".join(["doc_id string", *[f"{name} double" for name in FEATURES]])
-    return typed_id(texts.mapInPandas(run, schema), docs, id_col)
+    return texts.mapInPandas(run, schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,10 +261,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic")).where(~held_out())
              .withColumn("fits", F.crc32(F.col("doc_id").cast("string")) % 5 == 1).withColumnRenamed("doc_id", "labelled"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    taught = texts.join(known.where("not fits"), F.col("id") == F.col("labelled"))
-    model = staged(evidence(staged(count_runs(taught.select("text", "toxic")), "toxicity")), "toxicity")
-    found = staged(text_evidence(docs, model, id_col, text_col), "toxicity")
+    texts, labels_in = placed_texts(docs, id_col, text_col), new_run_dir(docs.sparkSession, "toxicity")
+    ids = texts.select("place", "doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType).alias("id"))
+    taught = ids.join(known.where("not fits"), F.col("id") == F.col("labelled"))
+    write_places(taught.select("place", "doc_id", "toxic"), labels_in)
+    model = staged(evidence(staged(count_runs(texts, labels_in), "toxicity")), "toxicity")
+    found = staged(typed_id(placed_evidence(texts, model), docs, id_col), "toxicity")
     rows = found.join(known, F.col("doc_id") == F.col("labelled"))
     classes = rows.agg(F.collect_set("toxic")).first()[0]
     if rows.where("fits").agg(F.count_distinct("toxic")).first()[0] == 2:

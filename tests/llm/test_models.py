@@ -6,9 +6,12 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from rxloom.llm.common import placed_texts
 from rxloom.llm.quality import score_quality
-from rxloom.llm.toxicity import count_runs, evidence, score_toxicity, text_evidence
+from rxloom.llm.toxicity import count_runs, evidence, score_toxicity, text_evidence, write_places
+from rxloom.session import new_run_dir
 
 SYLLABLES = "ra lo mi ten dor sa vel ki nu pa".split()
 
@@ -72,6 +75,12 @@ def test_without_labels_or_documents(corpus, score, none):
     assert score(docs.limit(0), labels).count() == 0
 
 
+def test_texts_without_words_have_a_score(spark):
+    docs = spark.createDataFrame([(i, " " * (i % 2)) for i in range(60)], "doc_id long, text string")
+    rows = score_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as toxic")).collect()
+    assert len(rows) == 60 and all(0 <= r["score"] <= 1 for r in rows)
+
+
 def test_scores_stay_graded_when_the_fifth_for_the_curve_has_no_toxic_text(spark):
     """Invented texts; only ones outside that fifth are labelled toxic, for the made-up word "grzbl"."""
     rng = random.Random(6)
@@ -88,6 +97,18 @@ def test_evidence_favours_the_class_that_uses_a_run(spark):
     assert seen["zuzu"] > 0 > seen["abba"]
 
 
+def test_labels_travel_to_the_texts_and_texts_are_not_shuffled(spark, corpus):
+    docs, labels = corpus
+    texts, folder = placed_texts(docs, "doc_id", "text"), new_run_dir(spark, "toxicity")
+    known = labels.where("doc_id % 3 = 0").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    write_places(texts.select("place", "doc_id").join(known.withColumn("doc_id", F.col("doc_id").cast("string")), "doc_id"), folder)
+    counted = count_runs(texts, folder)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Aggregate") < plan.index("MapInPandas")
+    joined = count_runs(docs.join(known, "doc_id").where("text is not null").select("text", "toxic"))
+    assert {*counted.collect()} == {*joined.collect()} != set()
+
+
 def test_every_run_has_its_own_value(spark):
     """However many runs a model has, none takes the value of another."""
     rng = random.Random(5)
